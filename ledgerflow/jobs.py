@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import marts, star
+from ledgerflow.operators import audit, marts, quality, reports, star
 from ledgerflow.plans.layers import Layers
 from ledgerflow.sources import seeds
-from ledgerflow.values import DEFAULT_RUN_DATE
+from ledgerflow.values import DEFAULT_RUN_DATE, LABELS, PAYMENT_FORMATS
+
+# As-of date for the future-date check when none is given: the day after the
+# last day the transfers cover.
+DEFAULT_AS_OF = "2022-09-29"
 
 # ---------------------------------------------------------------- silver ---
 
@@ -139,3 +143,252 @@ def full_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact over every day present in the data."""
     return Layers.from_dir(spark, source_dir).fact()
 
+
+
+# -------------------------------------------------------- quality checks ---
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of the source columns that must always be filled."""
+    layers = Layers.from_dir(spark, source_dir)
+    parsed_cols = [c for c in schemas.PARSED_ATTEMPT_FIELDS if c != "pattern_metadata"]
+    return _union_all([
+        quality.count_nulls(layers.raw.transfers, "raw_transfers", schemas.TRANSFER_FIELDS),
+        quality.count_nulls(layers.raw.accounts, "raw_accounts", schemas.ACCOUNT_FIELDS),
+        quality.count_nulls(layers.parsed_attempts, "raw_patterns", parsed_cols),
+    ])
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values in columns declared unique."""
+    layers = Layers.from_dir(spark, source_dir)
+    return _union_all([
+        quality.repeated_values(layers.silver_patterns, "silver_patterns", "transaction_sk"),
+        quality.repeated_values(layers.dim_bank_accounts, "dim_bank_accounts",
+                                "bank_account_surrogate_key"),
+        quality.repeated_values(layers.dim_entity, "dim_entity", "entity_id"),
+        quality.repeated_values(layers.dim_entity, "dim_entity", "entity_name"),
+        quality.repeated_values(layers.dim_patterns, "dim_patterns", "pattern_group_id"),
+        quality.repeated_values(layers.dim_date_minutes, "dim_date_minutes", "date_time_sk"),
+        quality.repeated_values(layers.dim_date_days, "dim_date_days", "date_sk"),
+        quality.repeated_values(layers.fact(), "fact_transactions", "transaction_sk"),
+    ])
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment formats and labels outside their lists, at the source."""
+    layers = Layers.from_dir(spark, source_dir)
+    frames = []
+    for name, df in [("raw_transfers", layers.raw.transfers), ("raw_patterns", layers.parsed_attempts)]:
+        frames.append(quality.values_outside(df, name, "payment_format", PAYMENT_FORMATS))
+        frames.append(quality.values_outside(df, name, "is_laundering", LABELS))
+    return _union_all(frames)
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact foreign keys with no matching dimension row."""
+    layers = Layers.from_dir(spark, source_dir)
+    accounts = layers.dim_bank_accounts.select("bank_account_surrogate_key")
+    banks = layers.dim_banks.select("bank_id")
+    currencies = layers.dim_currency.select("currency")
+    entities = layers.dim_entity.select("entity_id")
+    links = [
+        ("from_account_sk", accounts), ("to_account_sk", accounts),
+        ("from_bank", banks), ("to_bank", banks),
+        ("payment_currency", currencies), ("receiving_currency", currencies),
+        ("payment_format", layers.dim_payment_formats.select("payment_format")),
+        ("pattern_group_id", layers.dim_patterns.select("pattern_group_id")),
+        ("from_entity_id", entities), ("to_entity_id", entities),
+        ("transaction_timestamp", layers.dim_date_minutes.select("date_time_sk")),
+    ]
+    return quality.orphan_keys(layers.fact(), links)
+
+
+def check_date_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar and mart dates whose text is not a valid yyyy-MM-dd date."""
+    layers = Layers.from_dir(spark, source_dir)
+    return _union_all([
+        quality.bad_dates(layers.dim_date_minutes, "dim_date_minutes", "date"),
+        quality.bad_dates(layers.dim_date_days, "dim_date_days", "date_sk"),
+        quality.bad_dates(marts.hourly_transaction_patterns(layers.fact()),
+                          "hourly_transaction_patterns", "transaction_date"),
+    ])
+
+
+def check_hour_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours outside 0-23 in the minute calendar and the hourly mart."""
+    layers = Layers.from_dir(spark, source_dir)
+    return _union_all([
+        quality.out_of_range(layers.dim_date_minutes, "dim_date_minutes", "hour", 0, 23),
+        quality.out_of_range(marts.hourly_transaction_patterns(layers.fact()),
+                             "hourly_transaction_patterns", "hour", 0, 23),
+    ])
+
+
+ACTIVITY_COUNT_MEASURES = [c for c in schemas.ACTIVITY_COLUMNS
+                           if c not in ("bank_account_sk", "transaction_date", "is_flagged_account_day")]
+
+
+def check_at_least_zero(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Negative values in mart measures declared non-negative."""
+    layers = Layers.from_dir(spark, source_dir)
+    fact = layers.fact()
+    return _union_all([
+        quality.count_negatives(marts.account_activity_summary(fact), "account_activity_summary",
+                                ACTIVITY_COUNT_MEASURES),
+        quality.count_negatives(marts.account_currency_summary(fact), "account_currency_summary",
+                                ["amount_transferred", "amount_received"]),
+        quality.count_negatives(marts.hourly_transaction_patterns(fact), "hourly_transaction_patterns",
+                                ["total_transactions", "laundering_count"]),
+        quality.count_negatives(reports.payment_format_analysis(fact), "payment_format_analysis",
+                                ["total_transactions", "laundering_count", "laundering_rate"]),
+        quality.count_negatives(marts.bank_flow_matrix(fact), "bank_flow_matrix",
+                                ["total_transactions", "total_transferred"]),
+        quality.count_negatives(marts.patterns_summary(fact, layers.dim_patterns), "patterns_summary",
+                                ["total_transactions"]),
+    ])
+
+
+def check_amount_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded transfers with a negative amount paid."""
+    return quality.check_amount_paid(Layers.from_dir(spark, source_dir).silver_transactions())
+
+
+def check_amount_received(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded transfers with a negative amount received."""
+    return quality.check_amount_received(Layers.from_dir(spark, source_dir).silver_transactions())
+
+
+def check_chain_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_chain_length(Layers.from_dir(spark, source_dir).dim_patterns)
+
+
+def check_pattern_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_pattern_duration(Layers.from_dir(spark, source_dir).dim_patterns)
+
+
+def check_pattern_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_pattern_order(Layers.from_dir(spark, source_dir).dim_patterns)
+
+
+def check_same_currency_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_same_currency_amount(Layers.from_dir(spark, source_dir).fact())
+
+
+def check_not_in_future(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Loaded transfers dated after ``as_of``."""
+    return quality.check_not_in_future(Layers.from_dir(spark, source_dir).silver_transactions(), as_of)
+
+
+def check_currency_summary_reconciles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day and currency pairs where the account currency mart does not add up
+    to the fact."""
+    fact = Layers.from_dir(spark, source_dir).fact()
+    return quality.check_currency_summary_reconciles(fact, marts.account_currency_summary(fact))
+
+
+# --------------------------------------------------------------- reports ---
+
+
+def payment_format_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_format_analysis(Layers.from_dir(spark, source_dir).fact())
+
+
+def pattern_type_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pattern_type_rollup(Layers.from_dir(spark, source_dir).dim_patterns)
+
+
+def _hourly_all(spark, source_dir):
+    return marts.hourly_transaction_patterns(Layers.from_dir(spark, source_dir).fact())
+
+
+def hourly_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.hourly_heatmap(_hourly_all(spark, source_dir))
+
+
+def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.overview_kpis(_hourly_all(spark, source_dir))
+
+
+def currency_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.currency_trend(_hourly_all(spark, source_dir))
+
+
+def account_drillthrough(spark: SparkSession, source_dir: str, accounts=None) -> DataFrame:
+    """Daily currency flows beside activity counts for chosen accounts.
+
+    ``accounts`` is a list of (account_number, bank_id) pairs, or a DataFrame
+    with those columns.  Without it, every account that sent a transfer
+    labelled laundering is chosen, as an investigator's default worklist.
+    """
+    layers = Layers.from_dir(spark, source_dir)
+    fact = layers.fact()
+    if accounts is None:
+        chosen = (fact.filter(F.col("is_laundering"))
+                  .select(F.col("from_account").alias("account_number"),
+                          F.col("from_bank").alias("bank_id")).distinct())
+    elif isinstance(accounts, DataFrame):
+        chosen = accounts
+    else:
+        chosen = spark.createDataFrame(list(accounts), "account_number string, bank_id bigint")
+    return reports.account_drillthrough(marts.account_currency_summary(fact),
+                                        marts.account_activity_summary(fact), chosen)
+
+
+def bank_flow_named(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers.from_dir(spark, source_dir)
+    return reports.bank_flow_named(marts.bank_flow_matrix(layers.fact()), layers.dim_banks)
+
+
+def cross_currency_pair_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cross_currency_pair_flow(Layers.from_dir(spark, source_dir).fact())
+
+
+def entity_currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers.from_dir(spark, source_dir)
+    return reports.entity_currency_exposure(marts.account_currency_summary(layers.fact()),
+                                            layers.silver_accounts)
+
+
+def bank_laundering_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.bank_laundering_exposure(Layers.from_dir(spark, source_dir).fact())
+
+
+def pattern_account_participation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pattern_account_participation(Layers.from_dir(spark, source_dir).silver_patterns)
+
+
+def top_senders_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers.from_dir(spark, source_dir)
+    return reports.top_senders_by_volume(layers.fact(), layers.dim_bank_accounts)
+
+
+# ---------------------------------------------------------------- audits ---
+
+
+def restatement_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.restatement_history(Layers.from_dir(spark, source_dir).raw.transfers)
+
+
+def transfer_dedup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.transfer_dedup_audit(Layers.from_dir(spark, source_dir).bronze_transfers)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.late_arrival_report(Layers.from_dir(spark, source_dir).bronze_transfers)
+
+
+def pattern_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.pattern_key_collisions(Layers.from_dir(spark, source_dir).silver_patterns)
+
+
+def unmatched_attempt_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers.from_dir(spark, source_dir)
+    return audit.unmatched_attempt_transfers(layers.silver_patterns, layers.silver_transactions())

@@ -191,49 +191,52 @@ def register_conformed_views(dims: dict[str, DataFrame]) -> dict[str, DataFrame]
     return {name: dims[name] for name in CONFORMED_VIEWS}
 
 
-# Reference SQL (DuckDB) for the marts.  Daily marts take the day's date
-# predicate in ``layers_sql``; the others read every day.
-HOURLY_TRANSACTION_PATTERNS_SELECT = """
-SELECT transaction_date, CAST(hour(transaction_timestamp) AS INTEGER) AS hour,
-       payment_currency AS currency, payment_format,
-       CAST(count(*) AS BIGINT) AS total_transactions,
-       CAST(count(*) FILTER (WHERE is_laundering) AS BIGINT) AS laundering_count,
-       CAST(sum(CAST(amount_paid AS DECIMAL(38,2))) AS DOUBLE) AS total_transferred
-FROM fact GROUP BY ALL"""
-
-ACCOUNT_ACTIVITY_SUMMARY_SELECT = """
-, s AS (
+# Reference SQL (DuckDB) for the marts, as CTEs over the ``fact`` CTE (see
+# ``star.layers_sql``).  Each defines one mart for the days the fact holds.
+HOURLY_SQL_CTE = """
+, hourly AS (
+    SELECT transaction_date, CAST(hour(transaction_timestamp) AS INTEGER) AS hour,
+           payment_currency AS currency, payment_format,
+           CAST(count(*) AS BIGINT) AS total_transactions,
+           CAST(count(*) FILTER (WHERE is_laundering) AS BIGINT) AS laundering_count,
+           CAST(sum(CAST(amount_paid AS DECIMAL(38,2))) AS DOUBLE) AS total_transferred
+    FROM fact GROUP BY ALL
+)"""
+
+ACTIVITY_SQL_CTE = """
+, act_s AS (
     SELECT from_account_sk AS k, transaction_date AS d, count(*) AS n,
            count(DISTINCT to_account_sk) AS cp, count(DISTINCT to_bank) AS banks,
            count(*) FILTER (WHERE is_cross_currency) AS cc, count(*) FILTER (WHERE is_cross_border) AS cb,
            count(*) FILTER (WHERE is_laundering) AS ml, count(DISTINCT payment_format) AS fmt,
            count(DISTINCT CASE WHEN pattern_group_id <> -1 THEN pattern_group_id END) AS pat
     FROM fact WHERE from_account_sk IS NOT NULL GROUP BY 1, 2
-), r AS (
+), act_r AS (
     SELECT to_account_sk AS k, transaction_date AS d, count(*) AS n,
            count(DISTINCT from_account_sk) AS cp, count(DISTINCT from_bank) AS banks,
            count(*) FILTER (WHERE is_cross_currency) AS cc, count(*) FILTER (WHERE is_cross_border) AS cb,
            count(*) FILTER (WHERE is_laundering) AS ml, count(DISTINCT payment_format) AS fmt,
            count(DISTINCT CASE WHEN pattern_group_id <> -1 THEN pattern_group_id END) AS pat
     FROM fact WHERE to_account_sk IS NOT NULL GROUP BY 1, 2
-)
-SELECT coalesce(s.k, r.k) AS bank_account_sk, coalesce(s.d, r.d) AS transaction_date,
-       CAST(coalesce(s.n, 0) AS BIGINT) AS transactions_sent,
-       CAST(coalesce(r.n, 0) AS BIGINT) AS transactions_received,
-       CAST(coalesce(s.cp, 0) AS BIGINT) AS unique_counterparties_sent_to,
-       CAST(coalesce(r.cp, 0) AS BIGINT) AS unique_counterparties_received_from,
-       CAST(coalesce(s.banks, 0) AS BIGINT) AS unique_banks_sent_to,
-       CAST(coalesce(r.banks, 0) AS BIGINT) AS unique_banks_received_from,
-       CAST(coalesce(s.cc, 0) + coalesce(r.cc, 0) AS BIGINT) AS cross_currency_txn_count,
-       CAST(coalesce(s.cb, 0) + coalesce(r.cb, 0) AS BIGINT) AS cross_border_txn_count,
-       CAST(coalesce(s.ml, 0) + coalesce(r.ml, 0) AS BIGINT) AS laundering_txn_count,
-       coalesce(s.ml, 0) + coalesce(r.ml, 0) > 0 AS is_flagged_account_day,
-       CAST(CASE WHEN s.n IS NOT NULL THEN s.fmt ELSE r.fmt END AS BIGINT) AS distinct_payment_formats,
-       CAST(CASE WHEN s.n IS NOT NULL THEN s.pat ELSE r.pat END AS BIGINT) AS distinct_patterns_count
-FROM s FULL OUTER JOIN r ON s.k = r.k AND s.d = r.d"""
-
-ACCOUNT_CURRENCY_SUMMARY_SELECT = """
-, legs AS (
+), activity AS (
+    SELECT coalesce(s.k, r.k) AS bank_account_sk, coalesce(s.d, r.d) AS transaction_date,
+           CAST(coalesce(s.n, 0) AS BIGINT) AS transactions_sent,
+           CAST(coalesce(r.n, 0) AS BIGINT) AS transactions_received,
+           CAST(coalesce(s.cp, 0) AS BIGINT) AS unique_counterparties_sent_to,
+           CAST(coalesce(r.cp, 0) AS BIGINT) AS unique_counterparties_received_from,
+           CAST(coalesce(s.banks, 0) AS BIGINT) AS unique_banks_sent_to,
+           CAST(coalesce(r.banks, 0) AS BIGINT) AS unique_banks_received_from,
+           CAST(coalesce(s.cc, 0) + coalesce(r.cc, 0) AS BIGINT) AS cross_currency_txn_count,
+           CAST(coalesce(s.cb, 0) + coalesce(r.cb, 0) AS BIGINT) AS cross_border_txn_count,
+           CAST(coalesce(s.ml, 0) + coalesce(r.ml, 0) AS BIGINT) AS laundering_txn_count,
+           coalesce(s.ml, 0) + coalesce(r.ml, 0) > 0 AS is_flagged_account_day,
+           CAST(CASE WHEN s.n IS NOT NULL THEN s.fmt ELSE r.fmt END AS BIGINT) AS distinct_payment_formats,
+           CAST(CASE WHEN s.n IS NOT NULL THEN s.pat ELSE r.pat END AS BIGINT) AS distinct_patterns_count
+    FROM act_s s FULL OUTER JOIN act_r r ON s.k = r.k AND s.d = r.d
+)"""
+
+CURRENCY_SUMMARY_SQL_CTE = """
+, acs_legs AS (
     SELECT from_account_sk AS k, transaction_date AS d, payment_currency AS currency,
            CAST(amount_paid AS DECIMAL(38,2)) AS sent, CAST(NULL AS DECIMAL(38,2)) AS received
     FROM fact WHERE from_account_sk IS NOT NULL
@@ -241,42 +244,52 @@ ACCOUNT_CURRENCY_SUMMARY_SELECT = """
     SELECT to_account_sk, transaction_date, receiving_currency,
            NULL, CAST(amount_received AS DECIMAL(38,2))
     FROM fact WHERE to_account_sk IS NOT NULL
-), sums AS (
+), acs_sums AS (
     SELECT k, d, currency, coalesce(sum(sent), 0) AS sent, coalesce(sum(received), 0) AS received
-    FROM legs GROUP BY k, d, currency
-)
-SELECT k AS bank_account_sk, d AS transaction_date, currency,
-       CAST(round(sent, 2) AS DOUBLE) AS amount_transferred,
-       CAST(round(received, 2) AS DOUBLE) AS amount_received,
-       CAST(received - sent AS DOUBLE) AS net_flow
-FROM sums"""
-
-BANK_FLOW_MATRIX_SELECT = """
-SELECT from_bank AS from_bank_id, to_bank AS to_bank_id, payment_currency AS currency,
-       CAST(count(*) AS BIGINT) AS total_transactions,
-       CAST(sum(CAST(amount_paid AS DECIMAL(38,2))) AS DOUBLE) AS total_transferred
-FROM fact GROUP BY ALL"""
-
-PATTERNS_SUMMARY_SELECT = """
-, agg AS (
+    FROM acs_legs GROUP BY k, d, currency
+), currency_summary AS (
+    SELECT k AS bank_account_sk, d AS transaction_date, currency,
+           CAST(round(sent, 2) AS DOUBLE) AS amount_transferred,
+           CAST(round(received, 2) AS DOUBLE) AS amount_received,
+           CAST(received - sent AS DOUBLE) AS net_flow
+    FROM acs_sums
+)"""
+
+BANK_FLOW_SQL_CTE = """
+, bank_flow AS (
+    SELECT from_bank AS from_bank_id, to_bank AS to_bank_id, payment_currency AS currency,
+           CAST(count(*) AS BIGINT) AS total_transactions,
+           CAST(sum(CAST(amount_paid AS DECIMAL(38,2))) AS DOUBLE) AS total_transferred
+    FROM fact GROUP BY ALL
+)"""
+
+PATTERNS_SUMMARY_SQL_CTE = """
+, ps_agg AS (
     SELECT pattern_group_id, payment_format, payment_currency AS currency,
            count(*) AS n, min(transaction_date) AS first_day, max(transaction_date) AS last_day
     FROM fact WHERE is_laundering GROUP BY ALL
-)
-SELECT a.pattern_group_id, coalesce(p.pattern_type, 'Unclassified') AS pattern_type,
-       p.pattern_metadata, a.payment_format, a.currency,
-       CAST(a.n AS BIGINT) AS total_transactions, CAST(a.n AS BIGINT) AS chain_length,
-       CAST(date_diff('day', a.first_day, a.last_day) AS INTEGER) AS duration_days
-FROM agg a LEFT JOIN dim_patterns p ON a.pattern_group_id = p.pattern_group_id"""
+), patterns_summary AS (
+    SELECT a.pattern_group_id, coalesce(p.pattern_type, 'Unclassified') AS pattern_type,
+           p.pattern_metadata, a.payment_format, a.currency,
+           CAST(a.n AS BIGINT) AS total_transactions, CAST(a.n AS BIGINT) AS chain_length,
+           CAST(date_diff('day', a.first_day, a.last_day) AS INTEGER) AS duration_days
+    FROM ps_agg a LEFT JOIN dim_patterns p ON a.pattern_group_id = p.pattern_group_id
+)"""
 
+MART_SQL_CTES = (HOURLY_SQL_CTE + ACTIVITY_SQL_CTE + CURRENCY_SUMMARY_SQL_CTE + BANK_FLOW_SQL_CTE
+                 + PATTERNS_SUMMARY_SQL_CTE)
 
-def _layers(select, run_date=None):
+
+def marts_sql(select: str, run_date=None) -> str:
+    """A full DuckDB query: layer and mart CTEs (fact of ``run_date`` or every
+    day), then ``select``."""
     from ledgerflow.operators.star import layers_sql
-    return layers_sql(select, f"= DATE '{run_date}'" if run_date else "IS NOT NULL")
+    return layers_sql(MART_SQL_CTES + "\n" + select,
+                      f"= DATE '{run_date}'" if run_date else "IS NOT NULL")
 
 
-HOURLY_TRANSACTION_PATTERNS_SQL = _layers(HOURLY_TRANSACTION_PATTERNS_SELECT, DEFAULT_RUN_DATE)
-ACCOUNT_ACTIVITY_SUMMARY_SQL = _layers(ACCOUNT_ACTIVITY_SUMMARY_SELECT, DEFAULT_RUN_DATE)
-ACCOUNT_CURRENCY_SUMMARY_SQL = _layers(ACCOUNT_CURRENCY_SUMMARY_SELECT, DEFAULT_RUN_DATE)
-BANK_FLOW_MATRIX_SQL = _layers(BANK_FLOW_MATRIX_SELECT)
-PATTERNS_SUMMARY_SQL = _layers(PATTERNS_SUMMARY_SELECT)
+HOURLY_TRANSACTION_PATTERNS_SQL = marts_sql("SELECT * FROM hourly", DEFAULT_RUN_DATE)
+ACCOUNT_ACTIVITY_SUMMARY_SQL = marts_sql("SELECT * FROM activity", DEFAULT_RUN_DATE)
+ACCOUNT_CURRENCY_SUMMARY_SQL = marts_sql("SELECT * FROM currency_summary", DEFAULT_RUN_DATE)
+BANK_FLOW_MATRIX_SQL = marts_sql("SELECT * FROM bank_flow")
+PATTERNS_SUMMARY_SQL = marts_sql("SELECT * FROM patterns_summary")
