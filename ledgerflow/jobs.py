@@ -9,15 +9,26 @@ return what they read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import audit, marts, quality, reports, star
+from ledgerflow.operators import audit, clean, marts, quality, reports, star
+from ledgerflow.plans import daily
 from ledgerflow.plans.layers import Layers
+from ledgerflow.plans.storage import Warehouse
+from ledgerflow.session import new_work_dir
 from ledgerflow.sources import seeds
 from ledgerflow.values import DEFAULT_RUN_DATE, LABELS, PAYMENT_FORMATS
 
+# Range a backfill covers when none is given: the days the transfers cover.
+DEFAULT_BACKFILL_START = "2022-09-01"
+DEFAULT_BACKFILL_END = "2022-09-28"
+# Last-load instant for a late-day reload when none is given.
+DEFAULT_SINCE = "2022-09-25 00:00:00"
+
 # As-of date for the future-date check when none is given: the day after the
 # last day the transfers cover.
 DEFAULT_AS_OF = "2022-09-29"
@@ -47,10 +58,14 @@ def parse_laundering_attempts(spark: SparkSession, source_dir: str) -> DataFrame
     return Layers.from_dir(spark, source_dir).parsed_attempts
 
 
-def load_seed_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both lookup lists as one long table (list_name, value, description)."""
+def load_seed_dimensions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the stored ``dim_currency`` and ``dim_payment_formats`` seeds
+    and return both as one long table (list_name, value, description)."""
     layers = Layers.from_dir(spark, source_dir)
-    return seeds.seed_rows(layers.dim_currency, layers.dim_payment_formats)
+    wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
+    cur = wh.replace("dim_currency", layers.dim_currency)
+    fmt = wh.replace("dim_payment_formats", layers.dim_payment_formats)
+    return seeds.seed_rows(cur, fmt)
 
 
 # ------------------------------------------------------------------ gold ---
@@ -392,3 +407,75 @@ def pattern_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_attempt_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers.from_dir(spark, source_dir)
     return audit.unmatched_attempt_transfers(layers.silver_patterns, layers.silver_transactions())
+
+
+# ----------------------------------------------------------------- loads ---
+
+
+def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or new_work_dir(spark, "warehouse"))
+
+
+def land_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land the raw inputs as bronze tables; returns bronze transfers."""
+    wh = _warehouse(spark, root)
+    return daily.land_bronze(Layers.from_dir(spark, source_dir).raw, wh)
+
+
+def daily_refresh(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
+                  root: str | None = None) -> DataFrame:
+    """Land the inputs and load one day through every layer; returns
+    (table_name, rows) per written table."""
+    wh = _warehouse(spark, root)
+    daily.land_bronze(Layers.from_dir(spark, source_dir).raw, wh)
+    return daily.daily_refresh(wh, run_date)
+
+
+def backfill_range(spark: SparkSession, source_dir: str, start_date=DEFAULT_BACKFILL_START,
+                   end_date=DEFAULT_BACKFILL_END, root: str | None = None) -> DataFrame:
+    """Land the inputs and load every day of the range; returns
+    (table_name, transaction_date, rows) for the dated tables."""
+    wh = _warehouse(spark, root)
+    daily.land_bronze(Layers.from_dir(spark, source_dir).raw, wh)
+    return daily.backfill(wh, start_date, end_date)
+
+
+def reload_late_days(spark: SparkSession, source_dir: str, since=DEFAULT_SINCE,
+                     root: str | None = None) -> DataFrame:
+    """Land the inputs and reload the event days with rows landed after
+    ``since``; returns (transaction_date, fact_rows)."""
+    wh = _warehouse(spark, root)
+    daily.land_bronze(Layers.from_dir(spark, source_dir).raw, wh)
+    return daily.reload_late_days(wh, since)
+
+
+def _delivery(layers: Layers, run_date, cutoff, later: bool) -> DataFrame:
+    cond = F.col("landed_at") > F.lit(cutoff).cast("timestamp_ntz")
+    rows = layers.bronze_transfers.filter(cond if later else ~cond)
+    return clean.with_transaction_date(clean.silver_transactions(rows, run_date, run_date))
+
+
+def default_cutoff(run_date) -> str:
+    """Midnight after ``run_date``: rows landed later form the late delivery."""
+    return f"{daily.as_date(run_date) + dt.timedelta(days=1)} 00:00:00"
+
+
+def upsert_by_key(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
+                  cutoff=None, root: str | None = None) -> DataFrame:
+    """Load the day's transfers landed by ``cutoff``, then upsert the later
+    delivery (rows landed after it) by key; returns the stored day."""
+    cutoff = cutoff or default_cutoff(run_date)
+    layers = Layers.from_dir(spark, source_dir)
+    wh = _warehouse(spark, root)
+    table = daily.SILVER_TRANSACTIONS
+    wh.upsert(table, _delivery(layers, run_date, cutoff, later=False), ["transaction_sk"])
+    wh.upsert(table, _delivery(layers, run_date, cutoff, later=True), ["transaction_sk"])
+    return (wh.read_dates(table, [daily.as_date(run_date)])
+            .select(*schemas.SILVER_TRANSACTION_COLUMNS))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the declared rule suite on every layer; one row per table, column
+    and rule with its failure count (0 when it passes)."""
+    from ledgerflow.operators import suite
+    return suite.quality_report(Layers.from_dir(spark, source_dir))
