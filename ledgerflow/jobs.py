@@ -479,3 +479,73 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     and rule with its failure count (0 when it passes)."""
     from ledgerflow.operators import suite
     return suite.quality_report(Layers.from_dir(spark, source_dir))
+
+
+# ---------------------------------------------------------------- graphs ---
+
+
+def _stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full fact, checkpointed once so iterative jobs reread stored rows
+    instead of recomputing the dedup and joins every round."""
+    return Layers.from_dir(spark, source_dir).fact().checkpoint(eager=True)
+
+
+def laundering_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.operators import graph
+    return graph.laundering_components(_stored_fact(spark, source_dir))
+
+
+def transfer_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.operators import graph
+    return graph.transfer_cycles(_stored_fact(spark, source_dir))
+
+
+def taint_propagation(spark: SparkSession, source_dir: str, max_hops: int = 3) -> DataFrame:
+    from ledgerflow.operators import graph
+    return graph.taint_propagation(_stored_fact(spark, source_dir), max_hops)
+
+
+def account_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.operators import graph
+    return graph.account_pagerank(_stored_fact(spark, source_dir))
+
+
+def pattern_shape_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.operators import graph
+    return graph.pattern_shape_check(Layers.from_dir(spark, source_dir).silver_patterns)
+
+
+# -------------------------------------------------------------- sketches ---
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.operators import sketches
+    return sketches.approx_amount_quantiles(Layers.from_dir(spark, source_dir).fact())
+
+
+def approx_daily_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerflow.operators import sketches
+    return sketches.approx_daily_counterparties(Layers.from_dir(spark, source_dir).fact())
+
+
+# --------------------------------------------------------------- scoring ---
+
+# Days the classifier learns from and the days it scores.
+TRAIN_LAST_DAY = "2022-09-21"
+SCORE_FIRST_DAY = "2022-09-22"
+SCORE_LAST_DAY = "2022-09-28"
+
+
+def laundering_classifier(spark: SparkSession, source_dir: str, model_path: str | None = None,
+                          train_last_day=TRAIN_LAST_DAY, score_first_day=SCORE_FIRST_DAY,
+                          score_last_day=SCORE_LAST_DAY) -> DataFrame:
+    """Fit the laundering score on earlier days, save the fitted pipeline to
+    ``model_path`` (a new shared folder when not given), and score later days."""
+    from pyspark.ml import PipelineModel
+
+    from ledgerflow.operators import scoring
+    features = scoring.transfer_features(_stored_fact(spark, source_dir)).checkpoint(eager=True)
+    model = scoring.train(features, train_last_day)
+    path = model_path or new_work_dir(spark, "laundering-model")
+    model.write().overwrite().save(path)
+    return scoring.score(PipelineModel.load(path), features, score_first_day, score_last_day)
