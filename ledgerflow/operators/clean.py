@@ -65,10 +65,15 @@ def slice_by_date(bronze: DataFrame, start=None, end=None) -> DataFrame:
     return bronze.filter(cond)
 
 
-def typed_transfers(raw: DataFrame) -> DataFrame:
-    """Key, type and flag raw transfer rows (one output row per input row)."""
+def typed_transfers(raw: DataFrame, keep_landed_at: bool = False) -> DataFrame:
+    """Key, type and flag raw transfer rows (one output row per input row).
+
+    With ``keep_landed_at`` the landing time of each row is kept as a last
+    column, for loads that track which delivery a row came from.
+    """
     from_bank = strict_bank_id(F.col("from_bank"))
     to_bank = strict_bank_id(F.col("to_bank"))
+    extra = [F.col("landed_at")] if keep_landed_at else []
     return raw.select(
         transaction_key(F.col("from_account"), F.col("to_account"), F.col("timestamp"))
         .alias("transaction_sk"),
@@ -87,6 +92,7 @@ def typed_transfers(raw: DataFrame) -> DataFrame:
         (F.col("payment_currency") != F.col("receiving_currency")).alias("is_cross_currency"),
         (F.col("from_bank") != F.col("to_bank")).alias("is_cross_border"),
         strict_label(F.col("is_laundering")).alias("is_laundering"),
+        *extra,
     )
 
 
@@ -97,7 +103,8 @@ def keyed_transfers(bronze: DataFrame, start=None, end=None) -> DataFrame:
                          & F.col("timestamp").isNotNull())
 
 
-def silver_transactions(bronze: DataFrame, start=None, end=None) -> DataFrame:
+def silver_transactions(bronze: DataFrame, start=None, end=None,
+                        keep_landed_at: bool = False) -> DataFrame:
     """Silver transfers for event dates in ``[start, end]``.
 
     One row per raw key (from_account, to_account, time text) among rows with
@@ -106,7 +113,7 @@ def silver_transactions(bronze: DataFrame, start=None, end=None) -> DataFrame:
     """
     rows = keyed_transfers(bronze, start, end)
     best = keep_first(rows, TRANSFER_KEY_PARTS, transfer_preference())
-    return typed_transfers(best)
+    return typed_transfers(best, keep_landed_at)
 
 
 def silver_transactions_day(bronze: DataFrame, run_date) -> DataFrame:

@@ -85,11 +85,16 @@ def land_bronze(raw: RawInputs, wh: Warehouse) -> DataFrame:
     tables.  Returns bronze transfers read back from storage.
     """
     bronze.write_bronze_transfers(bronze.with_event_date(raw.transfers), wh.path(BRONZE_TRANSFERS))
+    land_static_inputs(raw, wh)
+    return bronze.read_bronze_transfers(wh.spark, wh.path(BRONZE_TRANSFERS))
+
+
+def land_static_inputs(raw: RawInputs, wh: Warehouse) -> None:
+    """Land the account list, the attempt text and both lookups unchanged."""
     bronze.write_bronze_table(raw.accounts, wh.path(BRONZE_ACCOUNTS))
     bronze.write_bronze_table(raw.attempt_lines, wh.path(BRONZE_ATTEMPT_LINES))
     bronze.write_bronze_table(raw.currencies, wh.path(CURRENCY_LIST))
     bronze.write_bronze_table(raw.formats, wh.path(PAYMENT_FORMAT_LIST))
-    return bronze.read_bronze_transfers(wh.spark, wh.path(BRONZE_TRANSFERS))
 
 
 def read_bronze(wh: Warehouse) -> DataFrame:
@@ -126,11 +131,17 @@ def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK)
 # ---------------------------------------------------------- dated loads ---
 
 
-def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = None) -> list:
+def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = None,
+              source: DataFrame | None = None, replace_days: bool = False,
+              reports: bool = True) -> list:
     """Load the given event days through silver, fact and stored marts.
 
     ``static`` holds the static tables of this call (loaded if absent).
-    Returns the days that had rows.
+    ``source`` holds bronze transfer rows (stored bronze when absent); only
+    rows of the given days are read.  By default every table is upserted by
+    its key, keeping stored rows the new rows lack.  With ``replace_days``,
+    the given days' partitions are replaced outright, for callers whose
+    source holds every row of those days.  Returns the days that had rows.
     """
     days = sorted({as_date(d) for d in days})
     if not days:
@@ -138,17 +149,25 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
     static = static or load_static(wh)
     spark = wh.spark
 
-    # Attempt keys listed more than once would multiply fact rows: report them.
-    audit.pattern_key_collisions(static["silver_patterns"]).write.mode("overwrite").parquet(
-        wh.path(PATTERN_KEY_REPORT))
-
-    day_rows = read_bronze(wh).filter(F.col("event_date").isin(days))
-    (audit.transfer_dedup_audit(day_rows).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
-     .parquet(wh.path(DEDUP_REPORT)))
+    def store(table: str, df: DataFrame, nulls_are_values: bool = False) -> list:
+        if replace_days:
+            wh.replace_dates(table, df)
+            return days
+        return wh.upsert(table, df, KEYS[table], nulls_are_values)
+
+    source = source if source is not None else read_bronze(wh)
+    day_rows = source.filter(F.col("event_date").isin(days))
+    if reports:
+        # Attempt keys listed more than once would multiply fact rows: report
+        # them before the fact load, with the rows the transfer dedup drops.
+        audit.pattern_key_collisions(static["silver_patterns"]).write.mode("overwrite").parquet(
+            wh.path(PATTERN_KEY_REPORT))
+        (audit.transfer_dedup_audit(day_rows).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
+         .parquet(wh.path(DEDUP_REPORT)))
 
     silver = clean.with_transaction_date(clean.silver_transactions(day_rows))
-    written = wh.upsert(SILVER_TRANSACTIONS, silver, KEYS[SILVER_TRANSACTIONS])
+    written = store(SILVER_TRANSACTIONS, silver)
     if not written:
         record_completed(spark, wh, days)
         return []
@@ -156,15 +175,12 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
     silver_days = wh.read_dates(SILVER_TRANSACTIONS, written).drop(DATE_COLUMN)
     fact = star.with_fact_date(star.fact_transactions(silver_days, static["silver_patterns"],
                                                       static["silver_accounts"]))
-    wh.upsert(FACT, fact, KEYS[FACT])
+    store(FACT, fact)
 
     stored_fact = wh.read_dates(FACT, written)
-    wh.upsert(HOURLY, _date_last(marts.hourly_transaction_patterns(stored_fact)), KEYS[HOURLY],
-              nulls_are_values=True)
-    wh.upsert(ACTIVITY, _date_last(marts.account_activity_summary(stored_fact)), KEYS[ACTIVITY],
-              nulls_are_values=True)
-    wh.upsert(CURRENCY, _date_last(marts.account_currency_summary(stored_fact)), KEYS[CURRENCY],
-              nulls_are_values=True)
+    store(HOURLY, _date_last(marts.hourly_transaction_patterns(stored_fact)), True)
+    store(ACTIVITY, _date_last(marts.account_activity_summary(stored_fact)), True)
+    store(CURRENCY, _date_last(marts.account_currency_summary(stored_fact)), True)
     publish_views(wh, static)
     record_completed(spark, wh, days)
     return written

@@ -5,12 +5,13 @@ transfers, the fact and three marts) are partitioned by ``transaction_date``;
 every incremental key determines its date, so an upsert only reads and
 rewrites the partitions of the dates in the batch.
 
-An upsert never overwrites a folder it is reading: the merged rows are first
-written to a staging folder under the warehouse (which also cuts the lineage),
-then copied over the touched partitions with dynamic partition overwrite, and
-the staging folder is removed.  Spark's commit protocol makes each task's
-output visible only on job commit, so a lost executor re-runs its tasks
-without leaving partial files.  Allow one writer per table at a time.
+An upsert first writes the batch to a staging folder under the warehouse
+(cutting its lineage, so validation, the date list and the merge read stored
+rows), then rewrites only the touched date partitions with dynamic partition
+overwrite.  With dynamic overwrite, tasks write into Spark's own staging area
+and the touched partitions are swapped in at job commit, after every task has
+finished reading the old rows, so a lost executor re-runs its tasks without
+leaving partial files.  Allow one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -63,6 +64,12 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DATE_COLUMN).parquet(self.path(table)))
 
+    def replace_dates(self, table: str, df: DataFrame) -> None:
+        """Replace whole date partitions with ``df``'s rows (dates ``df`` holds);
+        other dates are untouched.  For batches that hold every row of their
+        dates."""
+        self._overwrite_partitions(table, df)
+
     def _staged(self, table: str, df: DataFrame) -> tuple[str, DataFrame]:
         stage = self.staging_path(table)
         df.write.mode("overwrite").parquet(stage)
@@ -88,12 +95,7 @@ class Warehouse:
                 self._overwrite_partitions(table, staged)
                 return dates
             old = self.read_dates(table, dates).select(*staged.columns)
-            merged = without_keys(old, staged, keys).unionByName(staged)
-            mstage, mstaged = self._staged(table, merged)
-            try:
-                self._overwrite_partitions(table, mstaged)
-            finally:
-                remove_own_dir(self.spark, mstage)
+            self._overwrite_partitions(table, without_keys(old, staged, keys).unionByName(staged))
             return dates
         finally:
             remove_own_dir(self.spark, stage)
