@@ -120,10 +120,15 @@ def parse_attempt_table(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK
     return parse_attempt_lines(lines_from_table(lines, lines_per_chunk))
 
 
-def export_patterns_csv(parsed: DataFrame, path: str) -> None:
-    """Write the 14 parsed columns as CSV with a header row, replacing ``path``."""
+def export_patterns_csv(parsed: DataFrame, path: str, null_value: str = "") -> None:
+    """Write the 14 parsed columns as CSV with a header row, replacing ``path``.
+
+    By default a NULL is an empty field, as spreadsheet tools expect; an
+    empty text is then read back as NULL too.  Pass a marker such as ``\\N``
+    as ``null_value`` (and to the reader) for an exact round trip.
+    """
     (parsed.select(*schemas.PARSED_ATTEMPT_FIELDS)
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").option("header", True).option("nullValue", null_value).csv(path))
 
 
 # Reference SQL (DuckDB) for the parse, over the ``raw_attempt_lines`` table:
