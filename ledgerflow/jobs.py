@@ -94,15 +94,22 @@ def dim_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_date_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Minute calendar with the default start and length."""
+    """Minute calendar with the default start and length, one row per
+    minute: date, hour, minute, weekday and month names, weekend flag, ISO
+    week, month, quarter and year."""
     return star.dim_date_minutes(spark)
 
 
 def dim_date_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Day calendar with the default start and length."""
+    """Day calendar with the default start and length, one row per day."""
     return star.dim_date_days(spark)
 
 
+def check_minute_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minute values of the minute calendar outside 0-59."""
+    return quality.out_of_range(star.dim_date_minutes(spark), "dim_date_minutes", "minute", 0, 59)
+
+
 # ----------------------------------------------------------------- marts ---
 
 
@@ -253,7 +260,7 @@ ACTIVITY_COUNT_MEASURES = [c for c in schemas.ACTIVITY_COLUMNS
 
 def check_at_least_zero(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative values in mart measures declared non-negative."""
-    layers = Layers.from_dir(spark, source_dir)
+    layers = Layers.from_dir(spark, source_dir, materialize=True)
     fact = layers.fact()
     return _union_all([
         quality.count_negatives(marts.account_activity_summary(fact), "account_activity_summary",
@@ -478,7 +485,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared rule suite on every layer; one row per table, column
     and rule with its failure count (0 when it passes)."""
     from ledgerflow.operators import suite
-    return suite.quality_report(Layers.from_dir(spark, source_dir))
+    return suite.quality_report(Layers.from_dir(spark, source_dir, materialize=True))
 
 
 # ---------------------------------------------------------------- graphs ---
@@ -487,7 +494,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def _stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full fact, checkpointed once so iterative jobs reread stored rows
     instead of recomputing the dedup and joins every round."""
-    return Layers.from_dir(spark, source_dir).fact().checkpoint(eager=True)
+    return Layers.from_dir(spark, source_dir, materialize=True).fact()
 
 
 def laundering_components(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -344,3 +344,7 @@ CHECK_AT_LEAST_ZERO_SQL = _marts("\nUNION ALL\n".join([
     _negatives_sql("bank_flow_matrix", "bank_flow", ["total_transactions", "total_transferred"]),
     _negatives_sql("patterns_summary", "patterns_summary", ["total_transactions"]),
 ]))
+
+CHECK_MINUTE_RANGE_SQL = _layers(
+    "SELECT 'dim_date_minutes' AS table_name, 'minute' AS column_name, minute AS value, "
+    "CAST(count(*) AS BIGINT) AS rows FROM dim_date_minutes WHERE minute NOT BETWEEN 0 AND 59 GROUP BY minute")

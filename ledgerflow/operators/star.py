@@ -246,3 +246,5 @@ SILVER_TRANSACTIONS_DAILY_SQL = layers_sql("SELECT * FROM silver_transactions",
                                            _day(DEFAULT_RUN_DATE))
 SILVER_ACCOUNTS_SQL = layers_sql("SELECT * FROM silver_accounts")
 SILVER_PATTERNS_SQL = layers_sql("SELECT * FROM silver_patterns")
+DIM_DATE_MINUTES_SQL = layers_sql("SELECT * FROM dim_date_minutes")
+DIM_DATE_DAYS_SQL = layers_sql("SELECT * FROM dim_date_days")

@@ -3,10 +3,11 @@
 A load of a set of days runs, in order:
 
 1. full replace of the seeds, silver accounts, silver patterns and every
-   dimension (static tables, rebuilt once per call);
-2. the repeated-attempt-key report, before the fact;
+   dimension (static tables, rebuilt once per call), and the
+   repeated-attempt-key report, before any fact load;
+2. the dedup audit of the days loaded;
 3. silver transfers of those days from bronze (reading only their
-   ``event_date`` folders), upserted by ``transaction_sk``, plus the dedup audit;
+   ``event_date`` folders), upserted by ``transaction_sk``;
 4. the fact of those days, upserted by (transaction_sk, pattern_group_id);
 5. the three stored marts, computed from the stored fact of those days and
    upserted by their keys;
@@ -125,6 +126,9 @@ def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK)
     out["dim_patterns"] = wh.replace("dim_patterns", star.dim_patterns(patterns))
     out["dim_date_minutes"] = wh.replace("dim_date_minutes", star.dim_date_minutes(spark))
     out["dim_date_days"] = wh.replace("dim_date_days", star.dim_date_days(spark))
+    # Attempt keys listed more than once would multiply fact rows: report
+    # them before any fact load of this call.
+    audit.pattern_key_collisions(patterns).write.mode("overwrite").parquet(wh.path(PATTERN_KEY_REPORT))
     return out
 
 
@@ -158,10 +162,7 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
     source = source if source is not None else read_bronze(wh)
     day_rows = source.filter(F.col("event_date").isin(days))
     if reports:
-        # Attempt keys listed more than once would multiply fact rows: report
-        # them before the fact load, with the rows the transfer dedup drops.
-        audit.pattern_key_collisions(static["silver_patterns"]).write.mode("overwrite").parquet(
-            wh.path(PATTERN_KEY_REPORT))
+        # Rows the transfer dedup drops, per day of this load.
         (audit.transfer_dedup_audit(day_rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
          .parquet(wh.path(DEDUP_REPORT)))

@@ -20,14 +20,22 @@ class Layers:
     """All derived tables of one load, as lazy DataFrames."""
 
     def __init__(self, raw: RawInputs, transfers: DataFrame | None = None,
-                 lines_per_chunk: int = attempts.LINES_PER_CHUNK):
+                 lines_per_chunk: int = attempts.LINES_PER_CHUNK, materialize: bool = False):
         self.raw = raw
         self._transfers = transfers
         self.lines_per_chunk = lines_per_chunk
+        self.materialize = materialize
+        self._fact_all: DataFrame | None = None
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str) -> Layers:
-        return cls(read_source_dir(spark, source_dir))
+    def from_dir(cls, spark: SparkSession, source_dir: str, materialize: bool = False) -> Layers:
+        """Layers over the raw tables of a folder.  With ``materialize`` the
+        silver tables and the full fact are checkpointed to the shared
+        checkpoint folder on first use, for jobs that read them many times."""
+        return cls(read_source_dir(spark, source_dir), materialize=materialize)
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @property
     def spark(self) -> SparkSession:
@@ -46,17 +54,28 @@ class Layers:
 
     @cached_property
     def silver_accounts(self) -> DataFrame:
-        return clean.silver_accounts(self.raw.accounts)
+        return self._kept(clean.silver_accounts(self.raw.accounts))
 
     @cached_property
     def silver_patterns(self) -> DataFrame:
-        return clean.silver_patterns(self.parsed_attempts)
+        return self._kept(clean.silver_patterns(self.parsed_attempts))
+
+    @cached_property
+    def _silver_all(self) -> DataFrame:
+        return self._kept(clean.silver_transactions(self.bronze_transfers))
 
     def silver_transactions(self, start=None, end=None) -> DataFrame:
+        if start is None and end is None:
+            return self._silver_all
         return clean.silver_transactions(self.bronze_transfers, start, end)
 
     def fact(self, start=None, end=None) -> DataFrame:
         """The fact for event dates in ``[start, end]``; all days when both are None."""
+        if start is None and end is None:
+            if self._fact_all is None:
+                self._fact_all = self._kept(star.fact_transactions(
+                    self._silver_all, self.silver_patterns, self.silver_accounts))
+            return self._fact_all
         return star.fact_transactions(self.silver_transactions(start, end),
                                       self.silver_patterns, self.silver_accounts)
 

@@ -56,6 +56,11 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
+    def stored_dates(self, table: str, dates: list) -> list:
+        """The given dates that already have a partition folder in the table."""
+        return [d for d in dates
+                if path_exists(self.spark, f"{self.path(table)}/{DATE_COLUMN}={d}")]
+
     def read_dates(self, table: str, dates: list) -> DataFrame:
         """Rows of the given dates (partition pruning on the date folders)."""
         return self.read(table).filter(F.col(DATE_COLUMN).isin(dates))
@@ -87,14 +92,15 @@ class Warehouse:
         """
         stage, staged = self._staged(f"{table}-batch", batch)
         try:
-            validate_keys(staged, keys, allow_nulls=nulls_are_values)
-            dates = [r[0] for r in staged.select(DATE_COLUMN).distinct().collect()]
+            dates = validated_dates(staged, keys, allow_nulls=nulls_are_values)
             if not dates:
                 return []
-            if not self.exists(table):
+            stored = self.stored_dates(table, dates)
+            if not stored:
+                # First load of these dates: nothing to merge with.
                 self._overwrite_partitions(table, staged)
                 return dates
-            old = self.read_dates(table, dates).select(*staged.columns)
+            old = self.read_dates(table, stored).select(*staged.columns)
             self._overwrite_partitions(table, without_keys(old, staged, keys).unionByName(staged))
             return dates
         finally:
@@ -116,7 +122,7 @@ class Warehouse:
             return self.upsert(table, batch, keys)
         stage, staged = self._staged(f"{table}-batch", batch)
         try:
-            validate_keys(staged, keys)
+            dates = validated_dates(staged, keys)
             aligned = stored.select(*[
                 (F.col(f.name).cast(f.dataType) if f.name in stored.columns
                  else F.lit(None).cast(f.dataType)).alias(f.name)
@@ -128,7 +134,7 @@ class Warehouse:
                  .parquet(self.path(table)))
             finally:
                 remove_own_dir(self.spark, mstage)
-            return [r[0] for r in staged.select(DATE_COLUMN).distinct().collect()]
+            return dates
         finally:
             remove_own_dir(self.spark, stage)
 
@@ -143,14 +149,25 @@ def without_keys(old: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame
     return old.join(b, cond, "left_anti")
 
 
-def validate_keys(batch: DataFrame, keys: list[str], allow_nulls: bool = False) -> None:
-    """Reject a batch with a repeated key, or a NULL key part unless allowed
-    (one aggregate, one action)."""
+def validated_dates(batch: DataFrame, keys: list[str], allow_nulls: bool = False) -> list:
+    """The batch's dates, after rejecting a repeated key or a NULL key part
+    (unless allowed).  One aggregate per key, then one small global
+    aggregate: a single job whose result is a few numbers and the distinct
+    dates."""
     any_null = F.lit(False)
     if not allow_nulls:
         for k in keys:
             any_null = any_null | F.col(k).isNull()
-    bad = (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .filter((F.col("_n") > 1) | any_null).limit(1).count())
-    if bad:
+    per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.min(DATE_COLUMN).alias("_d"),
+                                       F.max(any_null.cast("int")).alias("_null"))
+    summary = per_key.agg(F.max("_n").alias("repeats"), F.max("_null").alias("nulls"),
+                          F.collect_set("_d").alias("dates")).first()
+    if (summary["repeats"] or 0) > 1 or (summary["nulls"] or 0) > 0:
         raise RejectedBatch(f"batch has NULL or repeated keys on {keys}")
+    return sorted(summary["dates"] or [])
+
+
+def validate_keys(batch: DataFrame, keys: list[str], allow_nulls: bool = False) -> None:
+    """Reject a batch with a repeated key, or a NULL key part unless allowed."""
+    validated_dates(batch, keys, allow_nulls)
