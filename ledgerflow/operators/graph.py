@@ -313,3 +313,42 @@ def pattern_shape_check(patterns: DataFrame) -> DataFrame:
         F.col("g").alias("pattern_group_id"), "pattern_type", "transfers", "accounts",
         "distinct_edges", "sources", "sinks", "intermediaries", "max_out_degree",
         "max_in_degree", "components", F.coalesce(_shape_rule(kind), F.lit(False)).alias("shape_matches"))
+
+
+# Reference SQL (DuckDB) for reachability and cycles, with recursive CTEs over
+# the full fact.
+def _marts(select: str) -> str:
+    from ledgerflow.operators.marts import marts_sql
+    return marts_sql(select)
+
+
+TAINT_PROPAGATION_SQL = _marts("""
+, taint_edges AS (
+    SELECT DISTINCT from_account_sk AS s, to_account_sk AS d FROM fact
+    WHERE from_account_sk IS NOT NULL AND to_account_sk IS NOT NULL
+), taint_seeds AS (
+    SELECT DISTINCT from_account_sk AS n FROM fact WHERE is_laundering AND from_account_sk IS NOT NULL
+), walk AS (
+    WITH RECURSIVE w(n, h) AS (
+        SELECT n, 0 FROM taint_seeds
+        UNION
+        SELECT e.d, w.h + 1 FROM w JOIN taint_edges e ON e.s = w.n WHERE w.h < 3
+    ) SELECT * FROM w
+)
+SELECT n AS bank_account_sk, CAST(min(h) AS INTEGER) AS hops FROM walk GROUP BY n""")
+
+TRANSFER_CYCLES_SQL = _marts("""
+, cyc_edges AS (
+    SELECT DISTINCT from_account_sk AS s, to_account_sk AS d FROM fact
+    WHERE is_laundering AND from_account_sk IS NOT NULL AND to_account_sk IS NOT NULL
+      AND from_account_sk <> to_account_sk
+), cyc_paths AS (
+    WITH RECURSIVE p(start, last, nodes) AS (
+        SELECT s, d, [s, d] FROM cyc_edges WHERE s < d
+        UNION ALL
+        SELECT p.start, e.d, list_append(p.nodes, e.d) FROM p JOIN cyc_edges e ON e.s = p.last
+        WHERE e.d > p.start AND NOT list_contains(p.nodes, e.d) AND len(p.nodes) < 6
+    ) SELECT * FROM p
+)
+SELECT p.nodes AS accounts, CAST(len(p.nodes) AS INTEGER) AS length
+FROM cyc_paths p JOIN cyc_edges e ON e.s = p.last AND e.d = p.start""")
