@@ -103,7 +103,8 @@ def unmatched_attempt_transfers(patterns: DataFrame, silver: DataFrame) -> DataF
     return listed.join(loaded, cond, "left_anti")
 
 
-# Reference SQL (DuckDB) for the audits over the raw tables and layer CTEs.
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+# It covers the audits over the raw tables and layer CTEs.
 def _layers(select: str) -> str:
     from ledgerflow.operators.star import layers_sql
     return layers_sql(select)

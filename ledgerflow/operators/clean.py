@@ -171,7 +171,8 @@ def silver_patterns(parsed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the silver layer over the raw tables.  The
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+# It covers the silver layer over the raw tables.  The
 # transfer slice takes a date predicate, e.g. "= DATE '2022-09-02'" or
 # "IS NOT NULL" for every day.
 SILVER_TRANSACTIONS_SQL_CTE = r"""

@@ -315,8 +315,8 @@ def pattern_shape_check(patterns: DataFrame) -> DataFrame:
         "max_in_degree", "components", F.coalesce(_shape_rule(kind), F.lit(False)).alias("shape_matches"))
 
 
-# Reference SQL (DuckDB) for reachability and cycles, with recursive CTEs over
-# the full fact.
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+# It covers reachability and cycles, with recursive CTEs over the full fact.
 def _marts(select: str) -> str:
     from ledgerflow.operators.marts import marts_sql
     return marts_sql(select)

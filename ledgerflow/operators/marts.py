@@ -191,7 +191,8 @@ def register_conformed_views(dims: dict[str, DataFrame]) -> dict[str, DataFrame]
     return {name: dims[name] for name in CONFORMED_VIEWS}
 
 
-# Reference SQL (DuckDB) for the marts, as CTEs over the ``fact`` CTE (see
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+# It covers the marts, as CTEs over the ``fact`` CTE (see
 # ``star.layers_sql``).  Each defines one mart for the days the fact holds.
 HOURLY_SQL_CTE = """
 , hourly AS (

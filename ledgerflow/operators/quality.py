@@ -170,7 +170,8 @@ def check_currency_summary_reconciles(fact: DataFrame, currency_summary: DataFra
         fr.cast("double").alias("fact_received"), mr.cast("double").alias("mart_received"))
 
 
-# Reference SQL (DuckDB) for the declared checks, on the layer CTEs.
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+# It covers the declared checks, on the layer CTEs.
 def _layers(select: str) -> str:
     from ledgerflow.operators.star import layers_sql
     return layers_sql(select)

@@ -172,7 +172,8 @@ def top_senders_by_volume(fact: DataFrame, dim_bank_accounts: DataFrame, k: int
                     "bank_id", "transfers_sent"))
 
 
-# Reference SQL (DuckDB) for the reports, over the layer and mart CTEs of
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+# It covers the reports, over the layer and mart CTEs of
 # every day.
 def _marts(select: str) -> str:
     from ledgerflow.operators.marts import marts_sql

@@ -144,7 +144,8 @@ def with_fact_date(fact: DataFrame) -> DataFrame:
     return fact.withColumn("transaction_date", F.to_date("transaction_timestamp"))
 
 
-# Reference SQL (DuckDB) for the dimensions and the fact, built on the silver
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+# It covers the dimensions and the fact, built on the silver
 # CTEs.  ``layers_sql(select, date_predicate)`` returns a full query.
 DIM_PATTERNS_SQL_CTE = r"""
 dim_patterns AS (
@@ -235,7 +236,7 @@ def _day(run_date) -> str:
     return f"= DATE '{run_date}'"
 
 
-# Full reference queries for the dimensions and the daily fact (default day).
+# Full equivalent queries for the dimensions and the daily fact (default day).
 DIM_BANK_ACCOUNTS_FULL_SQL = layers_sql(DIM_BANK_ACCOUNTS_SQL)
 DIM_BANKS_FULL_SQL = layers_sql(DIM_BANKS_SQL)
 DIM_ENTITY_FULL_SQL = layers_sql(DIM_ENTITY_SQL)

@@ -131,7 +131,8 @@ def export_patterns_csv(parsed: DataFrame, path: str, null_value: str = "") -> N
      .write.mode("overwrite").option("header", True).option("nullValue", null_value).csv(path))
 
 
-# Reference SQL (DuckDB) for the parse, over the ``raw_attempt_lines`` table:
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+# It covers the parse, over the ``raw_attempt_lines`` table:
 # numbers BEGIN lines in text order and attaches each block's header by number.
 PARSED_ATTEMPTS_SQL_CTES = r"""
 attempt_text AS (

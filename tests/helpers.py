@@ -1,4 +1,4 @@
-"""Test helpers: run reference SQL in DuckDB and compare with Spark results."""
+"""Test helpers: run equivalent SQL in DuckDB and compare with Spark results."""
 
 from __future__ import annotations
 
