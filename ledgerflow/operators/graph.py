@@ -183,11 +183,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     loops.  Rank of nodes without out-edges is spread uniformly; teleport is
     uniform; ranks sum to 1.  Stops when the L1 change is below ``tol``.
     Each round is one join and one aggregate over the edges plus one small
-    aggregate (change and dangling mass) that returns two numbers.
+    aggregate (change and dangling mass) that returns two numbers.  The
+    link table is hash-partitioned by source once and checkpointed with that
+    partitioning, so each round shuffles only the rank table (one row per
+    node) to meet it, never the edges.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = (edges.join(out_w, "src")
              .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+             .repartition(parts, "src")
              .checkpoint(eager=True))
     base = (nodes.select("node").distinct()
             .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")),
@@ -200,7 +206,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     rank = base.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling_mass = rank.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
-        contrib = (links.join(rank.select(F.col("node").alias("src"), "rank"), "src")
+        by_src = rank.select(F.col("node").alias("src"), "rank").repartition(parts, "src")
+        contrib = (links.join(by_src, "src")
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         teleport = (1.0 - damping) / n + damping * dangling_mass / n

@@ -66,7 +66,11 @@ class Warehouse:
         return self.read(table).filter(F.col(DATE_COLUMN).isin(dates))
 
     def _overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Dynamic overwrite of the dates ``df`` holds.  The rebalance hint
+        sizes output files per date (splitting a heavy day, merging light
+        ones) instead of writing one file per task and date."""
+        (df.hint("rebalance", DATE_COLUMN)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DATE_COLUMN).parquet(self.path(table)))
 
     def replace_dates(self, table: str, df: DataFrame) -> None:
@@ -130,8 +134,8 @@ class Warehouse:
             merged = without_keys(aligned, staged, keys).unionByName(staged)
             mstage, mstaged = self._staged(table, merged)
             try:
-                (mstaged.write.mode("overwrite").partitionBy(DATE_COLUMN)
-                 .parquet(self.path(table)))
+                (mstaged.hint("rebalance", DATE_COLUMN).write.mode("overwrite")
+                 .partitionBy(DATE_COLUMN).parquet(self.path(table)))
             finally:
                 remove_own_dir(self.spark, mstage)
             return dates

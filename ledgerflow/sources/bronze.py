@@ -30,11 +30,13 @@ def write_bronze_transfers(bronze: DataFrame, path: str, mode: str = "overwrite"
     """Store bronze transfers partitioned by ``event_date``.
 
     ``overwrite`` replaces the table (a rerun gives the same table); ``append``
-    adds newly landed rows.  Rows are not shuffled by day first: one day can
-    hold a large share of all rows, and clustering by day would put it in one
-    task.  Each task writes one file per day it holds instead.
+    adds newly landed rows.  The rebalance hint clusters rows by day and lets
+    adaptive execution size the output: a day holding a large share of all
+    rows is split over several tasks and small days are merged, so each day
+    gets a few files of the advisory size instead of one file per task.
     """
-    bronze.write.mode(mode).partitionBy("event_date").parquet(path)
+    (bronze.hint("rebalance", "event_date")
+     .write.mode(mode).partitionBy("event_date").parquet(path))
 
 
 BRONZE_TRANSFERS = T.StructType(
