@@ -175,8 +175,8 @@ def silver_patterns(parsed: DataFrame) -> DataFrame:
 # It covers the silver layer over the raw tables.  The
 # transfer slice takes a date predicate, e.g. "= DATE '2022-09-02'" or
 # "IS NOT NULL" for every day.
-SILVER_TRANSACTIONS_SQL_CTE = r"""
-silver_transactions AS (
+SILVER_TRANSACTIONS_SQL_TEMPLATE = r"""
+{name} AS (
     SELECT md5(from_account || '-' || to_account || '-' || "timestamp") AS transaction_sk,
            strptime("timestamp", '%Y/%m/%d %H:%M') AS transaction_timestamp,
            md5(from_account || '-' || CAST(CAST(from_bank AS BIGINT) AS VARCHAR)) AS from_account_sk,
@@ -193,7 +193,7 @@ silver_transactions AS (
            payment_currency <> receiving_currency AS is_cross_currency,
            from_bank <> to_bank AS is_cross_border,
            CASE is_laundering WHEN '1' THEN TRUE WHEN '0' THEN FALSE END AS is_laundering
-    FROM raw_transfers
+    FROM {source}
     WHERE from_account IS NOT NULL AND to_account IS NOT NULL AND "timestamp" IS NOT NULL
       AND CAST(try_strptime("timestamp", '%Y/%m/%d %H:%M') AS DATE) {date_predicate}
     QUALIFY row_number() OVER (
@@ -208,6 +208,15 @@ silver_transactions AS (
                  is_laundering ASC NULLS LAST) = 1
 )"""
 
+
+
+def silver_transactions_sql(date_predicate: str, source: str = "raw_transfers",
+                            name: str = "silver_transactions") -> str:
+    """The silver transfer CTE over ``source`` for dates matching the predicate."""
+    return (SILVER_TRANSACTIONS_SQL_TEMPLATE.replace("{name}", name)
+            .replace("{source}", source).replace("{date_predicate}", date_predicate))
+
+
 SILVER_ACCOUNTS_SQL_CTE = r"""
 silver_accounts AS (
     SELECT md5(account_number || '-' || bank_id) AS bank_account_surrogate_key,

@@ -359,3 +359,20 @@ TRANSFER_CYCLES_SQL = _marts("""
 )
 SELECT p.nodes AS accounts, CAST(len(p.nodes) AS INTEGER) AS length
 FROM cyc_paths p JOIN cyc_edges e ON e.s = p.last AND e.d = p.start""")
+
+LAUNDERING_COMPONENTS_SQL = _marts("""
+, comp_edges AS (
+    SELECT DISTINCT from_account_sk AS s, to_account_sk AS d FROM fact
+    WHERE is_laundering AND from_account_sk IS NOT NULL AND to_account_sk IS NOT NULL
+), comp_links AS (
+    SELECT s, d FROM comp_edges UNION SELECT d, s FROM comp_edges UNION SELECT s, s FROM comp_edges
+    UNION SELECT d, d FROM comp_edges
+), comp_reach AS (
+    WITH RECURSIVE r(n, m) AS (
+        SELECT s, d FROM comp_links
+        UNION
+        SELECT r.n, l.d FROM r JOIN comp_links l ON l.s = r.m
+    ) SELECT * FROM r
+)
+SELECT n AS bank_account_sk, min(m) AS component_id, CAST(count(DISTINCT m) AS BIGINT) AS component_size
+FROM comp_reach GROUP BY n""")

@@ -281,12 +281,13 @@ MART_SQL_CTES = (HOURLY_SQL_CTE + ACTIVITY_SQL_CTE + CURRENCY_SUMMARY_SQL_CTE +
                  + PATTERNS_SUMMARY_SQL_CTE)
 
 
-def marts_sql(select: str, run_date=None) -> str:
-    """A full DuckDB query: layer and mart CTEs (fact of ``run_date`` or every
-    day), then ``select``."""
+def marts_sql(select: str, run_date=None, date_predicate: str | None = None) -> str:
+    """A full DuckDB query: layer and mart CTEs (fact of ``run_date``, of the
+    dates matching ``date_predicate``, or of every day), then ``select``."""
     from ledgerflow.operators.star import layers_sql
-    return layers_sql(MART_SQL_CTES + "\n" + select,
-                      f"= DATE '{run_date}'" if run_date else "IS NOT NULL")
+    if date_predicate is None:
+        date_predicate = f"= DATE '{run_date}'" if run_date else "IS NOT NULL"
+    return layers_sql(MART_SQL_CTES + "\n" + select, date_predicate)
 
 
 HOURLY_TRANSACTION_PATTERNS_SQL = marts_sql("SELECT * FROM hourly", DEFAULT_RUN_DATE)
@@ -294,3 +295,15 @@ ACCOUNT_ACTIVITY_SUMMARY_SQL = marts_sql("SELECT * FROM activity", DEFAULT_RUN_D
 ACCOUNT_CURRENCY_SUMMARY_SQL = marts_sql("SELECT * FROM currency_summary", DEFAULT_RUN_DATE)
 BANK_FLOW_MATRIX_SQL = marts_sql("SELECT * FROM bank_flow")
 PATTERNS_SUMMARY_SQL = marts_sql("SELECT * FROM patterns_summary")
+
+CONFORMED_DIMENSION_VIEWS_SQL = marts_sql("""
+SELECT 'conformed_dim_bank_accounts' AS view_name, CAST(count(*) AS BIGINT) AS row_count
+FROM (SELECT DISTINCT bank_account_surrogate_key, account_number, bank_id FROM silver_accounts)
+UNION ALL
+SELECT 'conformed_dim_banks', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT bank_id, bank_name FROM silver_accounts)
+UNION ALL
+SELECT 'conformed_dim_currency', CAST(count(*) AS BIGINT) FROM currency_list
+UNION ALL
+SELECT 'conformed_dim_date_no_timestamp', CAST(count(*) AS BIGINT) FROM dim_date_days
+UNION ALL
+SELECT 'conformed_dim_payment_formats', CAST(count(*) AS BIGINT) FROM payment_format_list""")

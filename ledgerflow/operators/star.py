@@ -215,13 +215,13 @@ def layers_sql(select: str, date_predicate: str = "IS NOT NULL") -> str:
     from ledgerflow.operators.clean import (
         SILVER_ACCOUNTS_SQL_CTE,
         SILVER_PATTERNS_SQL_CTE,
-        SILVER_TRANSACTIONS_SQL_CTE,
+        silver_transactions_sql,
     )
     from ledgerflow.sources.attempts import PARSED_ATTEMPTS_SQL_CTES
 
     ctes = [
         PARSED_ATTEMPTS_SQL_CTES,
-        SILVER_TRANSACTIONS_SQL_CTE.replace("{date_predicate}", date_predicate),
+        silver_transactions_sql(date_predicate),
         SILVER_ACCOUNTS_SQL_CTE,
         SILVER_PATTERNS_SQL_CTE,
         DIM_PATTERNS_SQL_CTE,

@@ -344,3 +344,58 @@ def last_load(wh: Warehouse):
         return None
     return wh.read(LAST_LOAD).first()[0]
 
+
+
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests,
+# for what the load jobs leave in their tables with their default
+# arguments.
+def _equivalent(select: str, date_predicate: str) -> str:
+    from ledgerflow.operators.marts import marts_sql
+    return marts_sql(select, date_predicate=date_predicate)
+
+
+_DATED_COUNTS = """
+SELECT 'silver_transactions_daily' AS table_name, CAST(transaction_timestamp AS DATE) AS transaction_date,
+       CAST(count(*) AS BIGINT) AS rows FROM silver_transactions GROUP BY 2
+UNION ALL SELECT 'fact_transactions_daily', transaction_date, CAST(count(*) AS BIGINT) FROM fact GROUP BY 2
+UNION ALL SELECT 'hourly_transaction_patterns', transaction_date, CAST(count(*) AS BIGINT) FROM hourly GROUP BY 2
+UNION ALL SELECT 'account_activity_summary', transaction_date, CAST(count(*) AS BIGINT) FROM activity GROUP BY 2
+UNION ALL SELECT 'account_currency_summary', transaction_date, CAST(count(*) AS BIGINT) FROM currency_summary GROUP BY 2"""
+
+BACKFILL_RANGE_SQL = _equivalent(_DATED_COUNTS, "BETWEEN DATE '2022-09-01' AND DATE '2022-09-28'")
+
+DAILY_REFRESH_SQL = _equivalent("""
+, day_counts AS (""" + _DATED_COUNTS + """
+)
+SELECT table_name, rows FROM day_counts
+UNION ALL SELECT 'dim_currency', CAST(count(*) AS BIGINT) FROM currency_list
+UNION ALL SELECT 'dim_payment_formats', CAST(count(*) AS BIGINT) FROM payment_format_list
+UNION ALL SELECT 'silver_accounts', CAST(count(*) AS BIGINT) FROM silver_accounts
+UNION ALL SELECT 'silver_patterns', CAST(count(*) AS BIGINT) FROM silver_patterns
+UNION ALL SELECT 'dim_bank_accounts', CAST(count(*) AS BIGINT)
+    FROM (SELECT DISTINCT bank_account_surrogate_key, account_number, bank_id FROM silver_accounts)
+UNION ALL SELECT 'dim_banks', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT bank_id, bank_name FROM silver_accounts)
+UNION ALL SELECT 'dim_entity', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT entity_id, entity_name FROM silver_accounts)
+UNION ALL SELECT 'dim_patterns', CAST(count(*) AS BIGINT) FROM dim_patterns
+UNION ALL SELECT 'dim_date_minutes', CAST(count(*) AS BIGINT) FROM dim_date_minutes
+UNION ALL SELECT 'dim_date_days', CAST(count(*) AS BIGINT) FROM dim_date_days""", "= DATE '2022-09-02'")
+
+RELOAD_LATE_DAYS_SQL = _equivalent("""
+SELECT transaction_date, CAST(count(*) AS BIGINT) AS fact_rows FROM fact GROUP BY 1""",
+    """IN (SELECT CAST(try_strptime("timestamp", '%Y/%m/%d %H:%M') AS DATE) FROM raw_transfers """
+    "WHERE landed_at > TIMESTAMP '2022-09-25 00:00:00')")
+
+
+def _upsert_sql() -> str:
+    from ledgerflow.operators.clean import silver_transactions_sql
+    day = "= DATE '2022-09-02'"
+    cutoff = "TIMESTAMP '2022-09-03 00:00:00'"
+    return ("WITH " + silver_transactions_sql(
+                day, f"(SELECT * FROM raw_transfers WHERE landed_at <= {cutoff})", "target") + ","
+            + silver_transactions_sql(
+                day, f"(SELECT * FROM raw_transfers WHERE landed_at > {cutoff})", "batch")
+            + "\nSELECT * FROM batch UNION ALL SELECT * FROM target "
+              "WHERE transaction_sk NOT IN (SELECT transaction_sk FROM batch)")
+
+
+UPSERT_BY_KEY_SQL = _upsert_sql()

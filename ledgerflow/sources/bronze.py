@@ -53,3 +53,12 @@ def read_bronze_transfers(spark, path: str) -> DataFrame:
 def write_bronze_table(df: DataFrame, path: str) -> None:
     """Land accounts or attempt lines row for row, replacing earlier copies."""
     df.write.mode("overwrite").parquet(path)
+
+
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests:
+# bronze transfers are the raw rows plus the event date of their time text.
+LAND_BRONZE_SQL = """
+SELECT "timestamp", from_bank, from_account, to_bank, to_account, amount_received,
+       receiving_currency, amount_paid, payment_currency, payment_format, is_laundering,
+       landed_at, CAST(try_strptime("timestamp", '%Y/%m/%d %H:%M') AS DATE) AS event_date
+FROM raw_transfers"""

@@ -37,3 +37,11 @@ def seed_rows(currencies: DataFrame, formats: DataFrame) -> DataFrame:
                          F.col("payment_format").alias("value"),
                          F.col("description"))
     return cur.unionByName(fmt)
+
+
+# Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
+LOAD_SEED_DIMENSIONS_SQL = """
+SELECT 'currency' AS list_name, currency AS value, CAST(NULL AS VARCHAR) AS description
+FROM currency_list
+UNION ALL
+SELECT 'payment_format', payment_format, description FROM payment_format_list"""
