@@ -387,6 +387,12 @@ def pattern_account_participation(spark: SparkSession, source_dir: str) -> DataF
     return reports.pattern_account_participation(Layers.from_dir(spark, source_dir).silver_patterns)
 
 
+def weekly_account_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account and ISO week: sent and received transfers, the labelled
+    ones, and the labelled share, for the investigators' weekly list."""
+    return reports.weekly_account_risk(Layers.from_dir(spark, source_dir).fact())
+
+
 def top_senders_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers.from_dir(spark, source_dir)
     return reports.top_senders_by_volume(layers.fact(), layers.dim_bank_accounts)

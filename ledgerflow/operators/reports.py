@@ -282,3 +282,43 @@ TOP_SENDERS_BY_VOLUME_SQL = _marts("""
 SELECT CAST(r.rank AS INTEGER) AS rank, r.k AS bank_account_sk, d.account_number, d.bank_id,
        CAST(r.n AS BIGINT) AS transfers_sent
 FROM ranked r LEFT JOIN dims d ON d.k = r.k WHERE r.rank <= 10""")
+
+
+def weekly_account_risk(fact: DataFrame) -> DataFrame:
+    """Per account and ISO week (weeks start on Monday): transfers sent and
+    received, how many of them are labelled laundering, and the labelled
+    share of all its transfer sides.  A self-transfer counts on both sides.
+    Both sides come from one pass over the fact."""
+    sides = F.array(
+        F.struct(F.col("from_account_sk").alias("bank_account_sk"), F.lit(True).alias("sent")),
+        F.struct(F.col("to_account_sk").alias("bank_account_sk"), F.lit(False).alias("sent")),
+    )
+    legs = (fact.select(F.to_date(F.date_trunc("week", "transaction_timestamp")).alias("week_start"),
+                        "is_laundering", F.inline(sides))
+            .filter(F.col("bank_account_sk").isNotNull()))
+    agg = legs.groupBy("bank_account_sk", "week_start").agg(
+        F.count_if(F.col("sent")).alias("transfers_sent"),
+        F.count_if(~F.col("sent")).alias("transfers_received"),
+        F.count_if(F.col("sent") & F.col("is_laundering")).alias("laundering_sent"),
+        F.count_if(~F.col("sent") & F.col("is_laundering")).alias("laundering_received"))
+    share = ((F.col("laundering_sent") + F.col("laundering_received")).cast("double")
+             / (F.col("transfers_sent") + F.col("transfers_received")))
+    return agg.withColumn("laundering_share", share)
+
+
+WEEKLY_ACCOUNT_RISK_SQL = _marts("""
+, legs AS (
+    SELECT CAST(date_trunc('week', transaction_timestamp) AS DATE) AS week_start,
+           from_account_sk AS k, TRUE AS sent, is_laundering FROM fact
+    UNION ALL
+    SELECT CAST(date_trunc('week', transaction_timestamp) AS DATE), to_account_sk, FALSE, is_laundering FROM fact
+), agg AS (
+    SELECT k AS bank_account_sk, week_start,
+           CAST(count(*) FILTER (WHERE sent) AS BIGINT) AS transfers_sent,
+           CAST(count(*) FILTER (WHERE NOT sent) AS BIGINT) AS transfers_received,
+           CAST(count(*) FILTER (WHERE sent AND is_laundering) AS BIGINT) AS laundering_sent,
+           CAST(count(*) FILTER (WHERE NOT sent AND is_laundering) AS BIGINT) AS laundering_received
+    FROM legs WHERE k IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, (laundering_sent + laundering_received) / (transfers_sent + transfers_received) AS laundering_share
+FROM agg""")
