@@ -437,29 +437,26 @@ def land_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -
 
 def daily_refresh(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
                   root: str | None = None) -> DataFrame:
-    """Land the inputs and load one day through every layer; returns
+    """Load one day from the raw inputs through every layer; returns
     (table_name, rows) per written table."""
     wh = _warehouse(spark, root)
-    daily.land_bronze(Layers.from_dir(spark, source_dir).raw, wh)
-    return daily.daily_refresh(wh, run_date)
+    return daily.daily_refresh(wh, run_date, raw=Layers.from_dir(spark, source_dir).raw)
 
 
 def backfill_range(spark: SparkSession, source_dir: str, start_date=DEFAULT_BACKFILL_START,
                    end_date=DEFAULT_BACKFILL_END, root: str | None = None) -> DataFrame:
-    """Land the inputs and load every day of the range; returns
+    """Load every day of the range from the raw inputs; returns
     (table_name, transaction_date, rows) for the dated tables."""
     wh = _warehouse(spark, root)
-    daily.land_bronze(Layers.from_dir(spark, source_dir).raw, wh)
-    return daily.backfill(wh, start_date, end_date)
+    return daily.backfill(wh, start_date, end_date, raw=Layers.from_dir(spark, source_dir).raw)
 
 
 def reload_late_days(spark: SparkSession, source_dir: str, since=DEFAULT_SINCE,
                      root: str | None = None) -> DataFrame:
-    """Land the inputs and reload the event days with rows landed after
-    ``since``; returns (transaction_date, fact_rows)."""
+    """Reload the event days with rows landed after ``since`` from the raw
+    inputs; returns (transaction_date, fact_rows)."""
     wh = _warehouse(spark, root)
-    daily.land_bronze(Layers.from_dir(spark, source_dir).raw, wh)
-    return daily.reload_late_days(wh, since)
+    return daily.reload_late_days(wh, since, raw=Layers.from_dir(spark, source_dir).raw)
 
 
 def _delivery(layers: Layers, run_date, cutoff, later: bool) -> DataFrame:

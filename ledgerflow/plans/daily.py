@@ -105,19 +105,24 @@ def read_bronze(wh: Warehouse) -> DataFrame:
 # -------------------------------------------------------- static tables ---
 
 
-def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK) -> dict[str, DataFrame]:
+def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK,
+                raw: RawInputs | None = None) -> dict[str, DataFrame]:
     """Full replace of seeds, silver accounts and patterns, and dimensions.
 
+    Inputs come from ``raw`` when given, else from the landed bronze tables.
     Silver tables are written first and read back, so the dimensions and the
     fact read stored rows instead of recomputing the parse and dedup.
     """
     spark = wh.spark
+    currencies = raw.currencies if raw else wh.read(CURRENCY_LIST)
+    formats = raw.formats if raw else wh.read(PAYMENT_FORMAT_LIST)
+    account_rows = raw.accounts if raw else wh.read(BRONZE_ACCOUNTS)
+    attempt_rows = raw.attempt_lines if raw else wh.read(BRONZE_ATTEMPT_LINES)
     out: dict[str, DataFrame] = {}
-    out["dim_currency"] = wh.replace("dim_currency", seeds.seed_currencies(wh.read(CURRENCY_LIST)))
-    out["dim_payment_formats"] = wh.replace(
-        "dim_payment_formats", seeds.seed_payment_formats(wh.read(PAYMENT_FORMAT_LIST)))
-    accounts = wh.replace("silver_accounts", clean.silver_accounts(wh.read(BRONZE_ACCOUNTS)))
-    parsed = attempts.parse_attempt_table(wh.read(BRONZE_ATTEMPT_LINES), lines_per_chunk)
+    out["dim_currency"] = wh.replace("dim_currency", seeds.seed_currencies(currencies))
+    out["dim_payment_formats"] = wh.replace("dim_payment_formats", seeds.seed_payment_formats(formats))
+    accounts = wh.replace("silver_accounts", clean.silver_accounts(account_rows))
+    parsed = attempts.parse_attempt_table(attempt_rows, lines_per_chunk)
     patterns = wh.replace("silver_patterns", clean.silver_patterns(parsed))
     out["silver_accounts"], out["silver_patterns"] = accounts, patterns
     out["dim_bank_accounts"] = wh.replace("dim_bank_accounts", star.dim_bank_accounts(accounts))
@@ -252,10 +257,18 @@ def publish_views(wh: Warehouse, static: dict[str, DataFrame] | None = None) ->
 # --------------------------------------------------------------- runs ---
 
 
-def daily_refresh(wh: Warehouse, run_date) -> DataFrame:
-    """Load one day; returns (table_name, rows) for every written table."""
-    static = load_static(wh)
-    load_days(wh, [run_date], static)
+def _source(raw: RawInputs | None) -> DataFrame | None:
+    """Transfers to load from: the raw rows with their event date derived on
+    the fly when ``raw`` is given (only the chosen days' rows are kept, and
+    nothing is landed), else stored bronze read by date folder."""
+    return bronze.with_event_date(raw.transfers) if raw else None
+
+
+def daily_refresh(wh: Warehouse, run_date, raw: RawInputs | None = None) -> DataFrame:
+    """Load one day (from ``raw`` or from landed bronze); returns
+    (table_name, rows) for every written table."""
+    static = load_static(wh, raw=raw)
+    load_days(wh, [run_date], static, source=_source(raw))
     return written_counts(wh, as_date(run_date))
 
 
@@ -279,17 +292,18 @@ def written_counts(wh: Warehouse, run_date: dt.date) -> DataFrame:
 
 
 def backfill(wh: Warehouse, start, end, days_per_pass: int = 7,
-             skip: set | None = None) -> DataFrame:
-    """Load every day of ``[start, end]``, ``days_per_pass`` days per pass.
+             skip: set | None = None, raw: RawInputs | None = None) -> DataFrame:
+    """Load every day of ``[start, end]``, ``days_per_pass`` days per pass,
+    from ``raw`` or from landed bronze.
 
     Static tables are replaced once.  Days in ``skip`` (already completed)
     are not reloaded.  Returns (table_name, transaction_date, rows) for the
     five dated tables and each day of the range that has rows.
     """
     days = [d for d in day_range(start, end) if not skip or d not in skip]
-    static = load_static(wh)
+    static = load_static(wh, raw=raw)
     for i in range(0, len(days), max(1, days_per_pass)):
-        load_days(wh, days[i:i + days_per_pass], static)
+        load_days(wh, days[i:i + days_per_pass], static, source=_source(raw))
     return dated_counts(wh, start, end)
 
 
@@ -318,19 +332,21 @@ def dated_counts(wh: Warehouse, start, end) -> DataFrame:
     return out
 
 
-def reload_late_days(wh: Warehouse, since) -> DataFrame:
-    """Reload every event day with rows landed after ``since``.
+def reload_late_days(wh: Warehouse, since, raw: RawInputs | None = None) -> DataFrame:
+    """Reload every event day with rows landed after ``since`` (rows from
+    ``raw`` or from landed bronze).
 
     Returns (transaction_date, fact_rows) for the reloaded days and records
     the newest landing instant as the next ``since``.
     """
     spark = wh.spark
-    landed = read_bronze(wh).filter(F.col("landed_at") > F.lit(since).cast("timestamp_ntz"))
+    rows = _source(raw) if raw else read_bronze(wh)
+    landed = rows.filter(F.col("landed_at") > F.lit(since).cast("timestamp_ntz"))
     days = sorted(r[0] for r in landed.filter(F.col("event_date").isNotNull())
                   .select("event_date").distinct().collect())
-    newest = read_bronze(wh).agg(F.max("landed_at").alias("last_load"))
+    newest = rows.agg(F.max("landed_at").alias("last_load"))
     if days:
-        load_days(wh, days)
+        load_days(wh, days, load_static(wh, raw=raw), source=_source(raw))
     newest.write.mode("overwrite").parquet(wh.path(LAST_LOAD))
     if not days:
         return spark.createDataFrame([], "transaction_date date, fact_rows bigint")
