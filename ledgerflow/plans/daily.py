@@ -23,6 +23,7 @@ log; a restarted backfill redoes only days not in the log.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,19 @@ def read_bronze(wh: Warehouse) -> DataFrame:
 # -------------------------------------------------------- static tables ---
 
 
+# Independent table writes submitted at once, as concurrent Spark jobs.
+PARALLEL_WRITES = 4
+
+
+def in_parallel(tasks: dict) -> dict:
+    """Run independent write tasks (name -> zero-argument callable) as
+    concurrent Spark jobs; returns their results by name.  A failure in any
+    task is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK,
                 raw: RawInputs | None = None) -> dict[str, DataFrame]:
     """Full replace of seeds, silver accounts and patterns, and dimensions.
@@ -118,22 +132,27 @@ def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK,
     formats = raw.formats if raw else wh.read(PAYMENT_FORMAT_LIST)
     account_rows = raw.accounts if raw else wh.read(BRONZE_ACCOUNTS)
     attempt_rows = raw.attempt_lines if raw else wh.read(BRONZE_ATTEMPT_LINES)
-    out: dict[str, DataFrame] = {}
-    out["dim_currency"] = wh.replace("dim_currency", seeds.seed_currencies(currencies))
-    out["dim_payment_formats"] = wh.replace("dim_payment_formats", seeds.seed_payment_formats(formats))
-    accounts = wh.replace("silver_accounts", clean.silver_accounts(account_rows))
     parsed = attempts.parse_attempt_table(attempt_rows, lines_per_chunk)
-    patterns = wh.replace("silver_patterns", clean.silver_patterns(parsed))
-    out["silver_accounts"], out["silver_patterns"] = accounts, patterns
-    out["dim_bank_accounts"] = wh.replace("dim_bank_accounts", star.dim_bank_accounts(accounts))
-    out["dim_banks"] = wh.replace("dim_banks", star.dim_banks(accounts))
-    out["dim_entity"] = wh.replace("dim_entity", star.dim_entity(accounts))
-    out["dim_patterns"] = wh.replace("dim_patterns", star.dim_patterns(patterns))
-    out["dim_date_minutes"] = wh.replace("dim_date_minutes", star.dim_date_minutes(spark))
-    out["dim_date_days"] = wh.replace("dim_date_days", star.dim_date_days(spark))
-    # Attempt keys listed more than once would multiply fact rows: report
-    # them before any fact load of this call.
-    audit.pattern_key_collisions(patterns).write.mode("overwrite").parquet(wh.path(PATTERN_KEY_REPORT))
+    out = in_parallel({
+        "dim_currency": lambda: wh.replace("dim_currency", seeds.seed_currencies(currencies)),
+        "dim_payment_formats": lambda: wh.replace("dim_payment_formats", seeds.seed_payment_formats(formats)),
+        "silver_accounts": lambda: wh.replace("silver_accounts", clean.silver_accounts(account_rows)),
+        "silver_patterns": lambda: wh.replace("silver_patterns", clean.silver_patterns(parsed)),
+        "dim_date_minutes": lambda: wh.replace("dim_date_minutes", star.dim_date_minutes(spark)),
+        "dim_date_days": lambda: wh.replace("dim_date_days", star.dim_date_days(spark)),
+    })
+    accounts, patterns = out["silver_accounts"], out["silver_patterns"]
+    out.update(in_parallel({
+        "dim_bank_accounts": lambda: wh.replace("dim_bank_accounts", star.dim_bank_accounts(accounts)),
+        "dim_banks": lambda: wh.replace("dim_banks", star.dim_banks(accounts)),
+        "dim_entity": lambda: wh.replace("dim_entity", star.dim_entity(accounts)),
+        "dim_patterns": lambda: wh.replace("dim_patterns", star.dim_patterns(patterns)),
+        # Attempt keys listed more than once would multiply fact rows: report
+        # them before any fact load of this call.
+        "_pattern_keys": lambda: audit.pattern_key_collisions(patterns).write.mode("overwrite")
+        .parquet(wh.path(PATTERN_KEY_REPORT)),
+    }))
+    out.pop("_pattern_keys")
     return out
 
 
@@ -184,9 +203,11 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
     store(FACT, fact)
 
     stored_fact = wh.read_dates(FACT, written)
-    store(HOURLY, _date_last(marts.hourly_transaction_patterns(stored_fact)), True)
-    store(ACTIVITY, _date_last(marts.account_activity_summary(stored_fact)), True)
-    store(CURRENCY, _date_last(marts.account_currency_summary(stored_fact)), True)
+    in_parallel({
+        HOURLY: lambda: store(HOURLY, _date_last(marts.hourly_transaction_patterns(stored_fact)), True),
+        ACTIVITY: lambda: store(ACTIVITY, _date_last(marts.account_activity_summary(stored_fact)), True),
+        CURRENCY: lambda: store(CURRENCY, _date_last(marts.account_currency_summary(stored_fact)), True),
+    })
     publish_views(wh, static)
     record_completed(spark, wh, days)
     return written
