@@ -128,7 +128,9 @@ def export_patterns_csv(parsed: DataFrame, path: str, null_value: str = "") -> N
     as ``null_value`` (and to the reader) for an exact round trip.
     """
     (parsed.select(*schemas.PARSED_ATTEMPT_FIELDS)
-     .write.mode("overwrite").option("header", True).option("nullValue", null_value).csv(path))
+     .write.mode("overwrite").option("header", True).option("nullValue", null_value)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 # Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
