@@ -166,9 +166,11 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         .where("source < doc").distinct())
     pairs = stored(pairs.groupBy("doc", "source").agg(F.min("shift").alias("least"), F.max("shift").alias("most")))
 
-    later = texts.join(pairs.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # The texts are shuffled once, down to those of linked documents.
+    linked = pairs.select(F.explode(F.array("doc", "source")).alias("doc_id")).distinct()
+    texts = stored(texts.join(linked, "doc_id", "left_semi"))
     source = texts.select(F.col("doc_id").alias("source"), F.col("text").alias("source_text"))
-    sides = (pairs.join(source, "source").join(later.withColumnRenamed("doc_id", "doc"), "doc")
+    sides = (pairs.join(source, "source").join(texts.withColumnRenamed("doc_id", "doc"), "doc")
              .select("doc", "source", F.struct("text", "source_text", "least", "most").alias("sides")))
 
     def make():
