@@ -63,7 +63,7 @@ def train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
     words = F.split(F.lower("text"), r"\s+")
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.struct(a.alias("before"), b.alias("word")))
     # A word counts once for each word it follows, so what copies of one document repeat counts once.
-    seen = (labelled.select("toxic", F.explode(F.array_distinct(pairs)).alias("p")).where("p.word is not null")
+    seen = (labelled.select("toxic", F.explode(pairs).alias("p")).where("p.word is not null")
             .groupBy("p.before", "p.word").agg(F.max("toxic").alias("t"), F.max(1 - F.col("toxic")).alias("o")))
     words = stored(seen.groupBy("word").agg(F.sum("t").alias("t"), F.sum("o").alias("o")))
     totals = words.agg(F.sum("t").alias("t"), F.sum("o").alias("o")).first()
