@@ -79,17 +79,19 @@ def link_quotes(messages: DataFrame) -> DataFrame:
              .where("original is null and found is not null"))
     parents = stored(found.groupBy("conv_id", "turn").agg(F.max("found").alias("reply_to")))
 
-    # Pointer jumping: `up` lies `steps` replies above a message.
-    jumps = parents.select("conv_id", "turn", F.col("reply_to").alias("up"), F.lit(1).alias("steps"))
-    while True:
-        above = jumps.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("top"), F.col("steps").alias("more"))
-        further = stored(jumps.join(above, ["conv_id", "up"], "left").select(
+    # Pointer jumping: `up` lies `steps` replies above a message.  Only messages that have
+    # not reached the start of their thread take part in the next round.
+    going = parents.select("conv_id", "turn", F.col("reply_to").alias("up"), F.lit(1).alias("steps"))
+    arrived = going.limit(0)
+    while not going.isEmpty():
+        above = going.unionByName(arrived).select(
+            "conv_id", F.col("turn").alias("up"), F.col("up").alias("top"), F.col("steps").alias("more"))
+        jumped = stored(going.join(above, ["conv_id", "up"], "left").select(
             "conv_id", "turn", F.coalesce("top", "up").alias("up"),
             (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("top").isNotNull().alias("moved")))
-        jumps = further.drop("moved")
-        if further.where("moved").isEmpty():
-            break
-    placed = parents.join(jumps, ["conv_id", "turn"])
+        arrived = arrived.unionByName(jumped.where("not moved").drop("moved"))
+        going = jumped.where("moved").drop("moved")
+    placed = parents.join(arrived, ["conv_id", "turn"])
     return rows.join(placed, ["conv_id", "turn"], "left").select(
         "conv_id", F.coalesce("up", "turn").alias("thread"), F.coalesce("steps", F.lit(0)).alias("depth"), "turn",
         "reply_to", "n_quotes", "role", "text")
