@@ -29,6 +29,8 @@ END = "\r\n\r\n"
 CUT = END + MAGIC
 # Pages per archive file at most, so that a file's record list stays small.
 FILE_RECORDS = 50_000
+# Repeated payloads (about 100 bytes each) that are sent to every task at most; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 
 def base32_sha1(value: Column) -> Column:
@@ -45,8 +47,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     pages = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
                          payload.alias("payload"), base32_sha1(payload).alias("digest"))
     # Only payloads that occur more than once; usually few, so the pages need not be shuffled.
-    originals = (pages.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-                 .where("n > 1").drop("n"))
+    originals = stored(pages.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+                       .where("n > 1").drop("n"))
+    if originals.count() <= BROADCAST_ROWS:
+        originals = F.broadcast(originals)
     text = lambda *parts: F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])
     revisit = F.coalesce(F.col("page_id") < F.col("original"), F.lit(False))
     http = text("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ",
