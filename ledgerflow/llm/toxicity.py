@@ -37,6 +37,10 @@ STEMS = (4, 5, 6, 7)
 # elsewhere and begins a word in at least this share of them.
 MARK_RATIO, MARK_SHARE = 20.0, 0.01
 
+# Around every window and at the end of both dictionaries.  Its match makes every window worth
+# compressing, however short, and keeps words off the last bytes, where no match is sought.
+_FRAME = bytes(range(1, 25))
+
 
 def _joined(strings: Iterable[str], size: int) -> bytes:
     """As many of the strings as fit, the first at the end, where they are cheapest to refer to."""
@@ -77,7 +81,7 @@ def train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
     toxic = top(stems.where((ratio >= MARK_RATIO) & (F.col("t") >= least)), F.desc("t"))
     shared = top(stems.where(ratio < MARK_RATIO), F.desc("o"))
     ordinary = top(stems.where("t = 0"), F.asc("o"))
-    base, marks = _joined(shared, SHARED_BYTES), _joined(distinct_marks(toxic), OWN_BYTES)
+    base, marks = _joined(shared, SHARED_BYTES) + _FRAME, _joined(distinct_marks(toxic), OWN_BYTES)
     # Equal lengths put the shared part at the same distance, so it costs the same in both.
     return marks + base, _joined(ordinary, len(marks)).rjust(len(marks), b"\0") + base
 
@@ -94,7 +98,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 def window_gains(text: str | None, toxic, ordinary) -> np.ndarray:
     """Bytes by which each window compresses better with the toxic dictionary."""
     words = (text or "").lower().encode("utf-8", "surrogatepass").split()
-    windows = [b" " + b" ".join(words[i:i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
+    windows = [_FRAME + b" " + b" ".join(words[i:i + WINDOW_WORDS]) + _FRAME[:12] for i in range(0, len(words), WINDOW_WORDS)]
     return np.array([len(ordinary(w)) - len(toxic(w)) for w in windows], dtype=np.int64)
 
 
