@@ -58,8 +58,9 @@ def transfer_dedup_audit(bronze: DataFrame) -> DataFrame:
     keyed = per_key.groupBy("event_date").agg(
         F.sum("rows").alias("keyed_rows"),
         F.sum("versions").alias("distinct_rows"),
-        F.count(F.lit(1)).alias("loaded_rows"))
-    j = per_day.join(keyed, "event_date", "left")
+        F.count(F.lit(1)).alias("loaded_rows")).withColumnRenamed("event_date", "keyed_date")
+    # NULL is a day of its own: rows whose time text cannot be read.
+    j = per_day.join(keyed, F.col("event_date").eqNullSafe(F.col("keyed_date")), "left")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

@@ -11,6 +11,8 @@ skewed is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
 # ----------------------------------------------------------- components ---
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected connected components by minimum-label propagation.
 
     ``edges`` has columns (src, dst), no NULLs.  Each round gives every node
@@ -44,7 +46,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = labels.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         spread = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
                   .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nbr")))
         merged = (labels.join(spread, "node", "left")
@@ -81,12 +83,12 @@ def laundering_components(fact: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- cycles ---
 
 
-def _trim_acyclic(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def _trim_acyclic(edges: DataFrame) -> DataFrame:
     """Drop edges touching nodes without an in-edge or out-edge; such nodes
     cannot lie on a cycle.  Repeats until nothing changes."""
     current = edges.checkpoint(eager=True)
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         has_in = current.select(F.col("dst").alias("node")).distinct()
         has_out = current.select(F.col("src").alias("node")).distinct()
         trimmed = (current.join(has_in.withColumnRenamed("node", "src"), "src", "left_semi")
@@ -176,7 +178,7 @@ def taint_propagation(fact: DataFrame, max_hops: int = 3) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
+             tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank by power iteration.
 
     ``nodes`` has (node); ``edges`` has (src, dst, weight) without self
@@ -205,7 +207,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         return base.select("node", F.lit(0.0).alias("rank"))
     rank = base.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling_mass = rank.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         by_src = rank.select(F.col("node").alias("src"), "rank").repartition(parts, "src")
         contrib = (links.join(by_src, "src")
                    .groupBy(F.col("dst").alias("node"))

@@ -1,7 +1,7 @@
 """Approximate aggregates backed by mergeable sketches.
 
 Both run as ordinary aggregations: each task builds a sketch per group
-(a quantile summary or a HyperLogLog++ register set) and only the sketches
+(a quantile summary or a HyperLogLog sketch) and only the sketches
 are shuffled and merged, so a group holding a third of all rows still costs
 one small sketch per task.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # Quantile summary accuracy: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count estimate.
-DISTINCT_RSD = 0.01
+# Log2 of a full sketch's registers: a relative error of about 1.6 %.  Groups of a few
+# counterparties take a few bytes and are exact.
+SKETCH_LOG_REGISTERS = 12
 
 
 def approx_amount_quantiles(fact: DataFrame) -> DataFrame:
@@ -42,4 +43,5 @@ def approx_daily_counterparties(fact: DataFrame) -> DataFrame:
         F.col("bank_account_sk").isNotNull())
     return legs.groupBy("bank_account_sk", "transaction_date").agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct("counterparty", DISTINCT_RSD).alias("est_counterparties"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("counterparty", SKETCH_LOG_REGISTERS)), F.lit(0))
+        .alias("est_counterparties"))

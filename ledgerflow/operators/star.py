@@ -121,8 +121,10 @@ def fact_transactions(silver: DataFrame, patterns: DataFrame, accounts: DataFram
     cents.  The label comes from the transfer, so a laundering row can carry -1.
     """
     links = attempt_links(patterns)
-    owners = accounts.filter(F.col("bank_account_surrogate_key").isNotNull()).select(
-        "bank_account_surrogate_key", "entity_id")
+    # Account keys are unique; grouping by them shows the optimizer so, and it drops
+    # both joins from reports that use no owner.
+    owners = (accounts.filter(F.col("bank_account_surrogate_key").isNotNull())
+              .groupBy("bank_account_surrogate_key").agg(F.min("entity_id").alias("entity_id")))
     from_owner = owners.select(F.col("bank_account_surrogate_key").alias("from_account_sk"),
                                F.col("entity_id").alias("from_entity_id"))
     to_owner = owners.select(F.col("bank_account_surrogate_key").alias("to_account_sk"),

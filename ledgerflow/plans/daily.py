@@ -181,7 +181,10 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
         if replace_days:
             wh.replace_dates(table, df)
             return days
-        return wh.upsert(table, df, KEYS[table], nulls_are_values)
+        if nulls_are_values:
+            return wh.upsert(table, df, KEYS[table], nulls_are_values)
+        # Silver and fact take on the columns that deliveries gain or lose.
+        return wh.upsert_following_schema(table, df, KEYS[table])
 
     source = source if source is not None else read_bronze(wh)
     day_rows = source.filter(F.col("event_date").isin(days))

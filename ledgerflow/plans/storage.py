@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import path_exists, remove_own_dir
+from ledgerflow.session import move_dir, path_exists, remove_own_dir
 
 DATE_COLUMN = "transaction_date"
 
@@ -116,12 +116,16 @@ class Warehouse:
         When the columns or types differ, stored history is rewritten once:
         new columns are NULL there, removed columns are dropped, and types
         follow the batch.  Otherwise this is :meth:`upsert`.
+
+        The new version is written to a folder of its own and takes the table's
+        place only when it is complete, so a failed write leaves the table as it
+        was.  The replaced version stays under ``_replaced`` as a way back.
         """
         if not self.exists(table):
             return self.upsert(table, batch, keys)
         stored = self.read(table)
-        same = [(f.name, f.dataType) for f in stored.schema.fields] == \
-               [(f.name, f.dataType) for f in batch.schema.fields]
+        same = {f.name: f.dataType for f in stored.schema.fields} == \
+               {f.name: f.dataType for f in batch.schema.fields}
         if same:
             return self.upsert(table, batch, keys)
         stage, staged = self._staged(f"{table}-batch", batch)
@@ -132,12 +136,15 @@ class Warehouse:
                  else F.lit(None).cast(f.dataType)).alias(f.name)
                 for f in staged.schema.fields])
             merged = without_keys(aligned, staged, keys).unionByName(staged)
-            mstage, mstaged = self._staged(table, merged)
+            new = self.staging_path(f"{table}-new")
+            merged.hint("rebalance", DATE_COLUMN).write.partitionBy(DATE_COLUMN).parquet(new)
+            old = f"{self.root}/_replaced/{table}-{uuid.uuid4().hex[:12]}"
+            move_dir(self.spark, self.path(table), old)
             try:
-                (mstaged.hint("rebalance", DATE_COLUMN).write.mode("overwrite")
-                 .partitionBy(DATE_COLUMN).parquet(self.path(table)))
-            finally:
-                remove_own_dir(self.spark, mstage)
+                move_dir(self.spark, new, self.path(table))
+            except Exception:
+                move_dir(self.spark, old, self.path(table))
+                raise
             return dates
         finally:
             remove_own_dir(self.spark, stage)

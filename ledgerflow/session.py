@@ -84,6 +84,16 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def move_dir(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the target's parent; an error when it can't be done."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

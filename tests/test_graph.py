@@ -146,3 +146,9 @@ def test_shape_check_recognises_shapes(spark):
                                      "from_bank_account_sk string, to_bank_account_sk string")
     got = {r["pattern_group_id"]: r["shape_matches"] for r in graph.pattern_shape_check(df).collect()}
     assert got == {1: True, 2: True, 3: True, 4: True, 5: True, 6: True, 7: True, 8: True, 9: False}
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(400).select(F.format_string("n%04d", "id").alias("src"),
+                                    F.format_string("n%04d", F.col("id") + 1).alias("dst"))
+    assert {r.component for r in graph.connected_components(chain).collect()} == {"n0000"}

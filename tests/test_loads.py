@@ -133,3 +133,16 @@ def test_reload_late_days(spark, tmp_path):
     for d, n in got.items():
         assert n == fact.filter(F.to_date("transaction_timestamp") == F.lit(d)).count()
     assert daily.last_load(Warehouse(spark, str(tmp_path))) is not None
+
+
+def test_failed_schema_change_keeps_the_table(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    day = F.lit("2022-09-01").cast("date").alias("transaction_date")
+    wh.upsert("t", spark.range(3).select(F.col("id").alias("k"), day), ["k"])
+    # The added column fails only when its values are computed, in the final write.
+    broken = spark.range(2).select(F.col("id").alias("k"), F.lit("x").alias("extra"), day)
+    kept = wh._staged
+    wh._staged = lambda table, df: (kept(table, df)[0], df.withColumn("extra", F.raise_error("made to fail").cast("string")))
+    with pytest.raises(Exception, match="made to fail"):
+        wh.upsert_following_schema("t", broken, ["k"])
+    assert {r.k for r in wh.read("t").collect()} == {0, 1, 2}
