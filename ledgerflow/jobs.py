@@ -20,7 +20,7 @@ from ledgerflow.plans import daily
 from ledgerflow.plans.layers import Layers
 from ledgerflow.plans.storage import Warehouse
 from ledgerflow.session import new_work_dir
-from ledgerflow.sources import seeds
+from ledgerflow.sources import attempts, seeds
 from ledgerflow.values import DEFAULT_RUN_DATE, LABELS, PAYMENT_FORMATS
 
 # Range a backfill covers when none is given: the days the transfers cover.
@@ -33,29 +33,57 @@ DEFAULT_SINCE = "2022-09-25 00:00:00"
 # last day the transfers cover.
 DEFAULT_AS_OF = "2022-09-29"
 
+
+def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or new_work_dir(spark, "warehouse"))
+
+
+def _read_day(wh: Warehouse, table: str, computed: DataFrame, run_date) -> DataFrame:
+    """The stored rows of one day with the columns of ``computed``, which is
+    empty itself when the day has no stored rows."""
+    day = daily.as_date(run_date)
+    return wh.read_dates(table, [day]).select(*computed.columns) if wh.stored_dates(table, [day]) else computed
+
+
+def _replaced_mart(spark: SparkSession, root: str | None, table: str, mart: DataFrame, run_date) -> DataFrame:
+    """Replace one day of a stored mart, which ``mart`` holds whole, and read it back."""
+    wh = _warehouse(spark, root)
+    wh.replace_dates(table, mart)
+    return _read_day(wh, table, mart, run_date)
+
+
 # ---------------------------------------------------------------- silver ---
 
 
-def silver_transactions_daily(spark: SparkSession, source_dir: str,
-                              run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Typed, keyed, deduplicated transfers of one day."""
-    return Layers.from_dir(spark, source_dir).silver_transactions(run_date, run_date)
+def silver_transactions_daily(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
+                              root: str | None = None) -> DataFrame:
+    """Upsert one day's typed, keyed, deduplicated transfers, and store how
+    many rows the dedup left out."""
+    layers, wh = Layers.from_dir(spark, source_dir), _warehouse(spark, root)
+    silver = layers.silver_transactions(run_date, run_date)
+    daily.report_dropped_rows(wh, layers.bronze_transfers.filter(F.col("event_date") == F.lit(daily.as_date(run_date))))
+    wh.upsert_following_schema(daily.SILVER_TRANSACTIONS, clean.with_transaction_date(silver),
+                               daily.KEYS[daily.SILVER_TRANSACTIONS])
+    return _read_day(wh, daily.SILVER_TRANSACTIONS, silver, run_date)
 
 
-def silver_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keyed, typed, deduplicated account list."""
-    return Layers.from_dir(spark, source_dir).silver_accounts
+def silver_accounts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the stored keyed, typed, deduplicated account list."""
+    return _warehouse(spark, root).replace("silver_accounts", Layers.from_dir(spark, source_dir).silver_accounts)
 
 
-def silver_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every parsed attempt transfer, keyed and typed."""
-    return Layers.from_dir(spark, source_dir).silver_patterns
+def silver_patterns(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the stored attempt transfers, keyed and typed."""
+    return _warehouse(spark, root).replace("silver_patterns", Layers.from_dir(spark, source_dir).silver_patterns)
 
 
-def parse_laundering_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+def parse_laundering_attempts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The attempt text as one row per listed transfer with its attempt
-    number, type and metadata."""
-    return Layers.from_dir(spark, source_dir).parsed_attempts
+    number, type and metadata; also exported as CSV to ``patterns_csv``."""
+    wh = _warehouse(spark, root)
+    parsed = wh.replace("parsed_attempts", Layers.from_dir(spark, source_dir).parsed_attempts)
+    attempts.export_patterns_csv(parsed, wh.path("patterns_csv"))
+    return parsed
 
 
 def load_seed_dimensions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -71,26 +99,28 @@ def load_seed_dimensions(spark: SparkSession, source_dir: str, root: str | None
 # ------------------------------------------------------------------ gold ---
 
 
-def fact_transactions_daily(spark: SparkSession, source_dir: str,
-                            run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """One day of the transfer fact."""
-    return Layers.from_dir(spark, source_dir).fact(run_date, run_date)
+def fact_transactions_daily(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
+                            root: str | None = None) -> DataFrame:
+    """Upsert one day of the transfer fact, stored by transaction date."""
+    wh, fact = _warehouse(spark, root), Layers.from_dir(spark, source_dir).fact(run_date, run_date)
+    wh.upsert_following_schema(daily.FACT, star.with_fact_date(fact), daily.KEYS[daily.FACT])
+    return _read_day(wh, daily.FACT, fact, run_date)
 
 
-def dim_bank_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Layers.from_dir(spark, source_dir).dim_bank_accounts
+def dim_bank_accounts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _warehouse(spark, root).replace("dim_bank_accounts", Layers.from_dir(spark, source_dir).dim_bank_accounts)
 
 
-def dim_banks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Layers.from_dir(spark, source_dir).dim_banks
+def dim_banks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _warehouse(spark, root).replace("dim_banks", Layers.from_dir(spark, source_dir).dim_banks)
 
 
-def dim_entity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Layers.from_dir(spark, source_dir).dim_entity
+def dim_entity(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _warehouse(spark, root).replace("dim_entity", Layers.from_dir(spark, source_dir).dim_entity)
 
 
-def dim_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Layers.from_dir(spark, source_dir).dim_patterns
+def dim_patterns(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _warehouse(spark, root).replace("dim_patterns", Layers.from_dir(spark, source_dir).dim_patterns)
 
 
 def dim_date_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,33 +143,45 @@ def check_minute_range(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- marts ---
 
 
-def hourly_transaction_patterns(spark: SparkSession, source_dir: str,
-                                run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def hourly_transaction_patterns(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
+                                root: str | None = None) -> DataFrame:
     """Hourly counts and amount paid per payment currency and format, one day."""
-    return marts.hourly_transaction_patterns(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    mart = marts.hourly_transaction_patterns(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    return _replaced_mart(spark, root, daily.HOURLY, mart, run_date)
 
 
-def account_activity_summary(spark: SparkSession, source_dir: str,
-                             run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def account_activity_summary(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
+                             root: str | None = None) -> DataFrame:
     """Per account and day activity counts, one day."""
-    return marts.account_activity_summary(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    mart = marts.account_activity_summary(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    return _replaced_mart(spark, root, daily.ACTIVITY, mart, run_date)
 
 
-def account_currency_summary(spark: SparkSession, source_dir: str,
-                             run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def account_currency_summary(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
+                             root: str | None = None) -> DataFrame:
     """Per account, day and currency money flows, one day."""
-    return marts.account_currency_summary(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    mart = marts.account_currency_summary(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    return _replaced_mart(spark, root, daily.CURRENCY, mart, run_date)
 
 
-def bank_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bank-to-bank flows over every loaded day."""
-    return marts.bank_flow_matrix(Layers.from_dir(spark, source_dir).fact())
+def _publish_fact_views(spark: SparkSession, source_dir: str, root: str | None) -> None:
+    layers, wh = Layers.from_dir(spark, source_dir), _warehouse(spark, root)
+    wh.replace_dates(daily.FACT, star.with_fact_date(layers.fact()))
+    wh.replace("dim_patterns", layers.dim_patterns)
+    daily.publish_fact_views(wh)
 
 
-def patterns_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Laundering rows per attempt, format and currency over every loaded day."""
-    layers = Layers.from_dir(spark, source_dir)
-    return marts.patterns_summary(layers.fact(), layers.dim_patterns)
+def bank_flow_matrix(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Bank-to-bank flows over every loaded day, a view over the stored fact."""
+    _publish_fact_views(spark, source_dir, root)
+    return spark.table("bank_flow_matrix")
+
+
+def patterns_summary(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Laundering rows per attempt, format and currency over every loaded day,
+    a view over the stored fact."""
+    _publish_fact_views(spark, source_dir, root)
+    return spark.table("patterns_summary")
 
 
 def conformed_dimension_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,10 +467,6 @@ def unmatched_attempt_transfers(spark: SparkSession, source_dir: str) -> DataFra
 # ----------------------------------------------------------------- loads ---
 
 
-def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
-    return Warehouse(spark, root or new_work_dir(spark, "warehouse"))
-
-
 def land_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Land the raw inputs as bronze tables; returns bronze transfers."""
     wh = _warehouse(spark, root)

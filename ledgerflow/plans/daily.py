@@ -9,20 +9,21 @@ A load of a set of days runs, in order:
 3. silver transfers of those days from bronze (reading only their
    ``event_date`` folders), upserted by ``transaction_sk``;
 4. the fact of those days, upserted by (transaction_sk, pattern_group_id);
-5. the three stored marts, computed from the stored fact of those days and
-   upserted by their keys;
+5. the three stored marts, computed from the whole stored fact of those days,
+   whose partitions they replace, so a group that a restatement emptied goes;
 6. views over the stored fact (bank flow matrix, patterns summary) and the
    conformed dimension views.
 
 Every incremental key determines its day, so loading several days in one pass
 leaves the same tables as loading them one at a time, in any order, and a
-rerun changes nothing.  Each finished pass appends its days to a completion
-log; a restarted backfill redoes only days not in the log.
+rerun changes nothing.  Each backfill is a run of its own and logs the days it
+has finished; resuming redoes only the days its own run has not finished.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,8 @@ KEYS = {
     ACTIVITY: ["bank_account_sk", "transaction_date"],
     CURRENCY: ["bank_account_sk", "transaction_date", "currency"],
 }
-COMPLETED_DAYS = "_control/completed_days"
+BACKFILL_RUNS = "_control/backfill_runs"
+BACKFILL_DAYS = "_control/backfill_days"
 LAST_LOAD = "_control/last_load"
 PATTERN_KEY_REPORT = "_reports/pattern_key_collisions"
 DEDUP_REPORT = "_reports/transfer_dedup_audit"
@@ -91,6 +93,21 @@ def land_bronze(raw: RawInputs, wh: Warehouse) -> DataFrame:
     return bronze.read_bronze_transfers(wh.spark, wh.path(BRONZE_TRANSFERS))
 
 
+def land_new_transfers(raw: RawInputs, wh: Warehouse) -> None:
+    """Append the raw transfers that landed after the newest stored ones.
+
+    The landing time is a column of the raw table, so its filter reaches the
+    scan and history is not read again.  Rows without a landing time are taken
+    by the first landing only.
+    """
+    rows = raw.transfers
+    if wh.exists(BRONZE_TRANSFERS):
+        newest = read_bronze(wh).agg(F.max("landed_at").cast("string")).first()[0]
+        if newest is not None:
+            rows = rows.filter(F.col("landed_at") > F.lit(newest).cast("timestamp_ntz"))
+    bronze.write_bronze_transfers(bronze.with_event_date(rows), wh.path(BRONZE_TRANSFERS), mode="append")
+
+
 def land_static_inputs(raw: RawInputs, wh: Warehouse) -> None:
     """Land the account list, the attempt text and both lookups unchanged."""
     bronze.write_bronze_table(raw.accounts, wh.path(BRONZE_ACCOUNTS))
@@ -161,7 +178,7 @@ def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK,
 
 def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = None,
               source: DataFrame | None = None, replace_days: bool = False,
-              reports: bool = True) -> list:
+              reports: bool = True, run_id: str | None = None) -> list:
     """Load the given event days through silver, fact and stored marts.
 
     ``static`` holds the static tables of this call (loaded if absent).
@@ -169,35 +186,30 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
     rows of the given days are read.  By default every table is upserted by
     its key, keeping stored rows the new rows lack.  With ``replace_days``,
     the given days' partitions are replaced outright, for callers whose
-    source holds every row of those days.  Returns the days that had rows.
+    source holds every row of those days.  With ``run_id``, the days are logged
+    as finished by that backfill.  Returns the days that had rows.
     """
     days = sorted({as_date(d) for d in days})
     if not days:
         return []
     static = static or load_static(wh)
-    spark = wh.spark
 
-    def store(table: str, df: DataFrame, nulls_are_values: bool = False) -> list:
+    def store(table: str, df: DataFrame) -> list:
         if replace_days:
             wh.replace_dates(table, df)
             return days
-        if nulls_are_values:
-            return wh.upsert(table, df, KEYS[table], nulls_are_values)
         # Silver and fact take on the columns that deliveries gain or lose.
         return wh.upsert_following_schema(table, df, KEYS[table])
 
     source = source if source is not None else read_bronze(wh)
     day_rows = source.filter(F.col("event_date").isin(days))
     if reports:
-        # Rows the transfer dedup drops, per day of this load.
-        (audit.transfer_dedup_audit(day_rows).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
-         .parquet(wh.path(DEDUP_REPORT)))
+        report_dropped_rows(wh, day_rows)
 
     silver = clean.with_transaction_date(clean.silver_transactions(day_rows))
     written = store(SILVER_TRANSACTIONS, silver)
     if not written:
-        record_completed(spark, wh, days)
+        record_finished(wh, run_id, days)
         return []
 
     silver_days = wh.read_dates(SILVER_TRANSACTIONS, written).drop(DATE_COLUMN)
@@ -207,31 +219,51 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
 
     stored_fact = wh.read_dates(FACT, written)
     in_parallel({
-        HOURLY: lambda: store(HOURLY, _date_last(marts.hourly_transaction_patterns(stored_fact)), True),
-        ACTIVITY: lambda: store(ACTIVITY, _date_last(marts.account_activity_summary(stored_fact)), True),
-        CURRENCY: lambda: store(CURRENCY, _date_last(marts.account_currency_summary(stored_fact)), True),
+        HOURLY: lambda: wh.replace_dates(HOURLY, _date_last(marts.hourly_transaction_patterns(stored_fact))),
+        ACTIVITY: lambda: wh.replace_dates(ACTIVITY, _date_last(marts.account_activity_summary(stored_fact))),
+        CURRENCY: lambda: wh.replace_dates(CURRENCY, _date_last(marts.account_currency_summary(stored_fact))),
     })
-    publish_views(wh, static)
-    record_completed(spark, wh, days)
+    publish_views(wh)
+    record_finished(wh, run_id, days)
     return written
 
 
+def report_dropped_rows(wh: Warehouse, day_rows: DataFrame) -> None:
+    """Store what the transfer dedup drops, per event day of ``day_rows``."""
+    (audit.transfer_dedup_audit(day_rows).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
+     .parquet(wh.path(DEDUP_REPORT)))
+
+
 def _date_last(df: DataFrame) -> DataFrame:
     """Put the partition column last, as stored tables read back."""
     return df.select(*[c for c in df.columns if c != DATE_COLUMN], DATE_COLUMN)
 
 
-def record_completed(spark: SparkSession, wh: Warehouse, days: list) -> None:
-    rows = [(as_date(d),) for d in days]
-    done = spark.createDataFrame(rows, "run_date date").withColumn(
-        "completed_at", F.localtimestamp())
-    done.write.mode("append").parquet(wh.path(COMPLETED_DAYS))
+def begin_backfill(wh: Warehouse, start, end) -> str:
+    """Log a new backfill of ``[start, end]``; returns its run id."""
+    run_id = uuid.uuid4().hex
+    (wh.spark.createDataFrame([(run_id, as_date(start), as_date(end))], "run_id string, first_day date, last_day date")
+     .withColumn("started_at", F.localtimestamp()).write.mode("append").parquet(wh.path(BACKFILL_RUNS)))
+    return run_id
+
+
+def record_finished(wh: Warehouse, run_id: str | None, days: list) -> None:
+    if run_id:
+        (wh.spark.createDataFrame([(run_id, as_date(d)) for d in days], "run_id string, run_date date")
+         .write.mode("append").parquet(wh.path(BACKFILL_DAYS)))
 
 
-def completed_days(wh: Warehouse) -> set[dt.date]:
-    if not wh.exists(COMPLETED_DAYS):
-        return set()
-    return {r[0] for r in wh.read(COMPLETED_DAYS).select("run_date").distinct().collect()}
+def last_backfill(wh: Warehouse, start, end) -> tuple[str | None, set[dt.date]]:
+    """The latest backfill of exactly ``[start, end]`` and the days it has finished."""
+    if not wh.exists(BACKFILL_RUNS):
+        return None, set()
+    run = (wh.read(BACKFILL_RUNS).filter((F.col("first_day") == F.lit(as_date(start))) & (F.col("last_day") == F.lit(as_date(end))))
+           .orderBy(F.desc("started_at")).first())
+    if run is None or not wh.exists(BACKFILL_DAYS):
+        return run and run["run_id"], set()
+    done = wh.read(BACKFILL_DAYS).filter(F.col("run_id") == run["run_id"]).select("run_date").distinct()
+    return run["run_id"], {r[0] for r in done.collect()}
 
 
 # ---------------------------------------------------------------- views ---
@@ -260,12 +292,16 @@ FROM agg a LEFT JOIN parquet.`{dim_patterns}` p ON a.pattern_group_id = p.patter
 """
 
 
-def publish_views(wh: Warehouse, static: dict[str, DataFrame] | None = None) -> list[str]:
-    """Register views over stored tables.  The two fact views are SQL text,
-    re-read on every query, so they reflect the fact when read."""
-    spark = wh.spark
-    spark.sql(BANK_FLOW_VIEW_SQL.format(fact=wh.path(FACT)))
-    spark.sql(PATTERNS_SUMMARY_VIEW_SQL.format(fact=wh.path(FACT), dim_patterns=wh.path("dim_patterns")))
+def publish_fact_views(wh: Warehouse) -> None:
+    """Register the two views over the stored fact.  They are SQL text, re-read
+    on every query, so they reflect the fact when read."""
+    wh.spark.sql(BANK_FLOW_VIEW_SQL.format(fact=wh.path(FACT)))
+    wh.spark.sql(PATTERNS_SUMMARY_VIEW_SQL.format(fact=wh.path(FACT), dim_patterns=wh.path("dim_patterns")))
+
+
+def publish_views(wh: Warehouse) -> list[str]:
+    """Register every view over stored tables."""
+    publish_fact_views(wh)
     conformed = {
         "conformed_dim_bank_accounts": "dim_bank_accounts",
         "conformed_dim_banks": "dim_banks",
@@ -274,25 +310,19 @@ def publish_views(wh: Warehouse, static: dict[str, DataFrame] | None = None) ->
         "conformed_dim_payment_formats": "dim_payment_formats",
     }
     for view, table in conformed.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{wh.path(table)}`")
+        wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{wh.path(table)}`")
     return ["bank_flow_matrix", "patterns_summary", *conformed]
 
 
 # --------------------------------------------------------------- runs ---
 
 
-def _source(raw: RawInputs | None) -> DataFrame | None:
-    """Transfers to load from: the raw rows with their event date derived on
-    the fly when ``raw`` is given (only the chosen days' rows are kept, and
-    nothing is landed), else stored bronze read by date folder."""
-    return bronze.with_event_date(raw.transfers) if raw else None
-
-
 def daily_refresh(wh: Warehouse, run_date, raw: RawInputs | None = None) -> DataFrame:
-    """Load one day (from ``raw`` or from landed bronze); returns
-    (table_name, rows) for every written table."""
-    static = load_static(wh, raw=raw)
-    load_days(wh, [run_date], static, source=_source(raw))
+    """Load one day from landed bronze, after landing what is new in ``raw``;
+    returns (table_name, rows) for every written table."""
+    if raw:
+        land_new_transfers(raw, wh)
+    load_days(wh, [run_date], load_static(wh, raw=raw))
     return written_counts(wh, as_date(run_date))
 
 
@@ -315,27 +345,38 @@ def written_counts(wh: Warehouse, run_date: dt.date) -> DataFrame:
     return out
 
 
-def backfill(wh: Warehouse, start, end, days_per_pass: int = 7,
-             skip: set | None = None, raw: RawInputs | None = None) -> DataFrame:
+def backfill(wh: Warehouse, start, end, days_per_pass: int = 7, raw: RawInputs | None = None) -> DataFrame:
     """Load every day of ``[start, end]``, ``days_per_pass`` days per pass,
-    from ``raw`` or from landed bronze.
+    from landed bronze, after landing what is new in ``raw``.
 
-    Static tables are replaced once.  Days in ``skip`` (already completed)
-    are not reloaded.  Returns (table_name, transaction_date, rows) for the
-    five dated tables and each day of the range that has rows.
+    Static tables are replaced once.  Returns (table_name, transaction_date,
+    rows) for the five dated tables and each day of the range that has rows.
     """
-    days = [d for d in day_range(start, end) if not skip or d not in skip]
-    static = load_static(wh, raw=raw)
-    for i in range(0, len(days), max(1, days_per_pass)):
-        load_days(wh, days[i:i + days_per_pass], static, source=_source(raw))
+    if raw:
+        land_new_transfers(raw, wh)
+    _load_passes(wh, day_range(start, end), days_per_pass, begin_backfill(wh, start, end), load_static(wh, raw=raw))
     return dated_counts(wh, start, end)
 
 
+def _load_passes(wh: Warehouse, days: list, days_per_pass: int, run_id: str, static: dict[str, DataFrame]) -> None:
+    for i in range(0, len(days), max(1, days_per_pass)):
+        load_days(wh, days[i:i + days_per_pass], static, run_id=run_id)
+
+
 def resume_backfill(wh: Warehouse, start, end, days_per_pass: int = 7) -> DataFrame:
-    """Finish a backfill that stopped part way: redo every day of the range
-    not in the completion log (a day stopped mid-write is redone whole; the
-    keyed upserts replace any rows it left)."""
-    return backfill(wh, start, end, days_per_pass, skip=completed_days(wh))
+    """Finish the latest backfill of ``[start, end]``, which stopped part way.
+
+    Days that this run has not finished are redone whole; the keyed upserts
+    replace any rows it left.  Days that other runs or daily loads have loaded
+    don't count as finished.  When no such run was left unfinished, all days
+    are loaded as a new one.
+    """
+    run_id, finished = last_backfill(wh, start, end)
+    days = [d for d in day_range(start, end) if d not in finished]
+    if not run_id or not days:
+        return backfill(wh, start, end, days_per_pass)
+    _load_passes(wh, days, days_per_pass, run_id, load_static(wh))
+    return dated_counts(wh, start, end)
 
 
 def dated_counts(wh: Warehouse, start, end) -> DataFrame:
@@ -357,25 +398,29 @@ def dated_counts(wh: Warehouse, start, end) -> DataFrame:
 
 
 def reload_late_days(wh: Warehouse, since, raw: RawInputs | None = None) -> DataFrame:
-    """Reload every event day with rows landed after ``since`` (rows from
-    ``raw`` or from landed bronze).
+    """Reload every event day with rows landed after ``since`` from landed
+    bronze, after landing what is new in ``raw``.
 
-    Returns (transaction_date, fact_rows) for the reloaded days and records
-    the newest landing instant as the next ``since``.
+    Returns (transaction_date, fact_rows) for the reloaded days, 0 for a day
+    without fact rows, and records the newest landing instant as the next
+    ``since``.
     """
     spark = wh.spark
-    rows = _source(raw) if raw else read_bronze(wh)
+    if raw:
+        land_new_transfers(raw, wh)
+    rows = read_bronze(wh)
     landed = rows.filter(F.col("landed_at") > F.lit(since).cast("timestamp_ntz"))
     days = sorted(r[0] for r in landed.filter(F.col("event_date").isNotNull())
                   .select("event_date").distinct().collect())
     newest = rows.agg(F.max("landed_at").alias("last_load"))
     if days:
-        load_days(wh, days, load_static(wh, raw=raw), source=_source(raw))
+        load_days(wh, days, load_static(wh, raw=raw))
     newest.write.mode("overwrite").parquet(wh.path(LAST_LOAD))
-    if not days:
-        return spark.createDataFrame([], "transaction_date date, fact_rows bigint")
-    return (wh.read(FACT).filter(F.col(DATE_COLUMN).isin(days))
-            .groupBy(DATE_COLUMN).agg(F.count(F.lit(1)).alias("fact_rows")))
+    reloaded = spark.createDataFrame([(d,) for d in days], f"{DATE_COLUMN} date")
+    if not days or not wh.exists(FACT):
+        return reloaded.withColumn("fact_rows", F.lit(0).cast("bigint"))
+    counts = wh.read_dates(FACT, days).groupBy(DATE_COLUMN).agg(F.count(F.lit(1)).alias("fact_rows"))
+    return reloaded.join(counts, DATE_COLUMN, "left").fillna(0, "fact_rows")
 
 
 def last_load(wh: Warehouse):

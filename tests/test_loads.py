@@ -3,6 +3,7 @@ rows a later delivery lacks and reject bad batches, and history follows a
 changed schema."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,46 @@ def test_failed_schema_change_keeps_the_table(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         wh.upsert_following_schema("t", broken, ["k"])
     assert {r.k for r in wh.read("t").collect()} == {0, 1, 2}
+
+
+def made_up_inputs(spark, source, rows):
+    """The raw inputs of a folder with transfers made up for the test."""
+    raw = Layers.from_dir(spark, source).raw
+    columns = ["timestamp", "from_bank", "from_account", "to_bank", "to_account", "amount_received", "receiving_currency",
+               "amount_paid", "payment_currency", "payment_format", "is_laundering", "landed_at"]
+    schema = ", ".join(f"`{c}` {'timestamp_ntz' if c == 'landed_at' else 'string'}" for c in columns)
+    made = [(time, "010", "8000EBD30", "020", account, "5.00", "Euro", "5.00", "Euro", how, "0", landed)
+            for time, account, how, landed in rows]
+    return replace(raw, transfers=spark.createDataFrame(made, schema))
+
+
+def test_restatement_empties_its_old_mart_group(spark, tmp_path):
+    wh, source = Warehouse(spark, str(tmp_path)), data_dir("odd")
+    first = ("2022/09/03 04:05", "8000F4580", "ACH", dt.datetime(2022, 9, 3, 5))
+    restated = (*first[:2], "Wire", dt.datetime(2022, 9, 6, 5))
+    daily.daily_refresh(wh, "2022-09-03", raw=made_up_inputs(spark, source, [first]))
+    got = daily.reload_late_days(wh, "2022-09-05 00:00:00", raw=made_up_inputs(spark, source, [first, restated]))
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2022, 9, 3), 1)]
+    assert [(r.payment_format, r.total_transactions) for r in wh.read(daily.HOURLY).collect()] == [("Wire", 1)]
+    assert daily.read_bronze(wh).count() == 2
+
+
+def test_resume_redoes_what_its_own_run_left(spark, tmp_path):
+    wh, source = Warehouse(spark, str(tmp_path)), data_dir("odd")
+    rows = [(f"2022/09/0{d} 04:05", "8000F4580", "ACH", dt.datetime(2022, 9, d, 5)) for d in (3, 4)]
+    daily.backfill(wh, "2022-09-03", "2022-09-04", raw=made_up_inputs(spark, source, rows))
+    more = [(f"2022/09/0{d} 06:07", "8000F4581", "ACH", dt.datetime(2022, 9, 7, d)) for d in (3, 4)]
+    daily.land_bronze(made_up_inputs(spark, source, rows + more), wh)
+    # A second backfill that stopped after its first day.
+    run_id = daily.begin_backfill(wh, "2022-09-03", "2022-09-04")
+    daily.load_days(wh, ["2022-09-03"], run_id=run_id)
+    assert daily.last_backfill(wh, "2022-09-03", "2022-09-04") == (run_id, {dt.date(2022, 9, 3)})
+    daily.resume_backfill(wh, "2022-09-03", "2022-09-04")
+    assert wh.read(daily.FACT).count() == 4
+
+
+def test_jobs_store_the_same_rows_again(spark, tmp_path):
+    for job in (jobs.silver_transactions_daily, jobs.hourly_transaction_patterns, jobs.dim_banks,
+                jobs.bank_flow_matrix, jobs.parse_laundering_attempts):
+        first, second = (sorted(map(str, job(spark, data_dir("odd"), root=str(tmp_path)).collect())) for _ in range(2))
+        assert first and first == second, job.__name__

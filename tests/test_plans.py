@@ -4,7 +4,7 @@ one row per key before the shuffle, and no Python runs in the data path."""
 import pytest
 
 from ledgerflow import jobs
-from ledgerflow.operators import clean
+from ledgerflow.operators import clean, marts
 from ledgerflow.plans import daily
 from ledgerflow.plans.layers import Layers
 from ledgerflow.plans.storage import Warehouse
@@ -30,14 +30,23 @@ def test_daily_read_prunes_to_its_day(spark, tmp_path):
 
 
 def test_dedup_limits_before_the_shuffle(spark):
-    plan = executed(jobs.silver_transactions_daily(spark, data_dir("odd")))
+    plan = executed(Layers.from_dir(spark, data_dir("odd")).silver_transactions("2022-09-02", "2022-09-02"))
     assert plan.count("WindowGroupLimit") >= 2
 
 
-@pytest.mark.parametrize("name", ["fact_transactions_daily", "hourly_transaction_patterns",
-                                  "account_activity_summary", "account_currency_summary",
-                                  "bank_flow_matrix", "patterns_summary", "check_relationships",
-                                  "parse_laundering_attempts", "approx_daily_counterparties"])
-def test_no_python_in_plans(spark, name):
-    plan = executed(getattr(jobs, name)(spark, data_dir("odd")))
+@pytest.mark.parametrize("name", ["hourly_transaction_patterns", "account_activity_summary",
+                                  "account_currency_summary", "bank_flow_matrix"])
+def test_no_python_in_marts(spark, name):
+    fact = Layers.from_dir(spark, data_dir("odd")).fact("2022-09-02", "2022-09-02")
+    plan = executed(getattr(marts, name)(fact))
     assert not any(node in plan for node in PYTHON_NODES)
+    # No mart uses the owners, so the account list is not read.
+    assert "entity_id" not in plan
+
+
+def test_no_python_in_other_plans(spark):
+    layers = Layers.from_dir(spark, data_dir("odd"))
+    for df in (layers.fact(), layers.parsed_attempts, marts.patterns_summary(layers.fact(), layers.dim_patterns),
+               jobs.check_relationships(spark, data_dir("odd")), jobs.approx_daily_counterparties(spark, data_dir("odd"))):
+        plan = executed(df)
+        assert not any(node in plan for node in PYTHON_NODES)
