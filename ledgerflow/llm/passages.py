@@ -27,6 +27,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,16 +167,22 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         .where("source < doc").distinct())
     pairs = stored(pairs.groupBy("doc", "source").agg(F.min("shift").alias("least"), F.max("shift").alias("most")))
 
-    # The texts are shuffled once, down to those of linked documents.
+    # The words are shuffled once, compressed, down to those of linked documents.
+    def pack():
+        compress = zstandard.ZstdCompressor().compress
+        return lambda texts: [[compress(b" ".join(words_of(t))) for t in texts]]
+
     linked = pairs.select(F.explode(F.array("doc", "source")).alias("doc_id")).distinct()
-    texts = stored(texts.join(linked, "doc_id", "left_semi"))
-    source = texts.select(F.col("doc_id").alias("source"), F.col("text").alias("source_text"))
-    sides = (pairs.join(source, "source").join(texts.withColumnRenamed("doc_id", "doc"), "doc")
-             .select("doc", "source", F.struct("text", "source_text", "least", "most").alias("sides")))
+    packed = stored(with_computed(texts, "text", pack, "words binary").drop("text").join(linked, "doc_id", "left_semi"))
+    source = packed.select(F.col("doc_id").alias("source"), F.col("words").alias("source_words"))
+    sides = (pairs.join(source, "source").join(packed.withColumnRenamed("doc_id", "doc"), "doc")
+             .select("doc", "source", F.struct("words", "source_words", "least", "most").alias("sides")))
 
     def make():
+        unpack = zstandard.ZstdDecompressor().decompress
+
         def ranges(side):
-            words, source = words_of(side["text"]), words_of(side["source_text"])
+            words, source = unpack(side["words"]).split(), unpack(side["source_words"]).split()
             near = source[max(0, side["least"] - min_words):max(0, len(words) + side["most"] + min_words)]
             return repeated_stretches(words, near, min_words)
         return lambda sides: [[ranges(s) for s in sides]]
