@@ -137,13 +137,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray
 def with_toxicity(documents: DataFrame, labelled: DataFrame,
                   sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``documents`` with a column ``toxicity`` from 0 to 1, learnt from
-    ``labelled(text, toxic)`` with toxic 0 or 1."""
-    labelled = labelled.where("toxic in (0, 1) and text is not null").select("text", F.col("toxic").cast("int"))
+    ``labelled(text, toxic)`` with toxic 0 or 1.  Other columns of ``labelled`` only
+    make the sample take copies of one text one by one, not all or none."""
+    labelled = labelled.where("toxic in (0, 1) and text is not null")
     known = labelled.count()
     if known > sample_documents:
         share = F.lit(int(sample_documents / known * 1_000_000))
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    labelled = stored(labelled)
+        labelled = labelled.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < share)
+    labelled = stored(labelled.select("text", F.col("toxic").cast("int")))
     kinds = labelled.groupBy("toxic").count().collect()
     if len(kinds) < 2:
         return documents.withColumn("toxicity", F.lit(float(bool(kinds) and kinds[0]["toxic"])))
@@ -159,9 +160,9 @@ def _held_out(doc_id):
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` of the labelled documents outside the held-out third."""
+    """``doc_id, text, toxic`` of the labelled documents outside the held-out third."""
     return (documents.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-            .where(~_held_out("doc_id")).select("text", "toxic"))
+            .where(~_held_out("doc_id")).select("doc_id", "text", "toxic"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
