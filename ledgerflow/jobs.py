@@ -522,11 +522,11 @@ def upsert_by_key(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DAT
             .select(*schemas.SILVER_TRANSACTION_COLUMNS))
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the declared rule suite on every layer; one row per table, column
     and rule with its failure count (0 when it passes)."""
     from ledgerflow.operators import suite
-    return suite.quality_report(Layers.from_dir(spark, source_dir, materialize=True))
+    return suite.quality_report(Layers.from_dir(spark, source_dir, materialize=True), as_of)
 
 
 # ---------------------------------------------------------------- graphs ---

@@ -56,90 +56,107 @@ def _count_rule(df: DataFrame, table: str, column: str, rule: str) -> DataFrame:
         F.lit(rule).alias("rule"), "failures")
 
 
-def _not_null(cols):
-    return [(c, "not_null", None) for c in cols]
-
-
-def quality_report(layers: Layers) -> DataFrame:
-    """Run every rule; one row per (table, column, rule) with its failures."""
+def _not_null(columns: list[str], *nullable: str) -> list[tuple[str, str, object]]:
+    return [(c, "not_null", None) for c in columns if c not in nullable]
+
+
+def _at_least_zero(*columns: str) -> list[tuple[str, str, object]]:
+    return [(c, "at_least_zero", None) for c in columns]
+
+
+FORMATS = ("payment_format", "accepted_values", PAYMENT_FORMATS)
+SOURCE_VALUES = [FORMATS, ("is_laundering", "accepted_values", LABELS)]
+FLAGS = [(c, "accepted_values", [True, False]) for c in ("is_cross_currency", "is_cross_border", "is_laundering")]
+CALENDAR = _not_null(["day_name", "is_weekend", "week_of_year", "month", "month_name", "quarter", "year"]) + [
+    ("day_name", "accepted_values", DAY_NAMES),
+    ("is_weekend", "accepted_values", [True, False]),
+    ("month", "accepted_values", list(range(1, 13))),
+    ("month_name", "accepted_values", MONTH_NAMES),
+    ("quarter", "accepted_values", [1, 2, 3, 4]),
+]
+
+# Rules that look at one row, by table.
+ROW_RULES = {
+    "raw_transfers": _not_null(schemas.TRANSFER_FIELDS) + SOURCE_VALUES,
+    "raw_accounts": _not_null(schemas.ACCOUNT_FIELDS),
+    "raw_patterns": _not_null(schemas.PARSED_ATTEMPT_FIELDS, "pattern_metadata") + SOURCE_VALUES,
+    "silver_transactions": _not_null(schemas.SILVER_TRANSACTION_COLUMNS) + [FORMATS] + FLAGS
+    + _at_least_zero("amount_paid", "amount_received"),
+    "silver_accounts": _not_null(schemas.SILVER_ACCOUNT_COLUMNS),
+    "silver_patterns": _not_null(schemas.SILVER_PATTERN_COLUMNS, "pattern_metadata") + [FORMATS],
+    "fact_transactions": _not_null(schemas.FACT_COLUMNS) + [FORMATS] + FLAGS
+    + _at_least_zero("amount_paid", "amount_received"),
+    "dim_bank_accounts": _not_null(["bank_account_surrogate_key", "account_number", "bank_id"]),
+    "dim_banks": _not_null(["bank_id", "bank_name"]),
+    "dim_entity": _not_null(["entity_id", "entity_name"]),
+    "dim_currency": _not_null(["currency"]),
+    "dim_payment_formats": _not_null(["payment_format"]),
+    "dim_patterns": _not_null(["pattern_group_id", "pattern_type", "chain_length", "pattern_duration_days"])
+    + [("pattern_type", "accepted_values", PATTERN_TYPES + [UNCLASSIFIED_TYPE])],
+    "dim_date_minutes": _not_null(["date_time_sk", "date", "hour", "minute"]) + CALENDAR
+    + [("date", "date_format", None), ("hour", "hour_range", None), ("minute", "minute_range", None)],
+    "dim_date_days": _not_null(["date_sk", "day_num"]) + CALENDAR + [("date_sk", "date_format", None)],
+    "hourly_transaction_patterns": _not_null(["transaction_date", "hour", "total_transactions", "laundering_count"])
+    + [("transaction_date", "date_format", None), ("hour", "hour_range", None)]
+    + _at_least_zero("total_transactions", "laundering_count"),
+    "account_activity_summary": _not_null(schemas.ACTIVITY_COLUMNS)
+    + _at_least_zero(*(c for c in schemas.ACTIVITY_COLUMNS
+                       if c not in ("bank_account_sk", "transaction_date", "is_flagged_account_day"))),
+    "account_currency_summary": _not_null(schemas.CURRENCY_SUMMARY_COLUMNS)
+    + _at_least_zero("amount_transferred", "amount_received"),
+    "bank_flow_matrix": _not_null(["from_bank_id", "to_bank_id", "currency", "total_transactions", "total_transferred"])
+    + _at_least_zero("total_transactions", "total_transferred"),
+    "patterns_summary": _not_null(["pattern_group_id", "pattern_type", "currency", "total_transactions",
+                                   "chain_length", "duration_days"])
+    + [FORMATS] + _at_least_zero("total_transactions"),
+    "payment_format_analysis": _not_null(["payment_format", "total_transactions", "laundering_count",
+                                          "laundering_rate"])
+    + _at_least_zero("total_transactions", "laundering_count", "laundering_rate"),
+}
+
+# Columns without repeated values.
+UNIQUE = [
+    ("silver_accounts", "bank_account_surrogate_key"), ("silver_patterns", "transaction_sk"),
+    ("silver_transactions", "transaction_sk"), ("dim_bank_accounts", "bank_account_surrogate_key"),
+    ("dim_entity", "entity_id"), ("dim_entity", "entity_name"), ("dim_patterns", "pattern_group_id"),
+    ("dim_payment_formats", "payment_format"), ("dim_currency", "currency"),
+    ("dim_date_minutes", "date_time_sk"), ("dim_date_days", "date_sk"), ("fact_transactions", "transaction_sk"),
+]
+
+
+def quality_report(layers: Layers, as_of) -> DataFrame:
+    """Run every rule; one row per (table, column, rule) with its failures.
+    Transfers dated after ``as_of`` lie in the future."""
     fact = layers.fact()
     silver = layers.silver_transactions()
-    hourly = marts.hourly_transaction_patterns(fact)
-    activity = marts.account_activity_summary(fact)
-    currency = marts.account_currency_summary(fact)
-    flow = marts.bank_flow_matrix(fact)
-    summary = marts.patterns_summary(fact, layers.dim_patterns)
-    formats = reports.payment_format_analysis(fact)
-
-    parsed_cols = [c for c in schemas.PARSED_ATTEMPT_FIELDS if c != "pattern_metadata"]
-    row_rules = {
-        "raw_transfers": (layers.raw.transfers,
-                          _not_null(schemas.TRANSFER_FIELDS)
-                          + [("payment_format", "accepted_values", PAYMENT_FORMATS),
-                             ("is_laundering", "accepted_values", LABELS)]),
-        "raw_accounts": (layers.raw.accounts, _not_null(schemas.ACCOUNT_FIELDS)),
-        "raw_patterns": (layers.parsed_attempts,
-                         _not_null(parsed_cols)
-                         + [("payment_format", "accepted_values", PAYMENT_FORMATS),
-                            ("is_laundering", "accepted_values", LABELS)]),
-        "silver_transactions": (silver, _not_null(schemas.SILVER_TRANSACTION_COLUMNS)
-                                + [("amount_paid", "at_least_zero", None),
-                                   ("amount_received", "at_least_zero", None)]),
-        "silver_accounts": (layers.silver_accounts, _not_null(schemas.SILVER_ACCOUNT_COLUMNS)),
-        "silver_patterns": (layers.silver_patterns,
-                            _not_null([c for c in schemas.SILVER_PATTERN_COLUMNS
-                                       if c != "pattern_metadata"])),
-        "fact_transactions": (fact, _not_null(schemas.FACT_COLUMNS)
-                              + [("amount_paid", "at_least_zero", None),
-                                 ("amount_received", "at_least_zero", None)]),
-        "dim_patterns": (layers.dim_patterns,
-                         _not_null(["pattern_group_id", "pattern_type", "chain_length",
-                                    "pattern_duration_days"])
-                         + [("pattern_type", "accepted_values", PATTERN_TYPES + [UNCLASSIFIED_TYPE])]),
-        "dim_date_minutes": (layers.dim_date_minutes,
-                             _not_null(["date_time_sk", "date", "hour", "minute", "day_name"])
-                             + [("hour", "hour_range", None), ("minute", "minute_range", None),
-                                ("date", "date_format", None),
-                                ("day_name", "accepted_values", DAY_NAMES),
-                                ("month_name", "accepted_values", MONTH_NAMES)]),
-        "dim_date_days": (layers.dim_date_days,
-                          _not_null(["date_sk", "day_num", "day_name"])
-                          + [("date_sk", "date_format", None),
-                             ("day_name", "accepted_values", DAY_NAMES),
-                             ("month_name", "accepted_values", MONTH_NAMES)]),
-        "hourly_transaction_patterns": (hourly, _not_null(["transaction_date", "hour"])
-                                        + [("hour", "hour_range", None),
-                                           ("transaction_date", "date_format", None),
-                                           ("total_transactions", "at_least_zero", None),
-                                           ("laundering_count", "at_least_zero", None)]),
-        "account_activity_summary": (activity, _not_null(["bank_account_sk", "transaction_date"])
-                                     + [(c, "at_least_zero", None) for c in schemas.ACTIVITY_COLUMNS
-                                        if c not in ("bank_account_sk", "transaction_date",
-                                                     "is_flagged_account_day")]),
-        "account_currency_summary": (currency, _not_null(["bank_account_sk", "transaction_date"])
-                                     + [("amount_transferred", "at_least_zero", None),
-                                        ("amount_received", "at_least_zero", None)]),
-        "bank_flow_matrix": (flow, [("total_transactions", "at_least_zero", None),
-                                    ("total_transferred", "at_least_zero", None)]),
-        "patterns_summary": (summary, [("total_transactions", "at_least_zero", None)]),
-        "payment_format_analysis": (formats, [("total_transactions", "at_least_zero", None),
-                                              ("laundering_count", "at_least_zero", None),
-                                              ("laundering_rate", "at_least_zero", None)]),
+    # Two rules read this mart, so it is computed once.
+    currency = layers.kept(marts.account_currency_summary(fact))
+    tables = {
+        "raw_transfers": layers.raw.transfers,
+        "raw_accounts": layers.raw.accounts,
+        "raw_patterns": layers.parsed_attempts,
+        "silver_transactions": silver,
+        "silver_accounts": layers.silver_accounts,
+        "silver_patterns": layers.silver_patterns,
+        "fact_transactions": fact,
+        "dim_bank_accounts": layers.dim_bank_accounts,
+        "dim_banks": layers.dim_banks,
+        "dim_entity": layers.dim_entity,
+        "dim_currency": layers.dim_currency,
+        "dim_payment_formats": layers.dim_payment_formats,
+        "dim_patterns": layers.dim_patterns,
+        "dim_date_minutes": layers.dim_date_minutes,
+        "dim_date_days": layers.dim_date_days,
+        "hourly_transaction_patterns": marts.hourly_transaction_patterns(fact),
+        "account_activity_summary": marts.account_activity_summary(fact),
+        "account_currency_summary": currency,
+        "bank_flow_matrix": marts.bank_flow_matrix(fact),
+        "patterns_summary": marts.patterns_summary(fact, layers.dim_patterns),
+        "payment_format_analysis": reports.payment_format_analysis(fact),
     }
-    frames = [row_rules_report(df, table, rules) for table, (df, rules) in row_rules.items()]
-
-    unique = [
-        (layers.silver_patterns, "silver_patterns", "transaction_sk"),
-        (layers.dim_bank_accounts, "dim_bank_accounts", "bank_account_surrogate_key"),
-        (layers.dim_entity, "dim_entity", "entity_id"),
-        (layers.dim_entity, "dim_entity", "entity_name"),
-        (layers.dim_patterns, "dim_patterns", "pattern_group_id"),
-        (layers.dim_date_minutes, "dim_date_minutes", "date_time_sk"),
-        (layers.dim_date_days, "dim_date_days", "date_sk"),
-        (fact, "fact_transactions", "transaction_sk"),
-    ]
-    for df, table, col in unique:
-        frames.append(_count_rule(quality.repeated_values(df, table, col), table, col, "unique"))
+    frames = [row_rules_report(tables[table], table, rules) for table, rules in ROW_RULES.items()]
+    for table, col in UNIQUE:
+        frames.append(_count_rule(quality.repeated_values(tables[table], table, col), table, col, "unique"))
 
     accounts = layers.dim_bank_accounts.select("bank_account_surrogate_key")
     links = [
@@ -164,6 +181,8 @@ def quality_report(layers: Layers) -> DataFrame:
         (quality.check_amount_paid(silver), "silver_transactions", "amount_paid", "amount_paid_positive"),
         (quality.check_amount_received(silver), "silver_transactions", "amount_received",
          "amount_received_positive"),
+        (quality.check_not_in_future(silver, as_of), "silver_transactions", "transaction_timestamp",
+         "not_in_future"),
         (quality.check_chain_length(layers.dim_patterns), "dim_patterns", "chain_length",
          "chain_length_positive"),
         (quality.check_pattern_duration(layers.dim_patterns), "dim_patterns", "pattern_duration_days",

@@ -34,7 +34,8 @@ class Layers:
         checkpoint folder on first use, for jobs that read them many times."""
         return cls(read_source_dir(spark, source_dir), materialize=materialize)
 
-    def _kept(self, df: DataFrame) -> DataFrame:
+    def kept(self, df: DataFrame) -> DataFrame:
+        """``df``, stored once when these layers are materialized."""
         return df.checkpoint(eager=True) if self.materialize else df
 
     @property
@@ -54,15 +55,15 @@ class Layers:
 
     @cached_property
     def silver_accounts(self) -> DataFrame:
-        return self._kept(clean.silver_accounts(self.raw.accounts))
+        return self.kept(clean.silver_accounts(self.raw.accounts))
 
     @cached_property
     def silver_patterns(self) -> DataFrame:
-        return self._kept(clean.silver_patterns(self.parsed_attempts))
+        return self.kept(clean.silver_patterns(self.parsed_attempts))
 
     @cached_property
     def _silver_all(self) -> DataFrame:
-        return self._kept(clean.silver_transactions(self.bronze_transfers))
+        return self.kept(clean.silver_transactions(self.bronze_transfers))
 
     def silver_transactions(self, start=None, end=None) -> DataFrame:
         if start is None and end is None:
@@ -73,7 +74,7 @@ class Layers:
         """The fact for event dates in ``[start, end]``; all days when both are None."""
         if start is None and end is None:
             if self._fact_all is None:
-                self._fact_all = self._kept(star.fact_transactions(
+                self._fact_all = self.kept(star.fact_transactions(
                     self._silver_all, self.silver_patterns, self.silver_accounts))
             return self._fact_all
         return star.fact_transactions(self.silver_transactions(start, end),

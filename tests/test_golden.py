@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import jobs, schemas
+from ledgerflow.operators.suite import row_rules_report
 
 ACCOUNTS = [
     ("North Bank #1", "10", "A1", "E1", "Alpha"),
@@ -165,3 +166,32 @@ def test_checks_catch_the_bad_rows(spark, golden_dir):
     assert ("to_account_sk", _key("B2", 20)) in orphans
     fact = jobs.full_fact(spark, golden_dir)
     assert fact.filter(F.col("to_entity_id").isNull()).count() == 1
+
+
+def test_rule_suite_counts_planted_faults(spark, golden_dir):
+    report = jobs.quality_report(spark, golden_dir, as_of="2022-09-01").collect()
+    failures = {(r["table_name"], r["column_name"], r["rule"]): r["failures"] for r in report}
+    assert len(failures) == len(report)
+    expected = {
+        ("silver_transactions", "amount_paid", "at_least_zero"): 1,          # T8
+        ("silver_transactions", "amount_paid", "amount_paid_positive"): 1,
+        ("silver_transactions", "transaction_timestamp", "not_in_future"): 3,  # T6, T7, T8
+        ("fact_transactions", "amount_paid", "at_least_zero"): 1,
+        ("fact_transactions", "amount_received", "same_amount_if_same_currency"): 1,
+        ("fact_transactions", "to_account_sk", "relationships"): 1,          # T7 to B2, listed under bank 020
+        ("fact_transactions", "to_entity_id", "not_null"): 1,
+        ("account_currency_summary", "amount_transferred", "at_least_zero"): 1,
+        ("bank_flow_matrix", "total_transferred", "at_least_zero"): 1,
+    }
+    assert {k: n for k, n in failures.items() if n} == expected
+
+
+def test_row_rules_count_every_kind_of_fault(spark):
+    faults = spark.createDataFrame(
+        [(None, 24, -1, "2022-02-30"), ("x", 23, 60, "2022-02-28"), ("Wire", None, 5, None), ("Wire", -1, 0, "2022-2-1")],
+        "format string, hour int, minute int, day string")
+    rules = [("format", "not_null", None), ("format", "accepted_values", ["Wire"]), ("hour", "hour_range", None),
+             ("minute", "minute_range", None), ("minute", "at_least_zero", None), ("day", "date_format", None)]
+    found = {(r["column_name"], r["rule"]): r["failures"] for r in row_rules_report(faults, "t", rules).collect()}
+    assert found == {("format", "not_null"): 1, ("format", "accepted_values"): 1, ("hour", "hour_range"): 2,
+                     ("minute", "minute_range"): 2, ("minute", "at_least_zero"): 1, ("day", "date_format"): 3}
