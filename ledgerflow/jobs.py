@@ -208,7 +208,6 @@ def full_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return Layers.from_dir(spark, source_dir).fact()
 
 
-
 # -------------------------------------------------------- quality checks ---
 
 
@@ -532,30 +531,24 @@ def quality_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
 # ---------------------------------------------------------------- graphs ---
 
 
-def _stored_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The full fact, checkpointed once so iterative jobs reread stored rows
-    instead of recomputing the dedup and joins every round."""
-    return Layers.from_dir(spark, source_dir, materialize=True).fact()
-
-
 def laundering_components(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerflow.operators import graph
-    return graph.laundering_components(_stored_fact(spark, source_dir))
+    return graph.laundering_components(full_fact(spark, source_dir))
 
 
 def transfer_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerflow.operators import graph
-    return graph.transfer_cycles(_stored_fact(spark, source_dir))
+    return graph.transfer_cycles(full_fact(spark, source_dir))
 
 
 def taint_propagation(spark: SparkSession, source_dir: str, max_hops: int = 3) -> DataFrame:
     from ledgerflow.operators import graph
-    return graph.taint_propagation(_stored_fact(spark, source_dir), max_hops)
+    return graph.taint_propagation(full_fact(spark, source_dir), max_hops)
 
 
 def account_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerflow.operators import graph
-    return graph.account_pagerank(_stored_fact(spark, source_dir))
+    return graph.account_pagerank(full_fact(spark, source_dir))
 
 
 def pattern_shape_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -592,7 +585,7 @@ def laundering_classifier(spark: SparkSession, source_dir: str, model_path: str
     from pyspark.ml import PipelineModel
 
     from ledgerflow.operators import scoring
-    features = scoring.transfer_features(_stored_fact(spark, source_dir)).checkpoint(eager=True)
+    features = scoring.transfer_features(full_fact(spark, source_dir)).checkpoint(eager=True)
     model = scoring.train(features, train_last_day)
     path = model_path or new_work_dir(spark, "laundering-model")
     model.write().overwrite().save(path)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Rounds between reliable checkpoints of iterative state.
 CHECKPOINT_EVERY = 4
+# Out-edges of one account that a task takes in one piece (about).
+LINKS_PER_PART = 100_000
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
@@ -39,10 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component) where component is the smallest node id
     (binary string order) in the node's component.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    both = both.checkpoint(eager=True)
+    ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = edges.select(F.inline(ways)).distinct().checkpoint(eager=True)
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = labels.checkpoint(eager=True)
@@ -166,10 +166,11 @@ def reachable_within(seeds: DataFrame, edges: DataFrame, max_hops: int) -> DataF
 def taint_propagation(fact: DataFrame, max_hops: int = 3) -> DataFrame:
     """Accounts money could reach within ``max_hops`` transfers from any
     account that sent a laundering transfer; hops is the shortest distance."""
-    seeds = (fact.filter(F.col("is_laundering") & F.col("from_account_sk").isNotNull())
-             .select(F.col("from_account_sk").alias("node")))
-    edges = (fact.filter(F.col("from_account_sk").isNotNull() & F.col("to_account_sk").isNotNull())
-             .select(F.col("from_account_sk").alias("src"), F.col("to_account_sk").alias("dst")))
+    pairs = (fact.filter(F.col("from_account_sk").isNotNull())
+             .groupBy(F.col("from_account_sk").alias("src"), F.col("to_account_sk").alias("dst"))
+             .agg(F.max("is_laundering").alias("labelled")).checkpoint(eager=True))
+    seeds = pairs.filter("labelled").select(F.col("src").alias("node"))
+    edges = pairs.filter("dst is not null")
     return reachable_within(seeds, edges, max_hops).select(
         F.col("node").alias("bank_account_sk"), F.col("hops").cast("int").alias("hops"))
 
@@ -178,7 +179,7 @@ def taint_propagation(fact: DataFrame, max_hops: int = 3) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10) -> DataFrame:
+             tol: float = 1e-10, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """Weighted PageRank by power iteration.
 
     ``nodes`` has (node); ``edges`` has (src, dst, weight) without self
@@ -188,19 +189,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     aggregate (change and dangling mass) that returns two numbers.  The
     link table is hash-partitioned by source once and checkpointed with that
     partitioning, so each round shuffles only the rank table (one row per
-    node) to meet it, never the edges.
+    node) to meet it, never the edges.  The out-edges of a hub are dealt to
+    several parts, and only its rank is repeated for each of them.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    links = (edges.join(out_w, "src")
-             .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-             .repartition(parts, "src")
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"),
+                                   F.ceil(F.count(F.lit(1)) / links_per_part).cast("int").alias("src_parts"))
+    links = (edges.join(out, "src")
+             .select("src", F.pmod(F.hash("dst"), F.col("src_parts")).alias("part"), "dst",
+                     (F.col("weight") / F.col("out_w")).alias("p"))
+             .repartition(parts, "src", "part")
              .checkpoint(eager=True))
     base = (nodes.select("node").distinct()
-            .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")),
-                  "node", "left")
-            .select("node", F.col("_has_out").isNull().alias("dangling"))
+            .join(out.select(F.col("src").alias("node"), "src_parts"), "node", "left")
+            .select("node", "src_parts", F.col("src_parts").isNull().alias("dangling"))
             .checkpoint(eager=True))
     n = base.count()
     if n == 0:
@@ -208,13 +211,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     rank = base.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling_mass = rank.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for round_no in count(1):
-        by_src = rank.select(F.col("node").alias("src"), "rank").repartition(parts, "src")
-        contrib = (links.join(by_src, "src")
+        by_src = (rank.filter(~F.col("dangling"))
+                  .select(F.col("node").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("src_parts") - 1)).alias("part"))
+                  .repartition(parts, "src", "part"))
+        contrib = (links.join(by_src, ["src", "part"])
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         teleport = (1.0 - damping) / n + damping * dangling_mass / n
         new = (base.join(contrib, "node", "left")
-               .select("node", "dangling",
+               .select("node", "src_parts", "dangling",
                        (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = _cut(new, round_no)
         stats = (new.join(rank.select("node", F.col("rank").alias("old")), "node")
@@ -231,14 +236,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
 def account_pagerank(fact: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of accounts over transfers weighted by row count."""
-    keyed = fact.select("from_account_sk", "to_account_sk")
+    keyed = fact.groupBy("from_account_sk", "to_account_sk").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")).checkpoint(eager=True)
     nodes = (keyed.select(F.col("from_account_sk").alias("node"))
              .unionByName(keyed.select(F.col("to_account_sk").alias("node")))
              .filter(F.col("node").isNotNull()).distinct())
     edges = (keyed.filter(F.col("from_account_sk").isNotNull() & F.col("to_account_sk").isNotNull()
                           & (F.col("from_account_sk") != F.col("to_account_sk")))
-             .groupBy(F.col("from_account_sk").alias("src"), F.col("to_account_sk").alias("dst"))
-             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+             .select(F.col("from_account_sk").alias("src"), F.col("to_account_sk").alias("dst"), "weight"))
     return pagerank(nodes, edges, damping).select(
         F.col("node").alias("bank_account_sk"), F.col("rank").alias("pagerank"))
 

@@ -119,7 +119,7 @@ def test_pagerank_matches_power_iteration(spark):
     node_df = spark.createDataFrame([(x,) for x in nodes], "node string")
     edges = spark.createDataFrame([(a, b, w) for (a, b), w in weighted.items()],
                                   "src string, dst string, weight double")
-    got = {row[0]: row[1] for row in graph.pagerank(node_df, edges).collect()}
+    got = {row[0]: row[1] for row in graph.pagerank(node_df, edges, links_per_part=2).collect()}
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for x in nodes:
         assert got[x] == pytest.approx(r[idx[x]], rel=1e-6, abs=1e-9)
