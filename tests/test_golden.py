@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs, schemas
 from ledgerflow.operators.suite import row_rules_report
+from ledgerflow.plans import daily
+from ledgerflow.plans.storage import Warehouse
+from ledgerflow.sources import files
+from ledgerflow.sources.tables import read_source_dir
 
 ACCOUNTS = [
     ("North Bank #1", "10", "A1", "E1", "Alpha"),
@@ -195,3 +199,36 @@ def test_row_rules_count_every_kind_of_fault(spark):
     found = {(r["column_name"], r["rule"]): r["failures"] for r in row_rules_report(faults, "t", rules).collect()}
     assert found == {("format", "not_null"): 1, ("format", "accepted_values"): 1, ("hour", "hour_range"): 2,
                      ("minute", "minute_range"): 2, ("minute", "at_least_zero"): 1, ("day", "date_format"): 3}
+
+
+def test_load_from_original_files_equals_parquet(spark, golden_dir, tmp_path):
+    files_in = {
+        "transfers.csv": [",".join(schemas.TRANSFER_FIELDS), *(T[k] for k in sorted(T))],
+        "accounts.csv": [",".join(schemas.ACCOUNT_CSV_HEADER), *map(",".join, ACCOUNTS)],
+        "attempts_a.txt": ATTEMPT_TEXT,
+        "currencies.csv": ["currency", "US Dollar", "Euro", "Yen", "Bitcoin"],
+        "formats.csv": ["payment_format,description", "ACH,a", "Wire,w", "Cash,c", "Reinvestment,r", "Bitcoin,b"],
+    }
+    for name, lines in files_in.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    from_files = files.read_source_files(spark, *(str(tmp_path / name) for name in files_in))
+    loaded = {}
+    for name, raw in {"files": from_files, "parquet": read_source_dir(spark, golden_dir)}.items():
+        wh = Warehouse(spark, str(tmp_path / name))
+        daily.daily_refresh(wh, "2022-09-01", raw=raw)
+        loaded[name] = {t: rows(wh.read(t)) for t in daily.DATED_TABLES + daily.STATIC_TABLES if "date" not in t}
+    assert loaded["files"] == loaded["parquet"]
+    assert len(loaded["files"][daily.FACT]) == 4
+
+
+def test_text_lines_are_numbered_across_splits(spark, tmp_path):
+    lines = [f"line {i}" if i % 7 else "" for i in range(1, 3001)]
+    (tmp_path / "a.txt").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        table = files.scan_attempt_table(spark, str(tmp_path))
+        got = sorted((r["line_no"], r["line"]) for r in table.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == list(enumerate(lines, 1))
