@@ -102,35 +102,40 @@ def _trim_acyclic(edges: DataFrame) -> DataFrame:
     return current
 
 
+def _paths_from_smallest(edges: DataFrame, max_hops: int) -> list[DataFrame]:
+    """Simple paths of 1 to ``max_hops`` edges whose first node is their
+    smallest, one DataFrame ``(start, last, nodes)`` per number of edges."""
+    step = edges.select(F.col("src").alias("x_src"), F.col("dst").alias("x_dst"))
+    paths = [edges.filter(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("start"), F.col("dst").alias("last"), F.array("src", "dst").alias("nodes"))]
+    while len(paths) < max_hops:
+        longer = (paths[-1].join(step, F.col("last") == F.col("x_src"))
+                  .filter((F.col("x_dst") > F.col("start")) & ~F.array_contains("nodes", F.col("x_dst")))
+                  .select("start", F.col("x_dst").alias("last"), F.array_append("nodes", F.col("x_dst")).alias("nodes")))
+        paths.append(longer.checkpoint(eager=True))
+    return paths
+
+
 def directed_cycles(edges: DataFrame, min_len: int = 2, max_len: int = 6) -> DataFrame:
     """Simple directed cycles of ``min_len`` to ``max_len`` distinct nodes.
 
-    Paths start at their smallest node and only extend to larger nodes not
-    yet on the path, so each cycle is produced once, listed from its smallest
-    node in edge direction.  Returns (accounts array, length).
+    A cycle is the one way of joining two paths that leave its smallest node,
+    one along the edges and one against them, and meet half way.  So no path
+    is longer than half a cycle, which keeps their number low around hubs.
+    Returns (accounts array, length), listed from the smallest node in edge
+    direction.
     """
     e = _trim_acyclic(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    step = e.select(F.col("src").alias("x_src"), F.col("dst").alias("x_dst"))
-    back = e.select(F.col("src").alias("c_src"), F.col("dst").alias("c_dst"))
-    paths = e.filter(F.col("src") < F.col("dst")).select(
-        F.col("src").alias("start"), F.col("dst").alias("last"),
-        F.array("src", "dst").alias("nodes"))
-    found = []
-    for length in range(2, max_len + 1):
-        closing = (paths.join(back, (F.col("last") == F.col("c_src")) & (F.col("c_dst") == F.col("start")))
-                   .select(F.col("nodes").alias("accounts")))
-        if length >= min_len:
-            found.append(closing.select("accounts", F.lit(length).alias("length")))
-        if length == max_len:
-            break
-        paths = (paths.join(step, F.col("last") == F.col("x_src"))
-                 .filter((F.col("x_dst") > F.col("start")) & ~F.array_contains(F.col("nodes"), F.col("x_dst")))
-                 .select("start", F.col("x_dst").alias("last"),
-                         F.concat(F.col("nodes"), F.array(F.col("x_dst"))).alias("nodes")))
-        paths = paths.checkpoint(eager=True)
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
+    along = _paths_from_smallest(e, (max_len + 1) // 2)
+    against = _paths_from_smallest(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), max_len // 2)
+    inner = lambda nodes: F.slice(nodes, F.lit(2), F.size(nodes) - 2)
+    out = None
+    for length in range(min_len, max_len + 1):
+        back = against[length // 2 - 1].withColumnRenamed("nodes", "back")
+        found = (along[(length + 1) // 2 - 1].join(back, ["start", "last"])
+                 .filter(~F.arrays_overlap(inner("nodes"), inner("back")))
+                 .select(F.concat("nodes", F.reverse(inner("back"))).alias("accounts"), F.lit(length).alias("length")))
+        out = found if out is None else out.unionByName(found)
     return out
 
 
