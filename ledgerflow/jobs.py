@@ -396,13 +396,15 @@ def account_drillthrough(spark: SparkSession, source_dir: str, accounts=None) ->
     if accounts is None:
         chosen = (fact.filter(F.col("is_laundering"))
                   .select(F.col("from_account").alias("account_number"),
-                          F.col("from_bank").alias("bank_id")).distinct())
+                          F.col("from_bank").alias("bank_id")).distinct().checkpoint(eager=True))
     elif isinstance(accounts, DataFrame):
         chosen = accounts
     else:
         chosen = spark.createDataFrame(list(accounts), "account_number string, bank_id bigint")
-    return reports.account_drillthrough(marts.account_currency_summary(fact),
-                                        marts.account_activity_summary(fact), chosen)
+    # Both summaries are computed from the chosen accounts' transfers only.
+    theirs = reports.transfers_of(fact, chosen).checkpoint(eager=True)
+    return reports.account_drillthrough(marts.account_currency_summary(theirs),
+                                        marts.account_activity_summary(theirs), chosen)
 
 
 def bank_flow_named(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,6 +62,22 @@ def currency_trend(hourly: DataFrame) -> DataFrame:
                  exact_sum(F.col("total_transferred")).alias("total_transferred")))
 
 
+def _chosen_keys(chosen: DataFrame) -> DataFrame:
+    """``chosen(account_number, bank_id)`` with the key that transfers give these accounts."""
+    bank = F.col("bank_id").cast("bigint")
+    return chosen.select(account_key(F.col("account_number"), bank).alias("bank_account_sk"),
+                         "account_number", bank.alias("bank_id")).distinct()
+
+
+def transfers_of(fact: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The transfers that a chosen account sent or received."""
+    key = _chosen_keys(chosen).select("bank_account_sk").filter("bank_account_sk is not null").distinct()
+    sent = key.select(F.col("bank_account_sk").alias("from_account_sk"), F.lit(True).alias("sent_by_chosen"))
+    received = key.select(F.col("bank_account_sk").alias("to_account_sk"), F.lit(True).alias("received_by_chosen"))
+    return (fact.join(sent, "from_account_sk", "left").join(received, "to_account_sk", "left")
+            .filter(F.coalesce("sent_by_chosen", "received_by_chosen")).select(*fact.columns))
+
+
 def account_drillthrough(currency_summary: DataFrame, activity: DataFrame,
                          chosen: DataFrame) -> DataFrame:
     """Currency rows of chosen accounts with that day's activity counts.
@@ -69,9 +85,7 @@ def account_drillthrough(currency_summary: DataFrame, activity: DataFrame,
     ``chosen`` has (account_number, bank_id integer); its keys are computed
     the way transfers key accounts.
     """
-    keys = chosen.select(account_key(F.col("account_number"), F.col("bank_id").cast("bigint"))
-                         .alias("bank_account_sk"),
-                         "account_number", F.col("bank_id").cast("bigint").alias("bank_id")).distinct()
+    keys = _chosen_keys(chosen)
     counts = activity.select("bank_account_sk", "transaction_date", "transactions_sent",
                              "transactions_received", "laundering_txn_count")
     return (currency_summary.join(keys, "bank_account_sk")
