@@ -360,28 +360,38 @@ def check_currency_summary_reconciles(spark: SparkSession, source_dir: str) -> D
 # --------------------------------------------------------------- reports ---
 
 
-def payment_format_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.payment_format_analysis(Layers.from_dir(spark, source_dir).fact())
+# The dashboard's reports read the stored tables of the warehouse at ``root``
+# when it is given, and compute what they need from the raw inputs otherwise.
 
 
-def pattern_type_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.pattern_type_rollup(Layers.from_dir(spark, source_dir).dim_patterns)
+def _fact_at(spark: SparkSession, source_dir: str, root: str | None) -> DataFrame:
+    return Warehouse(spark, root).read(daily.FACT) if root else full_fact(spark, source_dir)
+
 
+def _hourly_at(spark: SparkSession, source_dir: str, root: str | None) -> DataFrame:
+    if root:
+        return Warehouse(spark, root).read(daily.HOURLY)
+    return marts.hourly_transaction_patterns(full_fact(spark, source_dir))
 
-def _hourly_all(spark, source_dir):
-    return marts.hourly_transaction_patterns(Layers.from_dir(spark, source_dir).fact())
 
+def payment_format_analysis(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return reports.payment_format_analysis(_fact_at(spark, source_dir, root))
 
-def hourly_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hourly_heatmap(_hourly_all(spark, source_dir))
 
+def pattern_type_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pattern_type_rollup(Layers.from_dir(spark, source_dir).dim_patterns)
 
-def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.overview_kpis(_hourly_all(spark, source_dir))
 
+def hourly_heatmap(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return reports.hourly_heatmap(_hourly_at(spark, source_dir, root))
 
-def currency_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.currency_trend(_hourly_all(spark, source_dir))
+
+def overview_kpis(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return reports.overview_kpis(_hourly_at(spark, source_dir, root))
+
+
+def currency_trend(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return reports.currency_trend(_hourly_at(spark, source_dir, root))
 
 
 def account_drillthrough(spark: SparkSession, source_dir: str, accounts=None) -> DataFrame:
@@ -407,9 +417,9 @@ def account_drillthrough(spark: SparkSession, source_dir: str, accounts=None) ->
                                         marts.account_activity_summary(theirs), chosen)
 
 
-def bank_flow_named(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers.from_dir(spark, source_dir)
-    return reports.bank_flow_named(marts.bank_flow_matrix(layers.fact()), layers.dim_banks)
+def bank_flow_named(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    banks = Warehouse(spark, root).read("dim_banks") if root else Layers.from_dir(spark, source_dir).dim_banks
+    return reports.bank_flow_named(marts.bank_flow_matrix(_fact_at(spark, source_dir, root)), banks)
 
 
 def cross_currency_pair_flow(spark: SparkSession, source_dir: str) -> DataFrame:

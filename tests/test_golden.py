@@ -232,3 +232,11 @@ def test_text_lines_are_numbered_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == list(enumerate(lines, 1))
+
+
+def test_reports_read_a_warehouse(spark, golden_dir, tmp_path):
+    jobs.backfill_range(spark, golden_dir, "2022-09-01", "2022-09-02", root=str(tmp_path))
+    for report in (jobs.payment_format_analysis, jobs.hourly_heatmap, jobs.overview_kpis, jobs.currency_trend,
+                   jobs.bank_flow_named):
+        stored = report(spark, "no such folder", root=str(tmp_path))
+        assert rows(stored) == rows(report(spark, golden_dir)), report.__name__
