@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit, clean, marts, star
 from ledgerflow.plans.storage import DATE_COLUMN, Warehouse
+from ledgerflow.session import shared_root
 from ledgerflow.sources import attempts, bronze, seeds
 from ledgerflow.sources.tables import RawInputs
 
@@ -62,6 +63,7 @@ KEYS = {
 BACKFILL_RUNS = "_control/backfill_runs"
 BACKFILL_DAYS = "_control/backfill_days"
 LAST_LOAD = "_control/last_load"
+UNORDERED_DAYS = "_control/unordered_days"
 PATTERN_KEY_REPORT = "_reports/pattern_key_collisions"
 DEDUP_REPORT = "_reports/transfer_dedup_audit"
 
@@ -93,19 +95,47 @@ def land_bronze(raw: RawInputs, wh: Warehouse) -> DataFrame:
     return bronze.read_bronze_transfers(wh.spark, wh.path(BRONZE_TRANSFERS))
 
 
+def _per_landing_day(rows: DataFrame) -> DataFrame:
+    """Number and checksum of the rows landed on each day, NULL included."""
+    return rows.groupBy(F.to_date("landed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("checksum"))
+
+
+def missing_transfers(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that ``landed`` lacks, whatever their landing time; a row that
+    ``rows`` repeats more often than ``landed`` comes as often as it lacks.
+
+    Landing days whose number and checksum of rows agree are not compared row
+    by row, so history is scanned but not shuffled.
+    """
+    known = _per_landing_day(landed).select(F.col("day").alias("known_day"), F.struct("rows", "checksum").alias("known"))
+    differing = _per_landing_day(rows).join(known, F.col("day").eqNullSafe(F.col("known_day")), "left").where(
+        ~F.struct("rows", "checksum").eqNullSafe(F.col("known")))
+    days = [r[0] for r in differing.select("day").collect()]
+    day = F.to_date("landed_at")
+    differs = F.coalesce(day.isin([d for d in days if d is not None]), F.lit(None in days))
+    return rows.where(differs).exceptAll(landed.where(differs))
+
+
 def land_new_transfers(raw: RawInputs, wh: Warehouse) -> None:
-    """Append the raw transfers that landed after the newest stored ones.
+    """Append the raw transfers that the stored ones lack.
 
-    The landing time is a column of the raw table, so its filter reaches the
-    scan and history is not read again.  Rows without a landing time are taken
-    by the first landing only.
+    Rows may appear late with an old landing time or with none.  Their event
+    days are noted for the next :func:`reload_late_days`, which could not tell
+    them by landing time.
     """
-    rows = raw.transfers
+    rows = bronze.with_event_date(raw.transfers)
     if wh.exists(BRONZE_TRANSFERS):
-        newest = read_bronze(wh).agg(F.max("landed_at").cast("string")).first()[0]
-        if newest is not None:
-            rows = rows.filter(F.col("landed_at") > F.lit(newest).cast("timestamp_ntz"))
-    bronze.write_bronze_transfers(bronze.with_event_date(rows), wh.path(BRONZE_TRANSFERS), mode="append")
+        landed = read_bronze(wh)
+        newest = landed.agg(F.max("landed_at").alias("newest"))
+        shared_root(wh.spark)
+        rows = missing_transfers(rows, landed).checkpoint()
+        if rows.isEmpty():
+            return
+        (rows.join(newest, F.col("landed_at") > F.col("newest"), "left_anti").where("event_date is not null")
+         .select("event_date").distinct().write.mode("append").parquet(wh.path(UNORDERED_DAYS)))
+    bronze.write_bronze_transfers(rows, wh.path(BRONZE_TRANSFERS), mode="append")
 
 
 def land_static_inputs(raw: RawInputs, wh: Warehouse) -> None:
@@ -399,7 +429,8 @@ def dated_counts(wh: Warehouse, start, end) -> DataFrame:
 
 def reload_late_days(wh: Warehouse, since, raw: RawInputs | None = None) -> DataFrame:
     """Reload every event day with rows landed after ``since`` from landed
-    bronze, after landing what is new in ``raw``.
+    bronze, after landing what is new in ``raw``, and every day that has got
+    rows with an older landing time or none since the last reload.
 
     Returns (transaction_date, fact_rows) for the reloaded days, 0 for a day
     without fact rows, and records the newest landing instant as the next
@@ -410,12 +441,17 @@ def reload_late_days(wh: Warehouse, since, raw: RawInputs | None = None) -> Data
         land_new_transfers(raw, wh)
     rows = read_bronze(wh)
     landed = rows.filter(F.col("landed_at") > F.lit(since).cast("timestamp_ntz"))
-    days = sorted(r[0] for r in landed.filter(F.col("event_date").isNotNull())
-                  .select("event_date").distinct().collect())
+    late = landed.filter(F.col("event_date").isNotNull()).select("event_date")
+    unordered = wh.exists(UNORDERED_DAYS)
+    if unordered:
+        late = late.unionByName(wh.read(UNORDERED_DAYS))
+    days = sorted(r[0] for r in late.distinct().collect())
     newest = rows.agg(F.max("landed_at").alias("last_load"))
     if days:
         load_days(wh, days, load_static(wh, raw=raw))
     newest.write.mode("overwrite").parquet(wh.path(LAST_LOAD))
+    if unordered:
+        spark.createDataFrame([], "event_date date").write.mode("overwrite").parquet(wh.path(UNORDERED_DAYS))
     reloaded = spark.createDataFrame([(d,) for d in days], f"{DATE_COLUMN} date")
     if not days or not wh.exists(FACT):
         return reloaded.withColumn("fact_rows", F.lit(0).cast("bigint"))

@@ -171,6 +171,21 @@ def test_restatement_empties_its_old_mart_group(spark, tmp_path):
     assert daily.read_bronze(wh).count() == 2
 
 
+def test_rows_with_old_or_no_landing_time_are_loaded(spark, tmp_path):
+    wh, source = Warehouse(spark, str(tmp_path)), data_dir("odd")
+    at = dt.datetime(2022, 9, 5, 5)
+    first = ("2022/09/05 04:05", "8000F4580", "ACH", at)
+    late = [("2022/09/03 04:05", "8000F4581", "ACH", at), ("2022/09/03 04:06", "8000F4582", "ACH", None),
+            ("2022/09/04 04:05", "8000F4583", "ACH", dt.datetime(2022, 9, 4, 5)), first]
+    daily.daily_refresh(wh, "2022-09-05", raw=made_up_inputs(spark, source, [first]))
+    for _ in range(2):
+        daily.daily_refresh(wh, "2022-09-05", raw=made_up_inputs(spark, source, [first, *late]))
+        assert daily.read_bronze(wh).count() == 5
+    got = daily.reload_late_days(wh, "2022-09-06 00:00:00", raw=made_up_inputs(spark, source, [first, *late]))
+    assert {tuple(r) for r in got.collect()} == {(dt.date(2022, 9, 3), 2), (dt.date(2022, 9, 4), 1), (dt.date(2022, 9, 5), 1)}
+    assert daily.reload_late_days(wh, "2022-09-06 00:00:00").count() == 0
+
+
 def test_resume_redoes_what_its_own_run_left(spark, tmp_path):
     wh, source = Warehouse(spark, str(tmp_path)), data_dir("odd")
     rows = [(f"2022/09/0{d} 04:05", "8000F4580", "ACH", dt.datetime(2022, 9, d, 5)) for d in (3, 4)]
