@@ -169,6 +169,22 @@ def test_license_notices(spark):
     assert all(name in found[i] for i, name in enumerate(licenses.NOTICES)) and found[99] == found[98] == set()
 
 
+def test_license_texts_with_small_edits(spark):
+    """Standard texts and headers with words changed by the test, each between made-up prose."""
+    rng, rows, names = random.Random(7), [], []
+    for name, text in licenses.standard_templates():
+        words = text.split()
+        if len(words) > 60:
+            for i in range(30, len(words), 60):
+                # A version number stays, for it tells licenses apart.
+                words[i] = words[i] if words[i][0].isdigit() else "edited"
+            names.append(name)
+            rows.append((len(rows), prose(rng, 50) + "\n" + " ".join(words) + "\n" + prose(rng, 300)))
+    got = rows_of(licenses.with_license_notices(spark.createDataFrame(rows, "id long, text string")))
+    assert {r["id"]: {n["license"] for n in r["notices"]} for r in got} == {i: {n} for i, n in enumerate(names)}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= set(names)
+
+
 def test_compact_windows_equal_brute_force():
     rng = np.random.default_rng(0)
     for _ in range(200):
