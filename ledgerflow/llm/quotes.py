@@ -2,9 +2,13 @@
 
 Replies quote earlier messages in lines that begin with ``>``, one mark per level.
 Consecutive lines of one level form a passage.  What a message says itself is its
-lines without a mark.  A passage is normalised (letters and digits only, lower case)
-and hashed, and joined to the messages of its conversation that say exactly that.
-A message answers the latest earlier message that its outermost quote repeats.
+lines without a mark.  A passage, each of its paragraphs and each of its lines are
+normalised (letters and digits only, lower case) and hashed, and joined to the messages
+of their conversation that say exactly that, as a whole, in a run of lines between
+quotes, in a paragraph or in a line.  So replies that quote a part, or answer between
+quoted lines, are linked too.  A message answers the earlier message that its outermost
+known quote repeats; whole passages count before paragraphs and these before lines,
+and then the latest message before others.
 
 Only DataFrame functions are used.  The depth of each message comes from pointer
 jumping, which doubles its steps every round, so a chain of thousands of replies takes
@@ -24,6 +28,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import read_table, stored
 
 _MARKS = r"^((?:[ \t]*>)+)"
+# Turns looked through at once for the latest original; a line that a long conversation repeats spreads over tasks.
+TURNS_AT_ONCE = 256
 
 
 def quoted_lines(text: Column) -> Column:
@@ -41,18 +47,25 @@ def _at_level(lines: str, level: int) -> Column:
 def passage_hash(text: Column) -> Column:
     """Hash of the normalised passage; NULL where no letter or digit is left."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    return F.when(F.length(F.trim(plain)) > 0, F.md5(F.trim(plain)))
+    return F.when(F.length(F.trim(plain)) > 0, F.unhex(F.md5(F.trim(plain))))
+
+
+def part_hashes(text: Column) -> Column:
+    """``(part, hash)`` of a passage (part 0), its paragraphs (1) and its lines (2)."""
+    parts = [F.transform(pieces, lambda x, n=n: F.struct(F.lit(n).alias("part"), passage_hash(x).alias("hash"))) for n, pieces in enumerate(
+        [F.array(text), F.filter(F.split(text, r"\n(?:[ \t]*\n)+"), lambda x: x != text), F.filter(F.split(text, "\n"), lambda x: x != text)])]
+    return F.filter(F.concat(*parts), lambda x: x["hash"].isNotNull())
 
 
 def passages(lines: str) -> Column:
-    """The quoted passages of a message: arrays of consecutive lines of one level, as ``(level, text)``."""
+    """The passages of a message: arrays of consecutive lines of one level, as ``(level, line)``; its own have level 0."""
     start = F.array().cast("array<struct<level: int, line: string>>")
     grown = F.aggregate(lines, start, lambda acc, x: F.when(
         (F.size(acc) > 0) & (F.element_at(acc, -1)["level"] == x["level"]),
         F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(
             x["level"].alias("level"), F.concat(F.element_at(acc, -1)["line"], F.lit("\n"), x["line"]).alias("line")))))
         .otherwise(F.concat(acc, F.array(F.struct(x["level"].alias("level"), x["line"].alias("line"))))))
-    return F.filter(grown, lambda p: p["level"] > 0)
+    return grown
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -64,20 +77,33 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     one it answers.
     """
     lines = (messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines"))
-             .withColumn("quotes", passages("lines")).withColumn("text", F.trim(_at_level("lines", 0))))
-    rows = stored(lines.select("conv_id", "turn", "role", "text", F.size("quotes").alias("n_quotes"), passage_hash(
-        F.col("text")).alias("says"), F.array_distinct(F.transform(F.filter("quotes", lambda p: p["level"] == 1),
-                                                                   lambda p: passage_hash(p["line"]))).alias("quoted")))
+             .withColumn("passages", passages("lines")).withColumn("text", F.trim(_at_level("lines", 0))))
+    own = F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["line"])
+    quotes = F.filter("passages", lambda p: p["level"] > 0)
+    rows = stored(lines.select(
+        "conv_id", "turn", "role", "text", F.size(quotes).alias("n_quotes"),
+        F.array_distinct(F.transform(F.flatten(F.transform(F.array_distinct(F.concat(F.array("text"), own)), part_hashes)),
+                                     lambda x: x["hash"])).alias("says"),
+        F.flatten(F.transform(quotes, lambda p: F.transform(part_hashes(p["line"]), lambda x: F.struct(
+            (p["level"] * 3 + x["part"]).alias("rank"), x["hash"].alias("hash"))))).alias("quoted")))
     keyed = rows.where("conv_id is not null and turn is not null")
+    turn_type = keyed.schema["turn"].dataType
     # Originals and quotes of one passage side by side in turn order: the last original before a quote is the one meant.
-    said = keyed.where("says is not null").select("conv_id", "turn", F.col("says").alias("hash"), F.col("turn").alias("original"))
-    asked = (keyed.select("conv_id", "turn", F.explode("quoted").alias("hash")).where("hash is not null").distinct()
-             .withColumn("original", F.lit(None).cast(keyed.schema["turn"].dataType)))
-    earlier = (Window.partitionBy("conv_id", "hash").orderBy("turn")
+    said = (keyed.select("conv_id", "turn", F.explode("says").alias("hash")).distinct()
+            .select("conv_id", "turn", "hash", F.lit(None).cast("int").alias("rank"), F.col("turn").alias("original")))
+    asked = (keyed.select("conv_id", "turn", F.explode("quoted").alias("q")).groupBy("conv_id", "turn", F.col("q.hash").alias("hash"))
+             .agg(F.min("q.rank").alias("rank")).withColumn("original", F.lit(None).cast(turn_type)))
+    # Only what is quoted somewhere in the conversation needs its originals.
+    said = said.join(asked.select("conv_id", "hash").distinct(), ["conv_id", "hash"], "left_semi").select(*asked.columns)
+    both = stored(said.unionByName(asked).withColumn("span", F.floor(F.col("turn") / TURNS_AT_ONCE)))
+    before = (both.groupBy("conv_id", "hash", "span").agg(F.max("original").alias("latest")).withColumn("before", F.max("latest").over(
+        Window.partitionBy("conv_id", "hash").orderBy("span").rowsBetween(Window.unboundedPreceding, -1))).where("before is not null").drop("latest"))
+    earlier = (Window.partitionBy("conv_id", "hash", "span").orderBy("turn")
                .rangeBetween(Window.unboundedPreceding, -1))
-    found = (said.distinct().unionByName(asked).withColumn("found", F.max("original").over(earlier))
-             .where("original is null and found is not null"))
-    parents = stored(found.groupBy("conv_id", "turn").agg(F.max("found").alias("reply_to")))
+    found = (both.withColumn("inside", F.max("original").over(earlier)).where("original is null")
+             .join(before, ["conv_id", "hash", "span"], "left").withColumn("found", F.coalesce("inside", "before"))
+             .where("found is not null"))
+    parents = stored(found.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("rank"), "found"))["found"].alias("reply_to")))
 
     # Pointer jumping: `up` lies `steps` replies above a message.  Only messages that have
     # not reached the start of their thread take part in the next round.

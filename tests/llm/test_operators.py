@@ -255,6 +255,17 @@ def test_quotes_link_to_what_they_answer(spark):
     assert all(got[3, i]["depth"] == i and got[3, i]["thread"] == 0 for i in range(40))
 
 
+def test_partial_interleaved_and_nested_quotes_link(spark):
+    """A conversation made up for this test."""
+    rows = [(0, "First point.\nIt is long.\n\nSecond point."), (1, "> Second point.\nAgreed"),
+            (2, "On Monday they wrote:\n> First point.\n> It is long.\nTrue\n> Second point.\nFalse"),
+            (3, "> On Monday they wrote:\n> > First point.\n> > It is long.\n> True\nWhy?"),
+            (4, "> never said here\n> > Agreed\nHm"), (5, "> It is long.\nShort"), (900, "> Why?\nSo"), (901, "> Second point.\nLate")]
+    got = {r["turn"]: r["reply_to"] for r in rows_of(quotes.link_quotes(
+        spark.createDataFrame(rows, "turn int, text string").select(F.lit(1).alias("conv_id"), "turn", F.lit("user").alias("role"), "text")))}
+    assert got == {0: None, 1: 0, 2: 0, 3: 2, 4: 1, 5: 0, 900: 3, 901: 0}
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert simhash.near_duplicate_documents(none).count() == 0
