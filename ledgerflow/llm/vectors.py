@@ -4,9 +4,9 @@ Vectors are dealt to shards at random.  Each shard gets a graph: every vector is
 to its nearest neighbours in both directions and to a few random ones, and sparser upper
 layers lead a search quickly to the right region.  Every vector queries every shard with
 a beam of candidates.  A beam that holds linked vectors only is widened until it also
-holds others, so no number of links is cut off.  For a sample of queries the shard is
-searched exhaustively; while the audit finds less than ``RECALL`` of their links, all
-beams are widened.  Links are verified by cosine in double precision.
+holds others, so no number of links is cut off.  The shard is searched exhaustively for random
+queries until ``AUDITED`` of them have links to other vectors, or for all; while beams
+find less than ``RECALL`` of those links, each query counting alike, all are widened.  Links are verified by cosine in double precision.
 
 Equal vectors are one class, searched once and counted by their number.  Tasks return,
 per vector, the number of links and one edge into its group, never all pairs.
@@ -30,7 +30,7 @@ RECALL = 0.98
 # Shards there are at least, and vectors in a shard or a block of queries at most (about).
 SHARDS, SHARD_ROWS = 8, 50_000
 NEIGHBOURS, RANDOM_LINKS, BEAM = 12, 4, 48
-AUDITED = 64
+AUDITED = 256
 
 
 def _nearest(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -130,17 +130,36 @@ class SmallWorld:
         return np.maximum(beam, 0), sims
 
 
-def linked_nodes(graph: SmallWorld, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (query, node) with similarity of at least ``cosine``."""
+def audited_queries(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Random queries with links to other vectors, and how many each has, by exhaustive search."""
+    order = np.random.default_rng(1).permutation(len(queries))
+    picked, truth, count = [order[:0]], [order[:0]], 0
+    step = max(1, 4_000_000 // len(vectors))
+    for i in range(0, len(order), step):
+        part = order[i:i + step]
+        close = queries[part].astype(np.float32) @ vectors.T >= floor
+        itself = np.flatnonzero(own[part] >= 0)
+        close[itself, own[part[itself]]] = False
+        links = close.sum(axis=1)
+        picked.append(part[links > 0])
+        truth.append(links[links > 0])
+        count += len(picked[-1])
+        if count >= AUDITED:
+            break
+    return np.concatenate(picked)[:AUDITED], np.concatenate(truth)[:AUDITED]
+
+
+def linked_nodes(graph: SmallWorld, queries: np.ndarray, cosine: float, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs (query, node) with similarity of at least ``cosine``.  ``own`` has
+    the node that is the query itself, or -1."""
     # Single precision finds candidates; the margin keeps those that rounding puts just below.
     floor, n = cosine - 1e-5, len(graph.vectors)
-    rng = np.random.default_rng(1)
-    audited = rng.choice(len(queries), min(AUDITED, len(queries)), replace=False)
-    truth = (queries[audited].astype(np.float32) @ graph.vectors.T >= floor).sum(axis=1)
+    audited, truth = audited_queries(graph.vectors, queries, own, floor)
     beam = BEAM
-    while beam < n:
-        _, sims = graph.search(queries[audited], beam)
-        if np.minimum((sims >= floor).sum(axis=1), truth).sum() >= RECALL * np.minimum(truth, beam).sum():
+    while beam < n and len(audited):
+        nodes, sims = graph.search(queries[audited], beam)
+        found = ((sims >= floor) & (nodes != own[audited, None])).sum(axis=1)
+        if np.minimum(1, found / np.minimum(truth, beam - 1)).mean() >= RECALL:
             break
         beam *= 2
     left, pairs = np.arange(len(queries)), []
@@ -167,7 +186,9 @@ def _search_shard(cosine: float):
         stored_here, asks = np.flatnonzero(~frame["query"]), np.flatnonzero(frame["query"])
         if not len(stored_here) or not len(asks):
             return pd.DataFrame({"id": ids[:0], "links": copies[:0], "root": ids[:0]})
-        q, k = linked_nodes(SmallWorld(vectors[stored_here]), vectors[asks], cosine)
+        place = {vec: at for at, vec in enumerate(ids[stored_here].tolist())}
+        own = np.array([place.get(vec, -1) for vec in ids[asks].tolist()])
+        q, k = linked_nodes(SmallWorld(vectors[stored_here]), vectors[asks], cosine, own)
         q, k = asks[q], stored_here[k]
         true = np.einsum("id,id->i", vectors[q], vectors[k]) >= cosine
         true &= ids[q] != ids[k]

@@ -242,6 +242,27 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["component_id"] == 1 for i in range(200, 220))
 
 
+def test_rare_links_widen_narrow_beams():
+    """Ten pairs among 3000 vectors, in a graph made to find only the query itself with narrow beams."""
+    m = np.random.default_rng(3).normal(size=(3000, 32))
+    m[10:20] = m[:10] + 0.01
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+
+    class Narrow:
+        vectors = m.astype(np.float32)
+
+        def search(self, queries, beam):
+            sims = queries.astype(np.float32) @ self.vectors.T
+            nodes = np.argsort(-sims, axis=1)[:, :beam]
+            sims = np.take_along_axis(sims, nodes, 1)
+            if beam < 2 * vectors.BEAM:
+                sims[:, 1:] = -1
+            return nodes, sims
+
+    q, k = vectors.linked_nodes(Narrow(), m, 0.95, np.arange(3000))
+    assert {(a, b) for a, b in zip(q.tolist(), k.tolist()) if a < b} == {(i, i + 10) for i in range(10)}
+
+
 def test_quotes_link_to_what_they_answer(spark):
     """A conversation made up for this test."""
     rows = [(1, 0, "Hello there.\nHow are you?"), (1, 1, "> Hello there.\n> How are you?\nFine"),
