@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerflow.session import shared_root
 
@@ -48,24 +49,40 @@ def bound_text_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(TEXT_ROWS_PER_BATCH))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def without_fields(df: DataFrame, *names: str) -> list[StructField]:
+    """The fields of ``df`` other than those called ``names``, in upper or lower case."""
+    left_out = {n.lower() for n in names}
+    return [f for f in df.schema.fields if f.name.lower() not in left_out]
+
+
 def with_computed(df: DataFrame, source: str, make: Callable, fields: str) -> DataFrame:
     """``df`` with more columns, computed in Python from the column ``source``.
 
     ``make()`` runs once per task and returns a function from a list of values to
-    one list per new column.  Every other column passes through as Arrow data.
+    one list per new column.  Every other column passes through as Arrow data.  New
+    columns replace those of their name.
     """
     added = StructType.fromDDL(fields)
     types = to_arrow_schema(added)
+    passed = without_fields(df, *added.names)
+    names = [f.name for f in passed]
 
     def run(batches):
         compute = make()
         for batch in batches:
             columns = compute(batch.column(source).to_pylist())
             new = [pa.array(c, type=f.type) for c, f in zip(columns, types)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new],
-                                             names=[*batch.schema.names, *types.names])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *new], names=[*names, *types.names])
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, *added.fields]))
+    return df.mapInArrow(run, StructType([*passed, *added.fields]))
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -75,6 +92,39 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def vector_length(vectors: DataFrame) -> int:
+    """The commonest length of the arrays in ``embedding``, the longest of equally common ones; 0 if there are none."""
+    lengths = vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("length")).count()
+    first = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    return first["length"] if first else 0
+
+
+def finite_rows(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which arrays of ``column`` have ``length`` finite components, and those as rows of doubles."""
+    sizes = pc.fill_null(pc.list_value_length(column), -1).to_numpy(zero_copy_only=False)
+    values = column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+    fits = np.flatnonzero(sizes == length)
+    if len(fits) < len(sizes):
+        values = values[np.repeat(sizes == length, np.maximum(sizes, 0))]
+    rows = values.reshape(len(fits), length)
+    finite = np.isfinite(rows).all(axis=1)
+    return fits[finite], rows[finite]
+
+
+def summed_over_tasks(df: DataFrame, compute: Callable, size: int, kind: str) -> np.ndarray:
+    """The ``size`` numbers that ``compute(batches)`` returns in each task, added up.
+
+    ``kind`` is ``long`` or ``double``.  Only the sums reach the driver.
+    """
+    def run(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(compute(batches))], names=["at", "value"])
+
+    sums = df.mapInArrow(run, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    out = np.zeros(size, np.int64 if kind == "long" else np.float64)
+    out[sums["at"]] = sums["value"]
+    return out
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest index reachable from each of ``n`` nodes over edges ``a``-``b``."""
     label = np.arange(n)
