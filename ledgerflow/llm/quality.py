@@ -9,7 +9,7 @@ labelled documents turns the evidence into a calibrated score.
 
 Training pieces are lines, cut at the length of a window, that occur in documents of one
 kind only: a line that good and bad documents share says nothing about either.  At most
-``sample_documents`` labelled documents are used, and a bounded number of pieces of each
+``SAMPLE_DOCUMENTS`` labelled documents are used, and a bounded number of pieces of each
 kind.  Scoring reads every byte of every document.
 
 Defined results: a NULL or empty text is one empty window.  Labels that are NULL are not
@@ -82,15 +82,10 @@ def with_evidence(documents: DataFrame, dictionaries: tuple[bytes, bytes], name:
     return with_computed(documents, "text", make, f"{name} array<double>")
 
 
-def with_quality(documents: DataFrame, labelled: DataFrame, name: str = "quality_score",
-                 sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def with_quality(documents: DataFrame, labelled: DataFrame, name: str = "quality_score") -> DataFrame:
     """``documents`` with the column ``name``, a score from 0 to 1, learnt from
-    ``labelled(text, good)`` with good 0 or 1."""
+    ``labelled(text, good)`` with good 0 or 1, a sample of bounded size."""
     labelled = labelled.where("good in (0, 1) and text is not null")
-    known = labelled.count()
-    if known > sample_documents:
-        share = F.lit(int(sample_documents / known * 1_000_000))
-        labelled = labelled.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < share)
     labelled = stored(labelled.select("text", F.col("good").cast("int")))
     kinds = labelled.groupBy("good").count().collect()
     if len(kinds) < 2:
@@ -110,10 +105,13 @@ def _held_out(doc_id: str):
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, good`` of the labelled documents outside the held-out fifth."""
-    good = labels.where("quality is not null").select("doc_id", F.col("quality").alias("good"))
-    return documents.select("doc_id", "text").join(good, "doc_id").where(~_held_out("doc_id"))
+def labelled_texts(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``doc_id, text, good`` of labelled documents outside the held-out fifth: all, or
+    ``sample_documents`` at random when there are more.  The sample is drawn from the labels,
+    so it is small enough to be sent to the documents and no text is shuffled."""
+    good = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").alias("good"))
+    sample = stored(good.where(~_held_out("doc_id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents))
+    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
