@@ -2,7 +2,8 @@
 
 The vocabulary of a byte-level BPE tokenizer file is loaded into ``tiktoken``,
 which returns the same ids as the ``tokenizers`` library about ten times faster;
-the tests hold one against the other.
+the tests hold one against the other.  ``tiktoken`` fails on very long runs of white
+space, so texts that hold one are left to ``tokenizers``.
 
 Huge documents are cut into chunks that overlap, so that many tasks share one
 document and none holds it whole.  Neighbouring chunks are spliced at a position
@@ -22,11 +23,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerflow.llm.common import bound_text_batches, read_table, stored, with_computed
 
@@ -41,6 +44,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # All but the last of several white-space characters; white space at the end; a word with the one before it.
 _UNITS = re.compile(f"[{_WS}]+(?=[{_WS}][^{_WS}])|[{_WS}]+\\Z|[{_WS}]?[^{_WS}]+")
+_LONG_SPACE = re.compile(f"[{_WS}]{{10000}}")
 _BETWEEN_WORDS = re.compile(f"(?<=[^{_WS}])(?=[{_WS}][^{_WS}])")
 
 
@@ -53,6 +57,7 @@ class Encoder:
     """The ids of texts by a byte-level BPE tokenizer file."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         # Printable bytes stand for themselves in the file, the others for the characters from 256 on.
@@ -71,9 +76,18 @@ class Encoder:
             parts.append(text[start:cut.start()])
             start = cut.start()
         parts.append(text[start:])
-        encoded = [self.bpe.encode_to_numpy(p, allowed_special="all") for p in parts]
+        encoded = [self._encoded(p) for p in parts]
         return encoded[0] if len(encoded) == 1 else np.concatenate(encoded)
 
+    def _encoded(self, text: str) -> np.ndarray:
+        if _LONG_SPACE.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.bpe.encode_to_numpy(text, allowed_special="all")
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def units(self, text: str) -> list[str]:
         if self.special and self.special.search(text):
             return [u for i, part in enumerate(self.special.split(text))

@@ -9,7 +9,8 @@ not prove a boundary.  Readers cut the files at every such place in parallel.  E
 piece states where the record that it may start ends, which is where its successor
 must begin.  Following these links from the start of a file, in steps that double
 each round (pointer jumping), reaches the true records only.  Pieces that are never
-reached are payload, and are put back into the record in which they lie.
+reached are payload, and are put back into the record in which they lie.  The chain must
+end where the file does; an archive in which it doesn't is damaged and raises an error.
 
 Defined results: NULL html is an empty payload.  Empty payloads are equal to each
 other.  Pages without a ``page_id`` or with a repeated one get records of their own;
@@ -18,6 +19,8 @@ other.  Pages without a ``page_id`` or with a repeated one get records of their
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ CUT = END + MAGIC
 FILE_RECORDS = 50_000
 # Repeated payloads (about 100 bytes each) that are sent to every task at most; more are joined by a shuffle.
 BROADCAST_ROWS = 100_000
+# What a revisit record claims about its payload, by the name that the format gives it.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(value: Column) -> Column:
@@ -41,8 +46,11 @@ def base32_sha1(value: Column) -> Column:
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Write ``pages(page_id, url, html)`` as WARC files to the new folder ``path``."""
+def write_archives(pages: DataFrame, path: str, date: dt.datetime | None = None) -> None:
+    """Write ``pages(page_id, url, html)`` as WARC files to the new folder ``path``.
+
+    ``date`` is when the pages were captured, the present by default."""
+    written = (date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
                          payload.alias("payload"), base32_sha1(payload).alias("digest"))
@@ -58,8 +66,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     record = text(MAGIC, "WARC-Type: ", F.when(revisit, "revisit").otherwise("response"),
                   "\r\nWARC-Record-ID: <urn:page:", F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-                  ">\r\nWARC-Target-URI: ", F.col("url"), "\r\nWARC-Payload-Digest: sha1:", F.col("digest"),
-                  F.when(revisit, text("\r\nWARC-Refers-To: <urn:page:", F.col("original"), ">")).otherwise(""),
+                  ">\r\nWARC-Date: ", written, "\r\nWARC-Target-URI: ", F.col("url"), "\r\nWARC-Payload-Digest: sha1:", F.col("digest"),
+                  F.when(revisit, text("\r\nWARC-Refers-To: <urn:page:", F.col("original"), ">\r\nWARC-Profile: ", REVISIT_PROFILE)).otherwise(""),
                   "\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: ",
                   F.octet_length(block), END, block)
     (pages.join(originals, "digest", "left").select(record.alias("value")).write
@@ -67,14 +75,18 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The archives cut at every record start, real or not, with the place of each piece in its file."""
-    own = F.when(F.startswith("value", F.lit(MAGIC)), F.expr(f"substring(value, {len(MAGIC) + 1})"))
+    """The archives cut at every record start, real or not, with the place of each piece in its file.
+
+    The first piece of a file still has the bytes that start its record.  Other pieces may
+    begin with the same bytes, as payload, so ``starts`` only tells that they are there."""
+    block = F.col("_metadata.file_block_start")
     return (spark.read.option("lineSep", CUT).text(path)
-            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("nth"),
-                    # Only the first piece of a file still has the bytes that start a record.
-                    F.when(F.col("_metadata.file_block_start") == 0, F.coalesce(own, "value"))
-                    .otherwise(F.col("value")).alias("text")))
+            .select(F.col("_metadata.file_path").alias("file"), block.alias("block"),
+                    F.monotonically_increasing_id().alias("nth"), "value",
+                    ((block == 0) & F.startswith("value", F.lit(MAGIC))).alias("starts")))
+
+
+WITHOUT_START = f"substring(value, {len(MAGIC) + 1})"
 
 
 def _parsed(pieces: DataFrame) -> DataFrame:
@@ -89,12 +101,12 @@ def _parsed(pieces: DataFrame) -> DataFrame:
     payload = F.expr("substring(cast(text as binary), cast(before_payload + 1 as int), "
                      "cast(greatest(0, end - before_payload) as int))")
     return (first.withColumn("record_type", field("head", r"^WARC-Type: (\w+)"))
-            .withColumn("record_id", field("head", r"WARC-Record-ID: <urn:page:([^>]*)>"))
-            .withColumn("refers_to", field("head", r"WARC-Refers-To: <urn:page:([^>]*)>"))
+            .withColumn("record_id", field("head", r"\r\nWARC-Record-ID: <urn:page:([^>]*)>"))
+            .withColumn("refers_to", field("head", r"\r\nWARC-Refers-To: <urn:page:([^>]*)>"))
             .withColumn("payload_bytes", F.when(F.col("record_type") == "revisit", field(
-                "http", r"Content-Length: (\d{1,15})").cast("long")).otherwise(F.col("end") - F.col("before_payload")))
+                "http", r"\r\nContent-Length: (\d{1,15})").cast("long")).otherwise(F.col("end") - F.col("before_payload")))
             .withColumn("payload_digest", F.when(F.col("record_type") == "revisit", field(
-                "head", r"WARC-Payload-Digest: sha1:(\w+)")).otherwise(base32_sha1(payload))))
+                "head", r"\r\nWARC-Payload-Digest: sha1:(\w+)")).otherwise(base32_sha1(payload))))
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -117,14 +129,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``record_id, record_type, refers_to, payload_bytes, payload_digest`` of every
     record; for responses, length and digest are taken from the payload in the file."""
     order = Window.partitionBy("file").orderBy("block", "nth")
-    size = F.octet_length("text").cast("long")
+    text = F.when(F.col("starts"), F.expr(WITHOUT_START)).otherwise(F.col("value"))
     # Only header fields, lengths and digests leave the scan, not the payloads.
-    pieces = _parsed(_pieces(spark, path)).select("file", "block", "nth", size.alias("size"), "end",
-                                                  F.md5("text").alias("piece"), *RECORD)
-    start = F.coalesce(F.sum(F.col("size") + len(CUT)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    pieces = stored(pieces.withColumn("start", start).withColumn("next", F.col("start") + F.col("end") + len(CUT)))
+    pieces = _parsed(_pieces(spark, path).withColumn("text", text)).select(
+        "file", "block", "nth", "starts", F.octet_length("value").cast("long").alias("size"), "end",
+        F.md5("value").alias("piece"), *RECORD)
+    # Places count from the end of the first record's starting bytes.
+    before = F.sum(F.col("size") + len(CUT)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = (pieces.withColumn("start", F.coalesce(before - len(MAGIC), F.lit(0)))
+              .withColumn("starts", F.col("starts") & (F.col("start") == 0))
+              .withColumn("size", F.col("size") - F.when(F.col("starts"), len(MAGIC)).otherwise(0)))
+    pieces = stored(pieces.withColumn("next", F.col("start") + F.col("end") + len(CUT)))
     real = reachable(pieces.select("file", "start", "next")).withColumn("real", F.lit(True))
     pieces = stored(pieces.join(real, ["file", "start"], "left"))
+    ends = pieces.groupBy("file").agg(F.max(F.when(F.col("real"), F.col("next"))).alias("reached"),
+                                      F.max(F.col("start") + F.col("size") + len(MAGIC)).alias("length"))
+    damaged = ends.where(~F.col("reached").eqNullSafe(F.col("length"))).first()
+    if damaged:
+        raise ValueError(f"{damaged['file']}: records end at byte {damaged['reached']} of {damaged['length']}")
     whole = pieces.where("real and size >= end").select(*RECORD)
     cut = pieces.where("real and size < end")
     if cut.isEmpty():
@@ -135,9 +157,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         Window.partitionBy("file").orderBy("start"))
     parts = (pieces.withColumn("owner", owner)
              .join(cut.select("file", F.col("start").alias("owner")), ["file", "owner"], "left_semi"))
-    texts = (_pieces(spark, path).select(F.md5("text").alias("piece"), "text")
+    texts = (_pieces(spark, path).select(F.md5("value").alias("piece"), "value")
              .join(parts.select("piece").distinct(), "piece", "left_semi").dropDuplicates(["piece"]))
-    joined = (parts.join(texts, "piece").groupBy("file", "owner")
+    joined = (parts.join(texts, "piece").withColumn("text", text).groupBy("file", "owner")
               .agg(F.array_sort(F.collect_list(F.struct("start", "text"))).alias("parts"))
               .select(F.array_join("parts.text", CUT).alias("text")))
     return whole.unionByName(_parsed(joined).select(*RECORD))

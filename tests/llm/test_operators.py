@@ -5,6 +5,7 @@ import base64
 import hashlib
 import random
 import zlib
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -212,8 +213,10 @@ def test_repeated_passages_stay_once(documents):
 def test_archives_survive_record_starts_in_payloads(spark):
     """Payloads made up to look like records."""
     fake = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde"
-    html = ["<p>a</p>", "", None, "x" + fake + "tail", "x" + fake + "tail", "é\r\n\r\nb", "WARC/1.1\r\nq", fake + fake]
-    pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    twice = "x\r\n\r\n" + warc.MAGIC + "\r\n\r\n" + warc.MAGIC + warc.MAGIC
+    html = ["<p>a</p>", "", None, twice, warc.MAGIC * 2, twice + twice, "last", "x" + fake + "tail", "x" + fake + "tail", "é\r\n\r\nb", "WARC/1.1\r\nq", fake + fake]
+    url = "http://a\nWARC-Refers-To: <urn:page:7>"
+    pages = spark.createDataFrame([(i, url, h) for i, h in enumerate(html)], "page_id long, url string, html string")
     path = new_work_dir(spark, "archives")
     warc.write_archives(pages.coalesce(2), path)
     got = {int(r["record_id"]): r for r in rows_of(warc.read_archives(spark, path))}
@@ -225,6 +228,29 @@ def test_archives_survive_record_starts_in_payloads(spark):
         assert got[i]["refers_to"] == (None if i == original else str(original))
 
 
+def test_archives_have_the_required_headers_and_damage_is_noticed(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (3, "u", "x")], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/whole", datetime(2024, 5, 6, 7, 8, 9))
+    data = next((tmp_path / "whole").glob("part-*")).read_bytes()
+    records = data.split(warc.MAGIC.encode())[1:]
+    assert len(records) == 3 and all(b"\r\nWARC-Date: 2024-05-06T07:08:09Z\r\n" in r for r in records)
+    assert [b"WARC-Profile: " in r for r in records] == [b"WARC-Type: revisit" in r for r in records]
+    (tmp_path / "cut").mkdir()
+    (tmp_path / "cut" / "a.warc").write_bytes(data.replace(b"same", b"sam"))
+    with pytest.raises(ValueError, match="records end at byte"):
+        warc.read_archives(spark, f"{tmp_path}/cut")
+
+
+def test_very_long_runs_of_one_character(spark):
+    library = Tokenizer.from_file(tokens.default_tokenizer())
+    texts = [" " * 1_000_000 + "x", "a" * 1_000_000, "x" + "\n" * 20_000, "word " * 30_000 + " " * 500_000 + "end"]
+    want = {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in tokens.with_token_counts(rows, tokens.default_tokenizer()).collect()} == want
+    packed = packing.pack_documents(rows, tokens.default_tokenizer()).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n for r in packed} == {i: n + 1 for i, n in want.items()}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     m = rng.normal(size=(400, 16))
