@@ -28,7 +28,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import bound_text_batches, read_table, stored, with_computed, words_of
+from ledgerflow.llm.common import (bound_text_batches, read_table, stored, unused_name, with_computed, without_fields,
+                                   words_of)
 
 WINDOW_WORDS = 10
 # Bytes of benchmark text whose patterns are held by one task at once.
@@ -128,9 +129,10 @@ def _summary(ranges, items) -> tuple[int, int, str]:
 
 
 def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame,
-                        window_words: int = WINDOW_WORDS, slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """``documents`` with a column ``benchmark_hits``: a struct of ``n_words``,
-    ``n_hit``, ``n_items`` and ``items_sha256``."""
+                        window_words: int = WINDOW_WORDS, slice_bytes: int = SLICE_BYTES,
+                        name: str = "benchmark_hits") -> DataFrame:
+    """``documents`` with a column ``name``: a struct of ``n_words``, ``n_hit``,
+    ``n_items`` and ``items_sha256``."""
     spark = documents.sparkSession
     bound_text_batches(spark)
 
@@ -151,12 +153,14 @@ def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame,
     slices = _slices(benchmark, slice_bytes)
     first, second = next(slices), next(slices, None)
     if second is None:
-        return with_computed(documents, "text", searching(first, True), f"benchmark_hits {_HITS}")
+        return with_computed(documents, "text", searching(first, True), f"{name} {_HITS}")
 
-    rows = stored(documents.withColumn("searched_row", F.monotonically_increasing_id()))
+    row = unused_name(documents, "searched_row")
+    documents = documents.select(*[F.col(f"`{f.name}`") for f in without_fields(documents, name)])
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()))
     parts = None
     for items in chain([first, second], slices):
-        part = stored(with_computed(rows.select("searched_row", "text"), "text", searching(items, False),
+        part = stored(with_computed(rows.select(row, "text"), "text", searching(items, False),
                                     "n long, ranges array<array<int>>, items array<string>").drop("text"))
         parts = part if parts is None else parts.unionByName(part)
 
@@ -164,11 +168,11 @@ def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame,
         return lambda found: [[dict(zip(_HIT_NAMES, (
             f["n"], *_summary(chain(*f["ranges"]), set(chain(*f["items"])))))) for f in found]]
 
-    merged = parts.groupBy("searched_row").agg(F.struct(
+    merged = parts.groupBy(row).agg(F.struct(
         F.first("n").alias("n"), F.collect_list("ranges").alias("ranges"),
         F.collect_list("items").alias("items")).alias("found"))
-    merged = with_computed(merged, "found", merge, f"benchmark_hits {_HITS}").drop("found")
-    return rows.join(merged, "searched_row").drop("searched_row")
+    merged = with_computed(merged, "found", merge, f"{name} {_HITS}").drop("found")
+    return rows.join(merged, row).drop(row)
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,5 +185,5 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def without_contamination(documents: DataFrame, benchmark: DataFrame,
                           window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents in which no benchmark window occurs."""
-    return (with_benchmark_hits(documents, benchmark, window_words)
-            .where("benchmark_hits.n_hit = 0").drop("benchmark_hits"))
+    hits = unused_name(documents, "benchmark_hits")
+    return with_benchmark_hits(documents, benchmark, window_words, name=hits).where(f"{hits}.n_hit = 0").drop(hits)

@@ -57,15 +57,16 @@ def part_hashes(text: Column) -> Column:
     return F.filter(F.concat(*parts), lambda x: x["hash"].isNotNull())
 
 
-def passages(lines: str) -> Column:
-    """The passages of a message: arrays of consecutive lines of one level, as ``(level, line)``; its own have level 0."""
-    start = F.array().cast("array<struct<level: int, line: string>>")
-    grown = F.aggregate(lines, start, lambda acc, x: F.when(
-        (F.size(acc) > 0) & (F.element_at(acc, -1)["level"] == x["level"]),
-        F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(
-            x["level"].alias("level"), F.concat(F.element_at(acc, -1)["line"], F.lit("\n"), x["line"]).alias("line")))))
-        .otherwise(F.concat(acc, F.array(F.struct(x["level"].alias("level"), x["line"].alias("line"))))))
-    return grown
+def with_passages(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``passages``: arrays of consecutive ``lines`` of one level, as
+    ``(level, line)``; its own have level 0.  Every line is read once, however many there are."""
+    level = lambda i: F.element_at("lines", i)["level"]
+    starts = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.when(i == 1, True).otherwise(
+        level(i) != level(F.greatest(i - 1, F.lit(1)))))
+    joined = lambda start, end: F.array_join(F.transform(F.slice("lines", start, end - start), lambda x: x["line"]), "\n")
+    passage = lambda start, k: F.struct(level(start).alias("level"), joined(
+        start, F.coalesce(F.get("starts", k + 1), F.size("lines") + 1)).alias("line"))
+    return messages.withColumn("starts", starts).withColumn("passages", F.transform("starts", passage)).drop("starts")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -76,14 +77,14 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     first of the thread.  Ordered by the first four columns, each message follows the
     one it answers.
     """
-    lines = (messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines"))
-             .withColumn("passages", passages("lines")).withColumn("text", F.trim(_at_level("lines", 0))))
+    lines = messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines"))
+    lines = with_passages(lines).withColumn("text", F.trim(_at_level("lines", 0)))
     own = F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["line"])
     quotes = F.filter("passages", lambda p: p["level"] > 0)
     rows = stored(lines.select(
         "conv_id", "turn", "role", "text", F.size(quotes).alias("n_quotes"),
-        F.array_distinct(F.transform(F.flatten(F.transform(F.array_distinct(F.concat(F.array("text"), own)), part_hashes)),
-                                     lambda x: x["hash"])).alias("says"),
+        F.transform(F.flatten(F.transform(F.array_distinct(F.concat(F.array("text"), own)), part_hashes)),
+                    lambda x: x["hash"]).alias("says"),
         F.flatten(F.transform(quotes, lambda p: F.transform(part_hashes(p["line"]), lambda x: F.struct(
             (p["level"] * 3 + x["part"]).alias("rank"), x["hash"].alias("hash"))))).alias("quoted")))
     keyed = rows.where("conv_id is not null and turn is not null")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.common import bound_text_batches, read_table, stored, with_computed
+from ledgerflow.llm.common import bound_text_batches, read_table, stored, with_computed, without_fields
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -165,7 +165,8 @@ def _count_huge(rows: DataFrame, path: str, chunk_chars: int, overlap: int) -> D
 
 def with_token_counts(documents: DataFrame, tokenizer_path: str, chunk_chars: int = CHUNK_CHARS,
                       overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
-    """``documents`` with a column ``n_tokens``."""
+    """``documents`` with a column ``n_tokens``, which replaces one of that name."""
+    documents = documents.select(*[F.col(f"`{f.name}`") for f in without_fields(documents, "n_tokens")])
     bound_text_batches(documents.sparkSession)
     size = F.coalesce(F.length("text"), F.lit(0))
     usual = with_computed(documents.where(size <= chunk_chars + overlap_chars), "text",

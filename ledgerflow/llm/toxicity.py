@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import bound_text_batches, read_table, stored, with_computed
+from ledgerflow.llm.common import bound_text_batches, read_table, stored, unused_name, with_computed
 
 WINDOW_WORDS = 8
 TOXIC_SCORE = 0.7
@@ -108,15 +108,15 @@ def _features(gains: np.ndarray) -> list[float]:
             float(min(6, max(0, gains.max(initial=0))))]
 
 
-def with_evidence(documents: DataFrame, dictionaries: tuple[bytes, bytes]) -> DataFrame:
-    """``documents`` with the column ``evidence``, the features of the score."""
+def with_evidence(documents: DataFrame, dictionaries: tuple[bytes, bytes], name: str = "evidence") -> DataFrame:
+    """``documents`` with the column ``name``, the features of the score."""
     bound_text_batches(documents.sparkSession)
 
     def make():
         toxic, ordinary = (_compressor(d).compress for d in dictionaries)
         return lambda texts: [[_features(window_gains(t, toxic, ordinary)) for t in texts]]
 
-    return with_computed(documents, "text", make, "evidence array<double>")
+    return with_computed(documents, "text", make, f"{name} array<double>")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
@@ -135,8 +135,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray
 
 
 def with_toxicity(documents: DataFrame, labelled: DataFrame,
-                  sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``documents`` with a column ``toxicity`` from 0 to 1, learnt from
+                  sample_documents: int = SAMPLE_DOCUMENTS, name: str = "toxicity") -> DataFrame:
+    """``documents`` with a column ``name`` from 0 to 1, learnt from
     ``labelled(text, toxic)`` with toxic 0 or 1.  Other columns of ``labelled`` only
     make the sample take copies of one text one by one, not all or none."""
     labelled = labelled.where("toxic in (0, 1) and text is not null")
@@ -147,12 +147,13 @@ def with_toxicity(documents: DataFrame, labelled: DataFrame,
     labelled = stored(labelled.select("text", F.col("toxic").cast("int")))
     kinds = labelled.groupBy("toxic").count().collect()
     if len(kinds) < 2:
-        return documents.withColumn("toxicity", F.lit(float(bool(kinds) and kinds[0]["toxic"])))
+        return documents.withColumn(name, F.lit(float(bool(kinds) and kinds[0]["toxic"])))
     dictionaries = train_dictionaries(labelled)
     fitted = with_evidence(labelled, dictionaries).select("evidence", "toxic").toPandas()
     weights = fit_logistic(np.array(fitted["evidence"].tolist()), fitted["toxic"].to_numpy(float)).tolist()
-    sum_ = sum((F.col("evidence")[i] * w for i, w in enumerate(weights[1:])), F.lit(weights[0]))
-    return with_evidence(documents, dictionaries).withColumn("toxicity", 1 / (1 + F.exp(-sum_))).drop("evidence")
+    held = unused_name(documents, "evidence")
+    sum_ = sum((F.col(held)[i] * w for i, w in enumerate(weights[1:])), F.lit(weights[0]))
+    return with_evidence(documents, dictionaries, held).withColumn(name, 1 / (1 + F.exp(-sum_))).drop(held)
 
 
 def _held_out(doc_id):
@@ -161,7 +162,7 @@ def _held_out(doc_id):
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, text, toxic`` of the labelled documents outside the held-out third."""
-    return (documents.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    return (documents.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
             .where(~_held_out("doc_id")).select("doc_id", "text", "toxic"))
 
 
@@ -175,5 +176,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score stays below the toxic score."""
-    scored = with_toxicity(documents, labelled_texts(documents, labels))
-    return scored.where(F.col("toxicity") < TOXIC_SCORE).drop("toxicity")
+    score = unused_name(documents, "toxicity")
+    scored = with_toxicity(documents, labelled_texts(documents, labels), name=score)
+    return scored.where(F.col(score) < TOXIC_SCORE).drop(score)

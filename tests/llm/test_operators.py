@@ -4,6 +4,7 @@ on small rows that the tests make up."""
 import base64
 import hashlib
 import random
+import time
 import zlib
 from datetime import datetime
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerflow.llm import (decontaminate, licenses, packing, passages, quotes, simhash, tokens, toxicity,
                             vectors, warc)
 from ledgerflow.llm.common import connected_components, words_of
@@ -313,6 +315,70 @@ def test_partial_interleaved_and_nested_quotes_link(spark):
     assert got == {0: None, 1: 0, 2: 0, 3: 2, 4: 1, 5: 0, 900: 3, 901: 0}
 
 
+def test_messages_of_very_many_lines(spark):
+    """A conversation made up for this test."""
+    said = "\n".join(f"line {i}" if i % 3 else f"> old {i}" for i in range(100_000))
+    rows = [(1, 0, said), (1, 1, "\n".join("> " + line for line in said.split("\n")) + "\nfine"), (1, 2, "> line 77777\nyes")]
+    start = time.monotonic()
+    got = {r.turn: r.reply_to for r in quotes.link_quotes(spark.createDataFrame(
+        rows, "conv_id long, turn int, text string").withColumn("role", F.lit("user"))).collect()}
+    assert got == {0: None, 1: 0, 2: 0} and time.monotonic() - start < 120
+
+
+def test_common_lines_do_not_hide_passages(spark):
+    """The first document has a line of 40 words.  Pairs of others share passages that contain it."""
+    rng, docs = random.Random(8), []
+    common = prose(rng, 40)
+    docs.append(prose(rng, 60) + " " + common + " " + prose(rng, 60))
+    for _ in range(40):
+        passage = " ".join([prose(rng, 7), common, prose(rng, 8)])
+        docs += [prose(rng, 70) + " " + passage + " " + prose(rng, 30), prose(rng, 20) + " " + passage + " " + prose(rng, 90)]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(4)
+    got = {(r["doc_id"], r["source_doc_id"]): r for r in rows_of(passages.repeated_passages(frame))}
+    assert set(got) == {(i, i - 1) for i in range(2, 81, 2)}
+    assert all((r["start_word"], r["end_word"]) == (20, 75) for r in got.values())
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Documents with columns that have the stages' own names come back as they were."""
+    rng = random.Random(9)
+    names = ["benchmark_hits", "searched_row", "ranges", "passage_doc", "cut_text", "cut_source", "Toxicity", "evidence", "fp",
+             "component_id", "fingerprint", "n_tokens", "words", "row", "key", "item_id", "quality"]
+    shared = prose(rng, 60)
+    rows = [(i, prose(rng, 80) + (" " + shared if i < 2 else ""), *[f"{n} {i}" for n in names]) for i in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(i, i % 2, 1) for i in range(12)], "doc_id long, toxic int, quality int")
+    benchmark = spark.createDataFrame([(1, rows[3][1]), (2, "x y z")], "item_id long, text string")
+    texts = {r[0]: r[1] for r in rows}
+    for got, lost in ((toxicity.without_toxic(docs, labels), None), (simhash.without_near_duplicates(docs), set()),
+                      (passages.without_repeated_passages(docs), set()), (decontaminate.without_contamination(docs, benchmark), {3})):
+        assert got.columns == docs.columns
+        kept = got.collect()
+        assert lost is None or {r.doc_id for r in kept} == set(texts) - lost
+        assert all(tuple(r)[2:] == rows[r.doc_id][2:] for r in kept)
+        assert all(r.text == texts[r.doc_id] for r in kept if r.doc_id != 1)
+    sliced = decontaminate.with_benchmark_hits(docs, benchmark, slice_bytes=50)
+    assert set(sliced.columns) == set(docs.columns) and sliced.where("benchmark_hits.n_hit > 0").count() == 1
+    counted = tokens.with_token_counts(docs, tokens.default_tokenizer(), 200, 20)
+    assert set(counted.columns) == set(docs.columns) and counted.where("n_tokens > 10").count() == 12
+
+
+def test_corpus_pipeline_end_to_end(spark, tmp_path):
+    """Documents made up for this test: copies, a shared passage, a benchmark passage."""
+    rng = random.Random(10)
+    texts = [prose(rng, 200) for _ in range(8)]
+    shared = prose(rng, 60)
+    texts += [texts[0], shared + " " + texts[1][:400], prose(rng, 90) + " " + shared, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 0, 1)], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, " ".join(texts[5].split()[20:40]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
+    assert {r["doc_id"] for r in pieces} == set(range(12)) - {5, 8}
+    encoder = tokens.Encoder(tokens.default_tokenizer())
+    length = {r["doc_id"]: r["length"] for r in pieces}
+    assert length[0] == len(encoder.ids(texts[0])) + 1 and length[10] < len(encoder.ids(texts[10])) - 50
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert simhash.near_duplicate_documents(none).count() == 0
@@ -320,5 +386,11 @@ def test_empty_tables(spark, documents):
     assert packing.pack_documents(none, tokens.default_tokenizer()).count() == 0
     assert tokens.with_token_counts(none, tokens.default_tokenizer()).count() == 0
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+    assert toxicity.with_toxicity(none, none.select("text", F.lit(1).alias("toxic"))).count() == 0
+    assert licenses.with_license_notices(none).count() == 0
+    assert quotes.link_quotes(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
+    pages, path = spark.createDataFrame([], "page_id long, url string, html string"), new_work_dir(spark, "archives")
+    warc.write_archives(pages, path)
+    assert warc.read_archives(spark, path).count() == 0
     assert decontaminate.without_contamination(documents, spark.createDataFrame(
         [], "item_id long, text string")).count() == documents.count()
