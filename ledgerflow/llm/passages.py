@@ -258,8 +258,17 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     marks = bit_map(marked.unionByName(found.select(F.explode("failed").alias("key"))))
     near = found.select("doc", "source", F.explode("ranges").alias("r")).select("doc", "source", F.col("r")[0].alias("lo"), F.col("r")[1].alias("hi"))
     every = near.unionByName(exact_repeats(texts, min_words, marks)) if marks.any() else near
-    return every.select(F.col("doc").alias("doc_id"), F.col("source").alias("source_doc_id"),
-                        F.col("lo").alias("start_word"), F.col("hi").alias("end_word")).distinct()
+    return merged_ranges(every).select(F.col("doc").alias("doc_id"), F.col("source").alias("source_doc_id"),
+                                       F.col("lo").alias("start_word"), F.col("hi").alias("end_word"))
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """``ranges(doc, source, lo, hi)`` with those of one pair that touch or overlap made one."""
+    order = Window.partitionBy("doc", "source").orderBy("lo", "hi")
+    reached = F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("lo") > reached, F.lit(True)).cast("int")
+    return (ranges.withColumn("starts", starts).withColumn("passage", F.sum("starts").over(order))
+            .groupBy("doc", "source", "passage").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("passage"))
 
 
 def exact_repeats(texts: DataFrame, min_words: int, marks: np.ndarray) -> DataFrame:
@@ -267,12 +276,8 @@ def exact_repeats(texts: DataFrame, min_words: int, marks: np.ndarray) -> DataFr
     stretches = stored(texts.mapInArrow(_whole_stretches(min_words, marks), "stretch long, doc long, at long"))
     firsts = (stretches.groupBy("stretch").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
               .where("source < last").drop("last"))
-    repeats = stretches.join(firsts, "stretch").where("source < doc").select("doc", "source", "at")
-    # Neighbouring stretches become one passage.
-    order = Window.partitionBy("doc", "source").orderBy("at")
-    starts = F.coalesce(F.col("at") > F.lag("at").over(order) + min_words, F.lit(True)).cast("int")
-    return (repeats.withColumn("starts", starts).withColumn("passage", F.sum("starts").over(order))
-            .groupBy("doc", "source", "passage").agg(F.min("at").alias("lo"), (F.max("at") + min_words).alias("hi")).drop("passage"))
+    return (stretches.join(firsts, "stretch").where("source < doc")
+            .select("doc", "source", F.col("at").alias("lo"), (F.col("at") + min_words).alias("hi")))
 
 
 def passages_across_documents(spark: SparkSession, source_dir: str) -> DataFrame:
