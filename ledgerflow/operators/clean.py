@@ -22,6 +22,7 @@ from ledgerflow.functions.parsing import (
     strict_event_time,
     strict_label,
 )
+from ledgerflow.sources.bronze import new_columns
 
 TRANSFER_KEY_PARTS = ["from_account", "to_account", "timestamp"]
 ACCOUNT_KEY_PARTS = ["account_number", "bank_id"]
@@ -68,12 +69,13 @@ def slice_by_date(bronze: DataFrame, start=None, end=None) -> DataFrame:
 def typed_transfers(raw: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Key, type and flag raw transfer rows (one output row per input row).
 
-    With ``keep_landed_at`` the landing time of each row is kept as a last
-    column, for loads that track which delivery a row came from.
+    Columns that the declared schema lacks stay, unchanged, after the others.  With
+    ``keep_landed_at`` so does the landing time of each row, for loads that track
+    which delivery a row came from.
     """
     from_bank = strict_bank_id(F.col("from_bank"))
     to_bank = strict_bank_id(F.col("to_bank"))
-    extra = [F.col("landed_at")] if keep_landed_at else []
+    extra = [F.col(c) for c in new_columns(raw) + (["landed_at"] if keep_landed_at else [])]
     return raw.select(
         transaction_key(F.col("from_account"), F.col("to_account"), F.col("timestamp"))
         .alias("transaction_sk"),
@@ -112,7 +114,8 @@ def silver_transactions(bronze: DataFrame, start=None, end=None,
     day, so loading a range at once equals loading each day separately.
     """
     rows = keyed_transfers(bronze, start, end)
-    best = keep_first(rows, TRANSFER_KEY_PARTS, transfer_preference())
+    added = new_columns(rows)
+    best = keep_first(rows, TRANSFER_KEY_PARTS, transfer_preference() + ([F.xxhash64(*added)] if added else []))
     return typed_transfers(best, keep_landed_at)
 
 

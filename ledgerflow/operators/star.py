@@ -119,7 +119,9 @@ def fact_transactions(silver: DataFrame, patterns: DataFrame, accounts: DataFram
     One row per silver transfer and distinct attempt it is listed in (-1 when
     none), with both owners from the account list and amounts rounded to
     cents.  The label comes from the transfer, so a laundering row can carry -1.
+    Columns that silver transfers have besides the declared ones come last.
     """
+    added = [c for c in silver.columns if c not in schemas.SILVER_TRANSACTION_COLUMNS]
     links = attempt_links(patterns)
     # Account keys are unique; grouping by them shows the optimizer so, and it drops
     # both joins from reports that use no owner.
@@ -138,7 +140,7 @@ def fact_transactions(silver: DataFrame, patterns: DataFrame, accounts: DataFram
         .withColumn("amount_received", round_cents(F.col("amount_received")))
         .withColumn("amount_paid", round_cents(F.col("amount_paid")))
     )
-    return fact.select(*schemas.FACT_COLUMNS)
+    return fact.select(*schemas.FACT_COLUMNS, *added)
 
 
 def with_fact_date(fact: DataFrame) -> DataFrame:

@@ -18,16 +18,23 @@ Every incremental key determines its day, so loading several days in one pass
 leaves the same tables as loading them one at a time, in any order, and a
 rerun changes nothing.  Each backfill is a run of its own and logs the days it
 has finished; resuming redoes only the days its own run has not finished.
+
+Landing keeps a list of the files it has read.  A load reads new files only, and compares
+rows only for a file that has changed since, so its cost follows the delivery and not the
+history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.operators import audit, clean, marts, star
 from ledgerflow.plans.storage import DATE_COLUMN, Warehouse
@@ -64,6 +71,8 @@ BACKFILL_RUNS = "_control/backfill_runs"
 BACKFILL_DAYS = "_control/backfill_days"
 LAST_LOAD = "_control/last_load"
 UNORDERED_DAYS = "_control/unordered_days"
+LANDED_FILES = "_control/landed_files"
+ADDED_COLUMNS = "_control/added_columns"
 PATTERN_KEY_REPORT = "_reports/pattern_key_collisions"
 DEDUP_REPORT = "_reports/transfer_dedup_audit"
 
@@ -90,9 +99,12 @@ def land_bronze(raw: RawInputs, wh: Warehouse) -> DataFrame:
     Replaces earlier copies, so a rerun over the same input gives the same
     tables.  Returns bronze transfers read back from storage.
     """
-    bronze.write_bronze_transfers(bronze.with_event_date(raw.transfers), wh.path(BRONZE_TRANSFERS))
+    rows, landing = bronze.with_event_date(raw.transfers), _begin_landing(wh)
+    _note_new_columns(wh, rows)
+    wh.replace(BRONZE_TRANSFERS, _with_file(rows), partition_by="event_date")
+    _finish_landing(wh, [landing], _files_of(raw), rows, mode="overwrite")
     land_static_inputs(raw, wh)
-    return bronze.read_bronze_transfers(wh.spark, wh.path(BRONZE_TRANSFERS))
+    return read_bronze(wh)
 
 
 def _per_landing_day(rows: DataFrame) -> DataFrame:
@@ -114,40 +126,130 @@ def missing_transfers(rows: DataFrame, landed: DataFrame) -> DataFrame:
         ~F.struct("rows", "checksum").eqNullSafe(F.col("known")))
     days = [r[0] for r in differing.select("day").collect()]
     day = F.to_date("landed_at")
-    differs = F.coalesce(day.isin([d for d in days if d is not None]), F.lit(None in days))
+    differs = F.when(day.isNull(), F.lit(None in days)).otherwise(day.isin([d for d in days if d is not None]))
     return rows.where(differs).exceptAll(landed.where(differs))
 
 
+def _plain(path: str) -> str:
+    """A file's address with one slash after its scheme, however many the source wrote."""
+    return re.sub(r"^(\w+:)/+", r"\1/", path)
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    """Rows read from files with the address of theirs, which only landing uses."""
+    return rows.withColumn("landed_file", F.regexp_replace(F.input_file_name(), r"^(\w+:)/+", "$1/"))
+
+
+def _files_of(raw: RawInputs) -> DataFrame | None:
+    """``path, length, modified`` of the transfer files, from their listing; None for rows that are in no file."""
+    spark, files = raw.transfers.sparkSession, raw.transfers.inputFiles() if raw.read_transfers else []
+    if not files:
+        return None
+    listed = spark.read.format("binaryFile").load([unquote(f) for f in files])
+    return listed.select("path", "length", F.col("modificationTime").alias("modified"))
+
+
+LANDING_SCHEMA = "landing string, path string, length long, modified timestamp, newest timestamp_ntz"
+
+
+def _begin_landing(wh: Warehouse) -> str:
+    """Note that a landing has begun.  One that is not finished makes the next compare all rows."""
+    landing = uuid.uuid4().hex
+    wh.spark.createDataFrame([(landing, None, None, None, None)], LANDING_SCHEMA).write.mode("append").parquet(wh.path(LANDED_FILES))
+    return landing
+
+
+def _finish_landing(wh: Warehouse, landings: list[str], files: DataFrame | None, rows: DataFrame, mode: str = "append") -> None:
+    """List the files landed, with the newest landing time among their rows."""
+    newest = rows.agg(F.max("landed_at")).first()[0]
+    done = wh.spark.createDataFrame([(i, "", 0, None, newest) for i in landings], LANDING_SCHEMA)
+    if files is not None:
+        done = done.unionByName(files.select(F.lit(landings[0]).alias("landing"), "path", "length", "modified",
+                                             F.lit(newest).cast("timestamp_ntz").alias("newest")))
+    if mode == "overwrite":
+        wh.replace(LANDED_FILES, done.coalesce(1))
+    else:
+        done.coalesce(1).write.mode(mode).parquet(wh.path(LANDED_FILES))
+
+
+def _note_new_columns(wh: Warehouse, rows: DataFrame) -> None:
+    """Remember columns that transfers have gained, for reading bronze files of any age together."""
+    known = {f.name for f in _added_columns(wh)}
+    new = [(c, rows.schema[c].dataType.json()) for c in bronze.new_columns(rows) if c not in known]
+    if new:
+        wh.spark.createDataFrame(new, "name string, type string").write.mode("append").parquet(wh.path(ADDED_COLUMNS))
+
+
+def _added_columns(wh: Warehouse) -> list[T.StructField]:
+    if not wh.exists(ADDED_COLUMNS):
+        return []
+    return [T.StructField(r["name"], T._parse_datatype_json_string(r["type"])) for r in wh.read(ADDED_COLUMNS).orderBy("name").collect()]
+
+
 def land_new_transfers(raw: RawInputs, wh: Warehouse) -> None:
     """Append the raw transfers that the stored ones lack.
 
+    Files that have landed are not read again.  Where a file has changed, its rows are
+    compared with those landed from it.  Rows that come from no file, and all rows after a
+    landing that was stopped, are compared with every stored one.
+
     Rows may appear late with an old landing time or with none.  Their event
     days are noted for the next :func:`reload_late_days`, which could not tell
     them by landing time.
     """
-    rows = bronze.with_event_date(raw.transfers)
-    if wh.exists(BRONZE_TRANSFERS):
-        landed = read_bronze(wh)
-        newest = landed.agg(F.max("landed_at").alias("newest"))
+    files, landed, open_landings = _files_of(raw), wh.exists(BRONZE_TRANSFERS), []
+    rows, known = bronze.with_event_date(raw.transfers), wh.read(LANDED_FILES) if wh.exists(LANDED_FILES) else None
+    if known is not None:
+        open_landings = [r[0] for r in known.groupBy("landing").agg(F.count("path").alias("n")).where("n = 0").collect()]
+    if landed and (files is None or known is None or open_landings):
         shared_root(wh.spark)
-        rows = missing_transfers(rows, landed).checkpoint()
-        if rows.isEmpty():
+        rows = _missing_rows(_with_file(rows), read_bronze(wh)).checkpoint()
+    elif landed:
+        files = files.join(known, ["path", "length", "modified"], "left_anti")
+        changed = {r[0] for r in files.join(known, "path", "left_semi").select("path").collect()}
+        new = [r[0] for r in files.select("path").collect()]
+        if not new:
             return
-        (rows.join(newest, F.col("landed_at") > F.col("newest"), "left_anti").where("event_date is not null")
-         .select("event_date").distinct().write.mode("append").parquet(wh.path(UNORDERED_DAYS)))
+        rows = _with_file(bronze.with_event_date(raw.read_transfers(new)))
+        if changed:
+            again = F.col("landed_file").isin([_plain(c) for c in changed])
+            earlier = wh.spark.read.schema(T.StructType([*bronze.BRONZE_TRANSFERS.fields, *_added_columns(wh), T.StructField(
+                "landed_file", T.StringType())])).parquet(wh.path(BRONZE_TRANSFERS)).where(again)
+            shared_root(wh.spark)
+            rows = rows.where(~again).unionByName(_missing_rows(rows.where(again), earlier, every=True)).checkpoint()
+    else:
+        rows = _with_file(rows)
+    if landed and not rows.isEmpty() and known is not None:
+        newest = known.agg(F.max("newest")).first()[0]
+        late = F.col("landed_at").isNull() | (F.col("landed_at") <= F.lit(newest).cast("timestamp_ntz"))
+        (rows.where(late & F.col("event_date").isNotNull()).select("event_date").distinct()
+         .write.mode("append").parquet(wh.path(UNORDERED_DAYS)))
+    landing = _begin_landing(wh)
+    _note_new_columns(wh, rows.drop("landed_file"))
     bronze.write_bronze_transfers(rows, wh.path(BRONZE_TRANSFERS), mode="append")
+    _finish_landing(wh, [landing, *open_landings], files, rows)
+
+
+def _missing_rows(rows: DataFrame, landed: DataFrame, every: bool = False) -> DataFrame:
+    """Rows that ``landed`` lacks, with their file; ``every`` compares them all at once."""
+    columns = [c for c in rows.columns if c != "landed_file"]
+    known = landed.select(*[F.col(c) if c in landed.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns])
+    if every:
+        return rows.select(*columns, "landed_file").exceptAll(known.withColumn("landed_file", landed["landed_file"]))
+    return missing_transfers(rows.select(*columns), known).withColumn("landed_file", F.lit(None).cast("string"))
 
 
 def land_static_inputs(raw: RawInputs, wh: Warehouse) -> None:
     """Land the account list, the attempt text and both lookups unchanged."""
-    bronze.write_bronze_table(raw.accounts, wh.path(BRONZE_ACCOUNTS))
-    bronze.write_bronze_table(raw.attempt_lines, wh.path(BRONZE_ATTEMPT_LINES))
-    bronze.write_bronze_table(raw.currencies, wh.path(CURRENCY_LIST))
-    bronze.write_bronze_table(raw.formats, wh.path(PAYMENT_FORMAT_LIST))
+    for table, df in {BRONZE_ACCOUNTS: raw.accounts, BRONZE_ATTEMPT_LINES: raw.attempt_lines,
+                      CURRENCY_LIST: raw.currencies, PAYMENT_FORMAT_LIST: raw.formats}.items():
+        if df is not None:
+            wh.replace(table, df)
 
 
 def read_bronze(wh: Warehouse) -> DataFrame:
-    return bronze.read_bronze_transfers(wh.spark, wh.path(BRONZE_TRANSFERS))
+    wh.exists(BRONZE_TRANSFERS)  # finishes a stopped refresh
+    return bronze.read_bronze_transfers(wh.spark, wh.path(BRONZE_TRANSFERS), _added_columns(wh))
 
 
 # -------------------------------------------------------- static tables ---
@@ -175,14 +277,16 @@ def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK,
     fact read stored rows instead of recomputing the parse and dedup.
     """
     spark = wh.spark
-    currencies = raw.currencies if raw else wh.read(CURRENCY_LIST)
-    formats = raw.formats if raw else wh.read(PAYMENT_FORMAT_LIST)
+    currencies = raw.currencies if raw else wh.read(CURRENCY_LIST) if wh.exists(CURRENCY_LIST) else None
+    formats = raw.formats if raw else wh.read(PAYMENT_FORMAT_LIST) if wh.exists(PAYMENT_FORMAT_LIST) else None
     account_rows = raw.accounts if raw else wh.read(BRONZE_ACCOUNTS)
     attempt_rows = raw.attempt_lines if raw else wh.read(BRONZE_ATTEMPT_LINES)
     parsed = attempts.parse_attempt_table(attempt_rows, lines_per_chunk)
-    out = in_parallel({
-        "dim_currency": lambda: wh.replace("dim_currency", seeds.seed_currencies(currencies)),
-        "dim_payment_formats": lambda: wh.replace("dim_payment_formats", seeds.seed_payment_formats(formats)),
+    lookups = {
+        "dim_currency": currencies is not None and (lambda: wh.replace("dim_currency", seeds.seed_currencies(currencies))),
+        "dim_payment_formats": formats is not None and (lambda: wh.replace("dim_payment_formats", seeds.seed_payment_formats(formats))),
+    }
+    out = in_parallel({name: load for name, load in lookups.items() if load} | {
         "silver_accounts": lambda: wh.replace("silver_accounts", clean.silver_accounts(account_rows)),
         "silver_patterns": lambda: wh.replace("silver_patterns", clean.silver_patterns(parsed)),
         "dim_date_minutes": lambda: wh.replace("dim_date_minutes", star.dim_date_minutes(spark)),
@@ -208,7 +312,7 @@ def load_static(wh: Warehouse, lines_per_chunk: int = attempts.LINES_PER_CHUNK,
 
 def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = None,
               source: DataFrame | None = None, replace_days: bool = False,
-              reports: bool = True, run_id: str | None = None) -> list:
+              reports: bool = True, run_id: str | None = None, keep_landed_at: bool = False) -> list:
     """Load the given event days through silver, fact and stored marts.
 
     ``static`` holds the static tables of this call (loaded if absent).
@@ -216,7 +320,9 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
     rows of the given days are read.  By default every table is upserted by
     its key, keeping stored rows the new rows lack.  With ``replace_days``,
     the given days' partitions are replaced outright, for callers whose
-    source holds every row of those days.  With ``run_id``, the days are logged
+    source holds every row of those days.  Columns that transfers have gained go on to
+    silver transfers and the fact, and with ``keep_landed_at`` so does the landing time;
+    stored rows of other days have NULL there.  With ``run_id``, the days are logged
     as finished by that backfill.  Returns the days that had rows.
     """
     days = sorted({as_date(d) for d in days})
@@ -236,7 +342,7 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
     if reports:
         report_dropped_rows(wh, day_rows)
 
-    silver = clean.with_transaction_date(clean.silver_transactions(day_rows))
+    silver = clean.with_transaction_date(clean.silver_transactions(day_rows, keep_landed_at=keep_landed_at))
     written = store(SILVER_TRANSACTIONS, silver)
     if not written:
         record_finished(wh, run_id, days)
@@ -339,6 +445,7 @@ def publish_views(wh: Warehouse) -> list[str]:
         "conformed_dim_date_no_timestamp": "dim_date_days",
         "conformed_dim_payment_formats": "dim_payment_formats",
     }
+    conformed = {view: table for view, table in conformed.items() if wh.exists(table)}
     for view, table in conformed.items():
         wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{wh.path(table)}`")
     return ["bank_flow_matrix", "patterns_summary", *conformed]
@@ -366,7 +473,7 @@ def written_counts(wh: Warehouse, run_date: dt.date) -> DataFrame:
             df = wh.spark.range(0)
         frames.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(t).alias("table_name"), "rows"))
-    for t in STATIC_TABLES:
+    for t in filter(wh.exists, STATIC_TABLES):
         frames.append(wh.read(t).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(t).alias("table_name"), "rows"))
     out = frames[0]

@@ -12,6 +12,12 @@ overwrite.  With dynamic overwrite, tasks write into Spark's own staging area
 and the touched partitions are swapped in at job commit, after every task has
 finished reading the old rows, so a lost executor re-runs its tasks without
 leaving partial files.  Allow one writer per table at a time.
+
+Whole tables, and dates whose files are merged, are replaced by a swap.  The new version is
+written beside the stored one, where Spark clears what an older swap left.  Moving it to
+``_next`` is a single rename, and from then on it counts: a reader that finds it there after
+a stop puts it in its place first.  So at any moment the table is complete, in the old
+version or in the new one.  The replaced version stays beside the table until the next swap.
 """
 
 from __future__ import annotations
@@ -21,9 +27,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import move_dir, path_exists, remove_own_dir
+from ledgerflow.session import child_names, move_dir, path_exists, remove_own_dir
 
 DATE_COLUMN = "transaction_date"
+# Size of the files that merging aims at.
+FILE_BYTES = 128 * 1024 * 1024
 
 
 class RejectedBatch(ValueError):
@@ -41,9 +49,11 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
+        self._finish_swaps(table)
         return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
+        self._finish_swaps(table)
         return self.spark.read.parquet(self.path(table))
 
     def staging_path(self, table: str) -> str:
@@ -51,11 +61,78 @@ class Warehouse:
 
     # ----------------------------------------------------------- writes ---
 
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
+    def _beside(self, place: str, table: str, date_folder: str = "") -> str:
+        """A folder for a version of the table, or of one of its dates, outside the table."""
+        return f"{self.root}/{place}/{table}" + (f".dates/{date_folder}" if date_folder else "")
+
+    def _swap_in(self, table: str, date_folder: str = "") -> None:
+        """Make the version under ``_previous`` the stored one."""
+        move_dir(self.spark, self._beside("_previous", table, date_folder), self._beside("_next", table, date_folder))
+        self._finish_swap(table, date_folder)
+
+    def _finish_swap(self, table: str, date_folder: str = "") -> None:
+        stored = f"{self.path(table)}/{date_folder}".rstrip("/")
+        if path_exists(self.spark, stored):
+            move_dir(self.spark, stored, self._beside("_previous", table, date_folder))
+        move_dir(self.spark, self._beside("_next", table, date_folder), stored)
+
+    def _finish_swaps(self, table: str) -> None:
+        """Finish what a stopped run had committed but not yet put in its place."""
+        if path_exists(self.spark, self._beside("_next", table)):
+            self._finish_swap(table)
+        for date_folder in child_names(self.spark, f"{self.root}/_next/{table}.dates"):
+            self._finish_swap(table, date_folder)
+
+    def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Full refresh: replace the whole table, then return it read back."""
-        df.write.mode("overwrite").parquet(self.path(table))
+        self._finish_swaps(table)
+        df = df.hint("rebalance", partition_by) if partition_by else df
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(self._beside("_previous", table))
+        self._swap_in(table)
         return self.read(table)
 
+    def files_by_date(self, table: str) -> DataFrame:
+        """``transaction_date, rows, files, bytes`` of the files that hold rows, from their footers."""
+        files = self.read(table).groupBy(DATE_COLUMN, F.col("_metadata.file_path").alias("file")).agg(
+            F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes"))
+        return files.groupBy(DATE_COLUMN).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
+                                              F.sum("bytes").alias("bytes"))
+
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Merge the small files of a dated table, a date at a time, without changing its rows.
+
+        Afterwards a date has at most one file per started ``file_bytes`` of its old ones.
+        Dates that have no more are not touched, so running it again changes no file.
+        Returns ``transaction_date, rows, files_before, files_after``.
+        """
+        before = {r[DATE_COLUMN]: r for r in self.files_by_date(table).collect()}
+        wanted = {day: -(-r["bytes"] // file_bytes) for day, r in before.items()}
+        crowded = [(day, n) for day, n in wanted.items() if before[day]["files"] > n]
+        if crowded:
+            self._merge_files(table, crowded)
+            merged = self.spark.read.parquet(self._beside("_previous", table) + ".dates")
+            rows = {r[0]: r[1] for r in merged.groupBy(DATE_COLUMN).count().collect()}
+            for day, _ in crowded:
+                if rows.get(day) != before[day]["rows"]:
+                    raise RuntimeError(f"{table} {day}: {rows.get(day)} rows after merging, {before[day]['rows']} before")
+            for day, _ in crowded:
+                self._swap_in(table, f"{DATE_COLUMN}={day}")
+        earlier = self.spark.createDataFrame([(day, r["files"]) for day, r in before.items()], f"{DATE_COLUMN} date, files_before long")
+        return self.files_by_date(table).join(earlier, DATE_COLUMN).select(
+            DATE_COLUMN, "rows", "files_before", F.col("files").alias("files_after"))
+
+    def _merge_files(self, table: str, crowded: list[tuple]) -> None:
+        """Write the crowded dates anew, each to its number of files, beside the table."""
+        stored = self.read(table)
+        # One row per date.
+        parts = F.broadcast(self.spark.createDataFrame(crowded, "day date, parts long"))
+        dealt = (stored.join(parts, stored[DATE_COLUMN] == parts["day"])
+                 .withColumn("part", F.pmod(F.xxhash64(*stored.columns), F.col("parts")))
+                 .repartition(sum(n for _, n in crowded), DATE_COLUMN, "part").select(*stored.columns))
+        (dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 0)
+         .partitionBy(DATE_COLUMN).parquet(self._beside("_previous", table) + ".dates"))
+
     def stored_dates(self, table: str, dates: list) -> list:
         """The given dates that already have a partition folder in the table."""
         return [d for d in dates
@@ -117,9 +194,8 @@ class Warehouse:
         new columns are NULL there, removed columns are dropped, and types
         follow the batch.  Otherwise this is :meth:`upsert`.
 
-        The new version is written to a folder of its own and takes the table's
-        place only when it is complete, so a failed write leaves the table as it
-        was.  The replaced version stays under ``_replaced`` as a way back.
+        The new version takes the table's place only when it is complete, so a failed
+        write leaves the table as it was.
         """
         if not self.exists(table):
             return self.upsert(table, batch, keys)
@@ -136,15 +212,7 @@ class Warehouse:
                  else F.lit(None).cast(f.dataType)).alias(f.name)
                 for f in staged.schema.fields])
             merged = without_keys(aligned, staged, keys).unionByName(staged)
-            new = self.staging_path(f"{table}-new")
-            merged.hint("rebalance", DATE_COLUMN).write.partitionBy(DATE_COLUMN).parquet(new)
-            old = f"{self.root}/_replaced/{table}-{uuid.uuid4().hex[:12]}"
-            move_dir(self.spark, self.path(table), old)
-            try:
-                move_dir(self.spark, new, self.path(table))
-            except Exception:
-                move_dir(self.spark, old, self.path(table))
-                raise
+            self.replace(table, merged, partition_by=DATE_COLUMN)
             return dates
         finally:
             remove_own_dir(self.spark, stage)

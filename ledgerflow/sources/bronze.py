@@ -2,7 +2,8 @@
 
 Transfers gain one storage column, ``event_date``, parsed once from the time
 text at landing.  Bronze transfers are stored partitioned by it, so a daily load
-reads only its day's folder instead of parsing every row's time text again.
+reads only its day's folder instead of parsing every row's time text again.  Columns that
+the declared schema lacks are landed too.
 """
 
 from __future__ import annotations
@@ -23,9 +24,16 @@ def with_event_date(raw_transfers: DataFrame) -> DataFrame:
     return raw_transfers.select(
         *schemas.TRANSFER_FIELDS, "landed_at",
         event_date(F.col("timestamp")).alias("event_date"),
+        *new_columns(raw_transfers),
     )
 
 
+def new_columns(transfers: DataFrame) -> list[str]:
+    """Columns of raw or bronze transfers that the declared schema lacks."""
+    known = {c.lower() for c in BRONZE_TRANSFER_COLUMNS}
+    return [c for c in transfers.columns if c.lower() not in known]
+
+
 def write_bronze_transfers(bronze: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store bronze transfers partitioned by ``event_date``.
 
@@ -44,10 +52,11 @@ BRONZE_TRANSFERS = T.StructType(
 )
 
 
-def read_bronze_transfers(spark, path: str) -> DataFrame:
+def read_bronze_transfers(spark, path: str, added: list[T.StructField] = ()) -> DataFrame:
     """Read bronze transfers; ``event_date`` is the partition column, so a
-    filter on it prunes folders."""
-    return spark.read.schema(BRONZE_TRANSFERS).parquet(path).select(*BRONZE_TRANSFER_COLUMNS)
+    filter on it prunes folders.  ``added`` are columns that some files have."""
+    schema = T.StructType([*BRONZE_TRANSFERS.fields, *added])
+    return spark.read.schema(schema).parquet(path).select(*BRONZE_TRANSFER_COLUMNS, *[f.name for f in added])
 
 
 def write_bronze_table(df: DataFrame, path: str) -> None:

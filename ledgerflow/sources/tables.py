@@ -1,21 +1,25 @@
 """Readers for the raw inputs stored as Parquet tables in one folder.
 
-Each reader applies the declared schema, so a file with extra or reordered
-columns still yields the columns the jobs expect, and the scan reads only the
-columns a later projection uses.
+Each reader applies the declared schema, so a file with reordered columns still
+yields the columns the jobs expect, and the scan reads only the columns a later
+projection uses.  Transfers also keep columns that the declared schema lacks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
 
 
-def read_raw_transfers(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_TRANSFERS).parquet(path)
+def read_raw_transfers(spark: SparkSession, *paths: str) -> DataFrame:
+    known = {f.name.lower() for f in schemas.RAW_TRANSFERS.fields}
+    new = [f for f in spark.read.parquet(*paths).schema.fields if f.name.lower() not in known]
+    return spark.read.schema(StructType([*schemas.RAW_TRANSFERS.fields, *new])).parquet(*paths)
 
 
 def read_raw_accounts(spark: SparkSession, path: str) -> DataFrame:
@@ -36,13 +40,19 @@ def read_payment_format_list(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawInputs:
-    """The five raw inputs of one load."""
+    """The raw inputs of one load.
+
+    ``read_transfers`` reads transfers from given files only, in the format of
+    ``transfers``.  Loads need it to land new files without reading old ones.  Without the
+    two lookup lists, their dimensions are not loaded.
+    """
 
     transfers: DataFrame
     accounts: DataFrame
     attempt_lines: DataFrame
-    currencies: DataFrame
-    formats: DataFrame
+    currencies: DataFrame | None = None
+    formats: DataFrame | None = None
+    read_transfers: Callable[[list[str]], DataFrame] | None = None
 
 
 def read_source_dir(spark: SparkSession, source_dir: str) -> RawInputs:
@@ -55,4 +65,5 @@ def read_source_dir(spark: SparkSession, source_dir: str) -> RawInputs:
         attempt_lines=read_raw_attempt_lines(spark, f"{base}/raw_attempt_lines.parquet"),
         currencies=read_currency_list(spark, f"{base}/currency_list.parquet"),
         formats=read_payment_format_list(spark, f"{base}/payment_format_list.parquet"),
+        read_transfers=lambda files: read_raw_transfers(spark, *files),
     )
