@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import audit, clean, marts, quality, reports, star
+from ledgerflow.functions.money import round_cents
+from ledgerflow.operators import audit, cases, clean, marts, movement, quality, reports, star
 from ledgerflow.plans import daily
 from ledgerflow.plans.layers import Layers
 from ledgerflow.plans.storage import Warehouse
-from ledgerflow.session import new_work_dir
+from ledgerflow.session import new_work_dir, shared_root
 from ledgerflow.sources import attempts, seeds
 from ledgerflow.values import DEFAULT_RUN_DATE, LABELS, PAYMENT_FORMATS
 
@@ -203,6 +204,11 @@ def conformed_dimension_views(spark: SparkSession, source_dir: str) -> DataFrame
     return out
 
 
+def dim_date(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the stored minute calendar by one that covers every date with transfers."""
+    return _warehouse(spark, root).replace("dim_date", star.dim_date(Layers.from_dir(spark, source_dir).bronze_transfers))
+
+
 def full_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact over every day present in the data."""
     return Layers.from_dir(spark, source_dir).fact()
@@ -475,6 +481,55 @@ def unmatched_attempt_transfers(spark: SparkSession, source_dir: str) -> DataFra
     return audit.unmatched_attempt_transfers(layers.silver_patterns, layers.silver_transactions())
 
 
+def published_vs_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers.from_dir(spark, source_dir)
+    return audit.published_vs_current(layers.bronze_transfers, layers.silver_patterns, layers.silver_accounts)
+
+
+def owner_link_repair(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return audit.owner_link_repair(_transfers_once(spark, source_dir, root), Layers.from_dir(spark, source_dir).silver_accounts)
+
+
+# -------------------------------------------------------- account history ---
+
+
+def _transfers_once(spark: SparkSession, source_dir: str, root: str | None) -> DataFrame:
+    """Each transfer once with amounts in cents, stored ones when ``root`` names a warehouse."""
+    silver = Warehouse(spark, root).read(daily.SILVER_TRANSACTIONS) if root else Layers.from_dir(spark, source_dir).silver_transactions()
+    return silver.withColumns({c: round_cents(F.col(c)) for c in ("amount_received", "amount_paid")})
+
+
+def _stored_transfers(spark: SparkSession, source_dir: str, root: str | None) -> DataFrame:
+    """The same for jobs that read transfers several times: computed and written once."""
+    once = _transfers_once(spark, source_dir, root)
+    if root:
+        return once
+    shared_root(spark)
+    return once.select("transaction_sk", "transaction_timestamp", "from_account_sk", "to_account_sk", "amount_received",
+                       "receiving_currency", "amount_paid", "payment_currency", "is_laundering").checkpoint()
+
+
+def money_dwell_time(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return movement.money_dwell_time(_transfers_once(spark, source_dir, root))
+
+
+def account_statements(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return movement.account_statements(_stored_transfers(spark, source_dir, root))
+
+
+def transfer_history_features(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return movement.transfer_history_features(_stored_transfers(spark, source_dir, root))
+
+
+def scatter_gather_search(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return cases.scatter_gather_search(_stored_transfers(spark, source_dir, root))
+
+
+def attempt_case_files(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    layers = Layers.from_dir(spark, source_dir)
+    return cases.attempt_case_files(layers.silver_patterns, layers.silver_accounts, _transfers_once(spark, source_dir, root))
+
+
 # ----------------------------------------------------------------- loads ---
 
 

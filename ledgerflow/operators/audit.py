@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.keys import transaction_key
+from ledgerflow.functions.money import exact_sum
 from ledgerflow.functions.parsing import strict_event_time
+from ledgerflow.operators import clean, star
 
 _KEY_PARTS = ["from_account", "to_account", "timestamp"]
 
@@ -104,6 +106,52 @@ def unmatched_attempt_transfers(patterns: DataFrame, silver: DataFrame) -> DataF
     return listed.join(loaded, cond, "left_anti")
 
 
+def published_vs_current(bronze: DataFrame, patterns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per day and payment currency: fact rows and amount paid as published at the midnight
+    that ends the day, from what had landed by then, and as they are now.
+
+    Both states come from one pass: the best row of each transfer among those landed in time,
+    and the best of all.  A key with very many rows shrinks to one row of each kind per task
+    before it is shuffled.
+    """
+    midnight = F.date_add("event_date", 1).cast("timestamp_ntz")
+    rows = clean.keyed_transfers(bronze).withColumn("in_time", F.coalesce(F.col("landed_at") <= midnight, F.lit(False)))
+    best = clean.keep_first(rows, [*_KEY_PARTS, "in_time"], clean.transfer_preference())
+    rank = F.row_number().over(Window.partitionBy(*_KEY_PARTS).orderBy(*clean.transfer_preference()))
+    either = best.withColumn("is_current", rank == 1).where("in_time or is_current")
+    fact = star.fact_transactions(clean.typed_transfers(either), patterns, accounts)
+
+    def figures(name: str, counted) -> list:
+        paid = F.coalesce(exact_sum(F.when(counted, F.col("amount_paid"))), F.lit(0.0))
+        return [F.count_if(counted).alias(f"{name}_transactions"), paid.alias(f"{name}_paid")]
+
+    return fact.groupBy(F.to_date("transaction_timestamp").alias("transaction_date"), F.col("payment_currency").alias("currency")).agg(
+        *figures("published", F.col("in_time")), *figures("current", F.col("is_current"))).select(
+        "transaction_date", "currency", "published_transactions", "current_transactions", "published_paid", "current_paid")
+
+
+def owner_link_repair(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts of transfers that the account list has only under a zero-padded bank id or with
+    spaces around the account number, with the owner found there.
+
+    ``transfers`` holds each transfer once.  Of several candidates, the one with the smallest
+    owner id, then owner name, gives the owner.
+    """
+    def side(name):
+        return F.struct(*[F.col(f"{name}_{c}").alias(c) for c in ("account_sk", "account", "bank")])
+
+    used = (transfers.select(F.explode(F.array_distinct(F.array(side("from"), side("to")))).alias("a")).select("a.*")
+            .where("account_sk is not null").groupBy("account_sk", "account", "bank").agg(F.count(F.lit(1)).alias("transfers")))
+    missing = used.join(accounts, F.col("account_sk") == F.col("bank_account_surrogate_key"), "left_anti")
+    # Structs compare by their first difference; a NULL comes after every value.
+    order = F.struct(*[part for c in ("entity_id", "entity_name") for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    listed = (accounts.groupBy(F.col("bank_id").alias("bank"), F.trim("account_number").alias("number"))
+              .agg(F.count(F.lit(1)).alias("candidates"), F.min(order).alias("owner")))
+    return missing.withColumn("number", F.trim("account")).join(listed, ["bank", "number"]).select(
+        F.col("account_sk").alias("bank_account_sk"), F.col("account").alias("account_number"), F.col("bank").alias("bank_id"),
+        "owner.entity_id", "owner.entity_name", "candidates", "transfers")
+
+
 # Equivalent SQL (DuckDB), checked against the DataFrame code by the tests.
 # It covers the audits over the raw tables and layer CTEs.
 def _layers(select: str) -> str:
@@ -160,3 +208,37 @@ SELECT DISTINCT p.pattern_group_id, p.transaction_sk, p."timestamp"
 FROM silver_patterns p
 WHERE NOT EXISTS (SELECT 1 FROM silver_transactions t
                   WHERE t.transaction_sk = p.transaction_sk AND t.transaction_timestamp = p."timestamp")""")
+
+
+# The fact of what had landed by the midnight after each transfer's day, beside the present one.
+_IN_TIME = f"(SELECT * FROM raw_transfers WHERE landed_at <= CAST({_EVENT_DATE} + 1 AS TIMESTAMP))"
+
+
+def _published_vs_current_sql() -> str:
+    from ledgerflow.operators.clean import silver_transactions_sql
+    sums = """SELECT CAST(transaction_timestamp AS DATE) AS d, payment_currency AS c, count(*) AS n,
+        sum(CAST(round(CAST(amount_paid AS DECIMAL(38,10)), 2) AS DECIMAL(38,2))) AS paid
+    FROM {} t LEFT JOIN attempt_links l USING (transaction_sk, transaction_timestamp) GROUP BY ALL"""
+    return _layers("," + silver_transactions_sql("IS NOT NULL", _IN_TIME, "published_transfers") + f"""
+, p AS ({sums.format("published_transfers")}), q AS ({sums.format("silver_transactions")})
+SELECT coalesce(p.d, q.d) AS transaction_date, coalesce(p.c, q.c) AS currency, coalesce(p.n, 0) AS published_transactions,
+       coalesce(q.n, 0) AS current_transactions, CAST(coalesce(p.paid, 0) AS DOUBLE) AS published_paid,
+       CAST(coalesce(q.paid, 0) AS DOUBLE) AS current_paid
+FROM p FULL JOIN q ON p.d = q.d AND p.c IS NOT DISTINCT FROM q.c""")
+
+
+PUBLISHED_VS_CURRENT_SQL = _published_vs_current_sql()
+
+OWNER_LINK_REPAIR_SQL = _layers("""
+, used AS (
+    SELECT k, a, b, count(DISTINCT transaction_sk) AS n FROM (
+        SELECT transaction_sk, from_account_sk AS k, from_account AS a, from_bank AS b FROM fact
+        UNION ALL SELECT transaction_sk, to_account_sk, to_account, to_bank FROM fact)
+    WHERE k IS NOT NULL AND k NOT IN (SELECT bank_account_surrogate_key FROM silver_accounts
+                                      WHERE bank_account_surrogate_key IS NOT NULL)
+    GROUP BY ALL
+)
+SELECT k AS bank_account_sk, a AS account_number, b AS bank_id, entity_id, entity_name,
+       count(*) OVER (PARTITION BY k) AS candidates, n AS transfers
+FROM used JOIN silver_accounts s ON s.bank_id = b AND trim(s.account_number, ' ') = trim(a, ' ')
+QUALIFY row_number() OVER (PARTITION BY k ORDER BY entity_id NULLS LAST, entity_name NULLS LAST) = 1""")

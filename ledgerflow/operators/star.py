@@ -55,10 +55,25 @@ def _calendar_parts(day_col):
 def dim_date_minutes(spark: SparkSession, start: str = CALENDAR_START,
                      days: int = MINUTE_CALENDAR_DAYS) -> DataFrame:
     """Minute calendar: one row per minute of ``days`` days from ``start``."""
-    base = dt.datetime.fromisoformat(str(start))
-    spine = spark.range(1440 * days).select(
-        F.timestamp_add("MINUTE", F.col("id"), F.lit(base).cast("timestamp_ntz")).alias("ts"))
-    return spine.select(
+    return _minutes_of(_days_from(spark, start, days))
+
+
+def dim_date(bronze: DataFrame, start: str = CALENDAR_START, days: int = MINUTE_CALENDAR_DAYS) -> DataFrame:
+    """Minute calendar of ``days`` days from ``start`` and of every other date that transfers
+    fall on, so each readable transfer time has its row."""
+    used = bronze.select(F.col("event_date").alias("d")).where("d is not null")
+    return _minutes_of(_days_from(bronze.sparkSession, start, days).unionByName(used).distinct())
+
+
+def _days_from(spark: SparkSession, start: str, days: int) -> DataFrame:
+    first = dt.date.fromisoformat(str(start)[:10])
+    return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("d"))
+
+
+def _minutes_of(days: DataFrame) -> DataFrame:
+    minute = F.explode(F.sequence(F.lit(0), F.lit(1439)))
+    return days.select("d", minute.alias("m")).select(
+        F.timestamp_add("MINUTE", F.col("m"), F.col("d").cast("timestamp_ntz")).alias("ts")).select(
         F.col("ts").alias("date_time_sk"),
         F.to_date("ts").alias("date"),
         F.hour("ts").alias("hour"),
@@ -70,10 +85,7 @@ def dim_date_minutes(spark: SparkSession, start: str = CALENDAR_START,
 def dim_date_days(spark: SparkSession, start: str = CALENDAR_START,
                   days: int = DAY_CALENDAR_DAYS) -> DataFrame:
     """Day calendar: one row per day of ``days`` days from ``start``."""
-    base = dt.date.fromisoformat(str(start)[:10])
-    spine = spark.range(days).select(
-        F.date_add(F.lit(base), F.col("id").cast("int")).alias("d"))
-    return spine.select(
+    return _days_from(spark, start, days).select(
         F.col("d").alias("date_sk"),
         F.dayofmonth("d").alias("day_num"),
         *_calendar_parts(F.col("d")),
@@ -192,17 +204,19 @@ DIM_BANKS_SQL = "SELECT DISTINCT bank_id, bank_name FROM silver_accounts"
 DIM_ENTITY_SQL = "SELECT DISTINCT entity_id, entity_name FROM silver_accounts"
 
 # Minute and day calendars with the default start and length.
-DIM_DATE_MINUTES_SQL_CTE = r"""
-dim_date_minutes AS (
-    SELECT ts AS date_time_sk, CAST(ts AS DATE) AS "date",
+_MINUTE_PARTS = """ts AS date_time_sk, CAST(ts AS DATE) AS "date",
            CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute,
            strftime(ts, '%a') AS day_name, dayofweek(ts) IN (0, 6) AS is_weekend,
            CAST(weekofyear(ts) AS INTEGER) AS week_of_year, CAST(month(ts) AS INTEGER) AS month,
            strftime(ts, '%b') AS month_name, CAST(quarter(ts) AS INTEGER) AS quarter,
-           CAST(year(ts) AS INTEGER) AS year
+           CAST(year(ts) AS INTEGER) AS year"""
+
+DIM_DATE_MINUTES_SQL_CTE = r"""
+dim_date_minutes AS (
+    SELECT {parts}
     FROM (SELECT TIMESTAMP '2022-08-30 00:00:00' + i * INTERVAL 1 MINUTE AS ts
           FROM range(1440 * 31) r(i))
-)"""
+)""".replace("{parts}", _MINUTE_PARTS)
 
 DIM_DATE_DAYS_SQL_CTE = r"""
 dim_date_days AS (
@@ -253,3 +267,9 @@ SILVER_ACCOUNTS_SQL = layers_sql("SELECT * FROM silver_accounts")
 SILVER_PATTERNS_SQL = layers_sql("SELECT * FROM silver_patterns")
 DIM_DATE_MINUTES_SQL = layers_sql("SELECT * FROM dim_date_minutes")
 DIM_DATE_DAYS_SQL = layers_sql("SELECT * FROM dim_date_days")
+DIM_DATE_SQL = f"""
+SELECT {_MINUTE_PARTS}
+FROM (SELECT CAST(d AS TIMESTAMP) + i * INTERVAL 1 MINUTE AS ts
+      FROM (SELECT CAST(DATE '2022-08-30' + CAST(j AS INTEGER) AS DATE) AS d FROM range(31) s(j)
+            UNION SELECT CAST(try_strptime("timestamp", '%Y/%m/%d %H:%M') AS DATE) FROM raw_transfers)
+      CROSS JOIN range(1440) r(i) WHERE d IS NOT NULL)"""
