@@ -22,6 +22,7 @@ from ledgerflow.plans.layers import Layers
 from ledgerflow.plans.storage import Warehouse
 from ledgerflow.session import new_work_dir, shared_root
 from ledgerflow.sources import attempts, seeds
+from ledgerflow.sources.files import read_source_files
 from ledgerflow.values import DEFAULT_RUN_DATE, LABELS, PAYMENT_FORMATS
 
 # Range a backfill covers when none is given: the days the transfers cover.
@@ -30,6 +31,9 @@ DEFAULT_BACKFILL_END = "2022-09-28"
 # Last-load instant for a late-day reload when none is given.
 DEFAULT_SINCE = "2022-09-25 00:00:00"
 
+# Day from which transfers carry a new column, and day whose delivery is withdrawn, when none is given.
+DEFAULT_CHANGE_DATE = DEFAULT_DELIVERY_DATE = "2022-09-15"
+
 # As-of date for the future-date check when none is given: the day after the
 # last day the transfers cover.
 DEFAULT_AS_OF = "2022-09-29"
@@ -39,6 +43,15 @@ def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or new_work_dir(spark, "warehouse"))
 
 
+def _layers(spark: SparkSession, source_dir: str, root: str | None) -> Layers:
+    """Layers over the raw inputs, with the transfers landed in the warehouse at ``root`` where
+    there are any: those are stored by day, so a job for one day reads only its folder."""
+    layers = Layers.from_dir(spark, source_dir)
+    if root and Warehouse(spark, root).exists(daily.BRONZE_TRANSFERS):
+        return Layers(layers.raw, transfers=daily.read_bronze(Warehouse(spark, root)))
+    return layers
+
+
 def _read_day(wh: Warehouse, table: str, computed: DataFrame, run_date) -> DataFrame:
     """The stored rows of one day with the columns of ``computed``, which is
     empty itself when the day has no stored rows."""
@@ -60,7 +73,7 @@ def silver_transactions_daily(spark: SparkSession, source_dir: str, run_date=DEF
                               root: str | None = None) -> DataFrame:
     """Upsert one day's typed, keyed, deduplicated transfers, and store how
     many rows the dedup left out."""
-    layers, wh = Layers.from_dir(spark, source_dir), _warehouse(spark, root)
+    layers, wh = _layers(spark, source_dir, root), _warehouse(spark, root)
     silver = layers.silver_transactions(run_date, run_date)
     daily.report_dropped_rows(wh, layers.bronze_transfers.filter(F.col("event_date") == F.lit(daily.as_date(run_date))))
     wh.upsert_following_schema(daily.SILVER_TRANSACTIONS, clean.with_transaction_date(silver),
@@ -103,7 +116,7 @@ def load_seed_dimensions(spark: SparkSession, source_dir: str, root: str | None
 def fact_transactions_daily(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
                             root: str | None = None) -> DataFrame:
     """Upsert one day of the transfer fact, stored by transaction date."""
-    wh, fact = _warehouse(spark, root), Layers.from_dir(spark, source_dir).fact(run_date, run_date)
+    wh, fact = _warehouse(spark, root), _layers(spark, source_dir, root).fact(run_date, run_date)
     wh.upsert_following_schema(daily.FACT, star.with_fact_date(fact), daily.KEYS[daily.FACT])
     return _read_day(wh, daily.FACT, fact, run_date)
 
@@ -147,40 +160,49 @@ def check_minute_range(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_transaction_patterns(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
                                 root: str | None = None) -> DataFrame:
     """Hourly counts and amount paid per payment currency and format, one day."""
-    mart = marts.hourly_transaction_patterns(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    mart = marts.hourly_transaction_patterns(_layers(spark, source_dir, root).fact(run_date, run_date))
     return _replaced_mart(spark, root, daily.HOURLY, mart, run_date)
 
 
 def account_activity_summary(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
                              root: str | None = None) -> DataFrame:
     """Per account and day activity counts, one day."""
-    mart = marts.account_activity_summary(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    mart = marts.account_activity_summary(_layers(spark, source_dir, root).fact(run_date, run_date))
     return _replaced_mart(spark, root, daily.ACTIVITY, mart, run_date)
 
 
 def account_currency_summary(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DATE,
                              root: str | None = None) -> DataFrame:
     """Per account, day and currency money flows, one day."""
-    mart = marts.account_currency_summary(Layers.from_dir(spark, source_dir).fact(run_date, run_date))
+    mart = marts.account_currency_summary(_layers(spark, source_dir, root).fact(run_date, run_date))
     return _replaced_mart(spark, root, daily.CURRENCY, mart, run_date)
 
 
 def _publish_fact_views(spark: SparkSession, source_dir: str, root: str | None) -> None:
-    layers, wh = Layers.from_dir(spark, source_dir), _warehouse(spark, root)
-    wh.replace_dates(daily.FACT, star.with_fact_date(layers.fact()))
-    wh.replace("dim_patterns", layers.dim_patterns)
+    """Views over the warehouse's fact, which is stored first where it is missing.  Without a
+    warehouse they are views over the raw inputs, through every layer."""
+    layers = Layers.from_dir(spark, source_dir)
+    if root is None:
+        marts.bank_flow_matrix(layers.fact()).createOrReplaceTempView("bank_flow_matrix")
+        marts.patterns_summary(layers.fact(), layers.dim_patterns).createOrReplaceTempView("patterns_summary")
+        return
+    wh = Warehouse(spark, root)
+    if not wh.exists(daily.FACT):
+        wh.replace_dates(daily.FACT, star.with_fact_date(layers.fact()))
+    if not wh.exists("dim_patterns"):
+        wh.replace("dim_patterns", layers.dim_patterns)
     daily.publish_fact_views(wh)
 
 
 def bank_flow_matrix(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Bank-to-bank flows over every loaded day, a view over the stored fact."""
+    """Bank-to-bank flows over every loaded day, as a view that reflects the fact when read."""
     _publish_fact_views(spark, source_dir, root)
     return spark.table("bank_flow_matrix")
 
 
 def patterns_summary(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Laundering rows per attempt, format and currency over every loaded day,
-    a view over the stored fact."""
+    """Laundering rows per attempt, format and currency over every loaded day, as a view that
+    reflects the fact when read."""
     _publish_fact_views(spark, source_dir, root)
     return spark.table("patterns_summary")
 
@@ -563,6 +585,34 @@ def reload_late_days(spark: SparkSession, source_dir: str, since=DEFAULT_SINCE,
     return daily.reload_late_days(wh, since, raw=Layers.from_dir(spark, source_dir).raw)
 
 
+def load_source_files(spark: SparkSession, transfers: str, accounts: str, attempts: str, root: str | None = None) -> DataFrame:
+    """Load the original files: transfer CSV files with their landing date in their names, the
+    account CSV and the attempt text.  Files loaded before are not read again.  Returns the
+    stored fact."""
+    raw = read_source_files(spark, transfers, accounts, attempts)
+    return daily.load_new_files(_warehouse(spark, root), raw).select(*schemas.FACT_COLUMNS)
+
+
+def daily_loads_new_column(spark: SparkSession, source_dir: str, change_date=DEFAULT_CHANGE_DATE,
+                           reload_date=DEFAULT_RUN_DATE, root: str | None = None) -> DataFrame:
+    """Load every day, from ``change_date`` on with the landing time as a new column, then one
+    earlier day again; returns the stored fact."""
+    wh = _warehouse(spark, root)
+    daily.land_new_transfers(Layers.from_dir(spark, source_dir).raw, wh)
+    daily.land_static_inputs(Layers.from_dir(spark, source_dir).raw, wh)
+    return daily.load_gaining_landing_time(wh, change_date, reload_date).select(*schemas.FACT_COLUMNS, "landed_at")
+
+
+def withdraw_delivery(spark: SparkSession, source_dir: str, delivery_date=DEFAULT_DELIVERY_DATE,
+                      root: str | None = None) -> DataFrame:
+    """Load what is new in the raw inputs, then take out again what landed on ``delivery_date``;
+    returns the stored fact."""
+    wh = _warehouse(spark, root)
+    daily.load_new_files(wh, Layers.from_dir(spark, source_dir).raw)
+    daily.withdraw_delivery(wh, delivery_date)
+    return wh.read(daily.FACT).select(*schemas.FACT_COLUMNS)
+
+
 def _delivery(layers: Layers, run_date, cutoff, later: bool) -> DataFrame:
     cond = F.col("landed_at") > F.lit(cutoff).cast("timestamp_ntz")
     rows = layers.bronze_transfers.filter(cond if later else ~cond)
@@ -579,7 +629,7 @@ def upsert_by_key(spark: SparkSession, source_dir: str, run_date=DEFAULT_RUN_DAT
     """Load the day's transfers landed by ``cutoff``, then upsert the later
     delivery (rows landed after it) by key; returns the stored day."""
     cutoff = cutoff or default_cutoff(run_date)
-    layers = Layers.from_dir(spark, source_dir)
+    layers = _layers(spark, source_dir, root)
     wh = _warehouse(spark, root)
     table = daily.SILVER_TRANSACTIONS
     wh.upsert(table, _delivery(layers, run_date, cutoff, later=False), ["transaction_sk"])

@@ -228,8 +228,8 @@ dim_date_days AS (
 )"""
 
 
-def layers_sql(select: str, date_predicate: str = "IS NOT NULL") -> str:
-    """A full DuckDB query: every layer CTE, then ``select``."""
+def layers_sql(select: str, date_predicate: str = "IS NOT NULL", transfers: str = "raw_transfers") -> str:
+    """A full DuckDB query: every layer CTE over ``transfers``, then ``select``."""
     from ledgerflow.operators.clean import (
         SILVER_ACCOUNTS_SQL_CTE,
         SILVER_PATTERNS_SQL_CTE,
@@ -239,7 +239,7 @@ def layers_sql(select: str, date_predicate: str = "IS NOT NULL") -> str:
 
     ctes = [
         PARSED_ATTEMPTS_SQL_CTES,
-        silver_transactions_sql(date_predicate),
+        silver_transactions_sql(date_predicate, transfers),
         SILVER_ACCOUNTS_SQL_CTE,
         SILVER_PATTERNS_SQL_CTE,
         DIM_PATTERNS_SQL_CTE,

@@ -32,7 +32,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,8 @@ HOURLY = "hourly_transaction_patterns"
 ACTIVITY = "account_activity_summary"
 CURRENCY = "account_currency_summary"
 DATED_TABLES = [SILVER_TRANSACTIONS, FACT, HOURLY, ACTIVITY, CURRENCY]
+DAILY_MARTS = {HOURLY: marts.hourly_transaction_patterns, ACTIVITY: marts.account_activity_summary,
+               CURRENCY: marts.account_currency_summary}
 STATIC_TABLES = [
     "dim_currency", "dim_payment_formats", "silver_accounts", "silver_patterns",
     "dim_bank_accounts", "dim_banks", "dim_entity", "dim_patterns",
@@ -73,6 +75,8 @@ LAST_LOAD = "_control/last_load"
 UNORDERED_DAYS = "_control/unordered_days"
 LANDED_FILES = "_control/landed_files"
 ADDED_COLUMNS = "_control/added_columns"
+LANDED_DAYS = "_control/landed_days"
+WITHDRAWN = "_control/withdrawn_deliveries"
 PATTERN_KEY_REPORT = "_reports/pattern_key_collisions"
 DEDUP_REPORT = "_reports/transfer_dedup_audit"
 
@@ -186,8 +190,9 @@ def _added_columns(wh: Warehouse) -> list[T.StructField]:
     return [T.StructField(r["name"], T._parse_datatype_json_string(r["type"])) for r in wh.read(ADDED_COLUMNS).orderBy("name").collect()]
 
 
-def land_new_transfers(raw: RawInputs, wh: Warehouse) -> None:
-    """Append the raw transfers that the stored ones lack.
+def land_new_transfers(raw: RawInputs, wh: Warehouse, note_days: bool = False) -> None:
+    """Append the raw transfers that the stored ones lack; with ``note_days``, remember the
+    event days that they fall on for :func:`load_new_files`.
 
     Files that have landed are not read again.  Where a file has changed, its rows are
     compared with those landed from it.  Rows that come from no file, and all rows after a
@@ -203,7 +208,7 @@ def land_new_transfers(raw: RawInputs, wh: Warehouse) -> None:
         open_landings = [r[0] for r in known.groupBy("landing").agg(F.count("path").alias("n")).where("n = 0").collect()]
     if landed and (files is None or known is None or open_landings):
         shared_root(wh.spark)
-        rows = _missing_rows(_with_file(rows), read_bronze(wh)).checkpoint()
+        rows = _missing_rows(_with_file(rows), _landed_rows(wh)).checkpoint()
     elif landed:
         files = files.join(known, ["path", "length", "modified"], "left_anti")
         changed = {r[0] for r in files.join(known, "path", "left_semi").select("path").collect()}
@@ -224,6 +229,9 @@ def land_new_transfers(raw: RawInputs, wh: Warehouse) -> None:
         late = F.col("landed_at").isNull() | (F.col("landed_at") <= F.lit(newest).cast("timestamp_ntz"))
         (rows.where(late & F.col("event_date").isNotNull()).select("event_date").distinct()
          .write.mode("append").parquet(wh.path(UNORDERED_DAYS)))
+    if note_days:
+        (rows.where("event_date is not null").select("event_date").distinct()
+         .write.mode("append").parquet(wh.path(LANDED_DAYS)))
     landing = _begin_landing(wh)
     _note_new_columns(wh, rows.drop("landed_file"))
     bronze.write_bronze_transfers(rows, wh.path(BRONZE_TRANSFERS), mode="append")
@@ -247,11 +255,25 @@ def land_static_inputs(raw: RawInputs, wh: Warehouse) -> None:
             wh.replace(table, df)
 
 
-def read_bronze(wh: Warehouse) -> DataFrame:
+def _landed_rows(wh: Warehouse) -> DataFrame:
     wh.exists(BRONZE_TRANSFERS)  # finishes a stopped refresh
     return bronze.read_bronze_transfers(wh.spark, wh.path(BRONZE_TRANSFERS), _added_columns(wh))
 
 
+def read_bronze(wh: Warehouse) -> DataFrame:
+    """Landed transfers without those of withdrawn deliveries."""
+    rows = _landed_rows(wh)
+    for delivery in sorted({r[0] for r in wh.read(WITHDRAWN).select("delivery").collect()}) if wh.exists(WITHDRAWN) else []:
+        rows = rows.where(~_landed_on(delivery))
+    return rows
+
+
+def _landed_on(day: dt.date) -> Column:
+    """Whether a row landed on ``day``, as a range that file statistics can answer."""
+    landed, start = F.col("landed_at"), F.lit(day).cast("timestamp_ntz")
+    return F.coalesce((landed >= start) & (landed < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")), F.lit(False))
+
+
 # -------------------------------------------------------- static tables ---
 
 
@@ -354,11 +376,8 @@ def load_days(wh: Warehouse, days: list, static: dict[str, DataFrame] | None = N
     store(FACT, fact)
 
     stored_fact = wh.read_dates(FACT, written)
-    in_parallel({
-        HOURLY: lambda: wh.replace_dates(HOURLY, _date_last(marts.hourly_transaction_patterns(stored_fact))),
-        ACTIVITY: lambda: wh.replace_dates(ACTIVITY, _date_last(marts.account_activity_summary(stored_fact))),
-        CURRENCY: lambda: wh.replace_dates(CURRENCY, _date_last(marts.account_currency_summary(stored_fact))),
-    })
+    in_parallel({table: lambda table=table, mart=mart: wh.replace_dates(table, _date_last(mart(stored_fact)))
+                 for table, mart in DAILY_MARTS.items()})
     publish_views(wh)
     record_finished(wh, run_id, days)
     return written
@@ -534,6 +553,71 @@ def dated_counts(wh: Warehouse, start, end) -> DataFrame:
     return out
 
 
+def bronze_days(wh: Warehouse) -> list[dt.date]:
+    """Every event day with landed transfers."""
+    return sorted(r[0] for r in read_bronze(wh).where("event_date is not null").select("event_date").distinct().collect())
+
+
+def load_new_files(wh: Warehouse, raw: RawInputs) -> DataFrame:
+    """Land what is new in ``raw`` and load the event days that it touches; returns the stored fact.
+
+    The days stay noted until they are loaded, so a load that was stopped is finished by the
+    next one.  When no file is new, only the static tables are refreshed.
+    """
+    land_new_transfers(raw, wh, note_days=True)
+    land_static_inputs(raw, wh)
+    static = load_static(wh)
+    days = sorted({r[0] for r in wh.read(LANDED_DAYS).collect()}) if wh.exists(LANDED_DAYS) else []
+    if days:
+        load_days(wh, days, static, replace_days=True)
+        wh.replace(LANDED_DAYS, wh.spark.createDataFrame([], "event_date date"))
+    return wh.read(FACT)
+
+
+def load_gaining_landing_time(wh: Warehouse, change_date, reload_date) -> DataFrame:
+    """Load every landed day in order, from ``change_date`` on with each transfer's landing time
+    as a new column, then ``reload_date`` once more; returns the stored fact.
+
+    Silver transfers and the fact take the column on, NULL in their history; the marts don't have it.
+    """
+    static, days, change = load_static(wh), bronze_days(wh), as_date(change_date)
+    load_days(wh, [d for d in days if d < change], static)
+    load_days(wh, [d for d in days if d >= change], static, keep_landed_at=True)
+    load_days(wh, [reload_date], static, keep_landed_at=True)
+    return wh.read(FACT)
+
+
+def withdraw_delivery(wh: Warehouse, delivery_date) -> list[dt.date]:
+    """Take the transfers that landed on ``delivery_date`` back out of every stored table.
+
+    Their event days are derived anew from the other landed rows, beside the stored tables,
+    which change only when all of that has been written.  Landed rows stay as they came, but
+    no later load reads the delivery.  Returns the days that were replaced; none when the
+    delivery has been withdrawn before.
+    """
+    delivery = as_date(delivery_date)
+    if wh.exists(WITHDRAWN) and not wh.read(WITHDRAWN).where((F.col("delivery") == F.lit(delivery)) & F.col("finished")).isEmpty():
+        return []
+    touched = _landed_rows(wh).where(_landed_on(delivery) & F.col("event_date").isNotNull())
+    days = sorted(r[0] for r in touched.select("event_date").distinct().collect())
+    rows = read_bronze(wh).where(F.col("event_date").isin(days) & ~_landed_on(delivery))
+    tracked = "landed_at" in wh.read(SILVER_TRANSACTIONS).columns
+    silver = wh.stage_dates(SILVER_TRANSACTIONS, clean.with_transaction_date(clean.silver_transactions(rows, keep_landed_at=tracked)))
+    fact = wh.stage_dates(FACT, star.with_fact_date(star.fact_transactions(
+        silver.drop(DATE_COLUMN), wh.read("silver_patterns"), wh.read("silver_accounts"))))
+    in_parallel({table: lambda table=table, mart=mart: wh.stage_dates(table, _date_last(mart(fact))) for table, mart in DAILY_MARTS.items()})
+    _note_withdrawal(wh, delivery, finished=False)
+    for table in DATED_TABLES:
+        wh.swap_in_dates(table, days)
+    _note_withdrawal(wh, delivery, finished=True)
+    publish_views(wh)
+    return days
+
+
+def _note_withdrawal(wh: Warehouse, delivery: dt.date, finished: bool) -> None:
+    wh.spark.createDataFrame([(delivery, finished)], "delivery date, finished boolean").write.mode("append").parquet(wh.path(WITHDRAWN))
+
+
 def reload_late_days(wh: Warehouse, since, raw: RawInputs | None = None) -> DataFrame:
     """Reload every event day with rows landed after ``since`` from landed
     bronze, after landing what is new in ``raw``, and every day that has got
@@ -627,3 +711,20 @@ def _upsert_sql() -> str:
 
 
 UPSERT_BY_KEY_SQL = _upsert_sql()
+
+
+def _whole_fact_sql(transfers: str, select: str = "SELECT * EXCLUDE (transaction_date) FROM fact") -> str:
+    return star.layers_sql(select, transfers=transfers)
+
+
+# The fact without the transfers that landed on one day.
+WITHDRAW_DELIVERY_SQL = _whole_fact_sql("(SELECT * FROM raw_transfers WHERE CAST(landed_at AS DATE) <> DATE '2022-09-15')")
+
+DAILY_LOADS_NEW_COLUMN_SQL = _whole_fact_sql("raw_transfers", """
+, landed AS (
+    SELECT md5(from_account || '-' || to_account || '-' || "timestamp") AS transaction_sk, max(landed_at) AS landed_at
+    FROM raw_transfers WHERE from_account IS NOT NULL AND to_account IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1
+)
+SELECT fact.* EXCLUDE (transaction_date),
+       CASE WHEN transaction_date >= DATE '2022-09-15' OR transaction_date = DATE '2022-09-02' THEN landed_at END AS landed_at
+FROM fact JOIN landed USING (transaction_sk)""")

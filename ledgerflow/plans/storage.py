@@ -156,6 +156,22 @@ class Warehouse:
         dates."""
         self._overwrite_partitions(table, df)
 
+    def stage_dates(self, table: str, df: DataFrame) -> DataFrame:
+        """Write new versions of whole dates beside the table, for :meth:`swap_in_dates`; returns them read back."""
+        self._finish_swaps(table)
+        place = self._beside("_previous", table) + ".dates"
+        (df.hint("rebalance", DATE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(DATE_COLUMN).parquet(place))
+        return self.spark.read.schema(df.schema).parquet(place)
+
+    def swap_in_dates(self, table: str, dates: list) -> None:
+        """Put the staged versions of ``dates`` in their place.  A date without staged rows has none any more."""
+        for folder in (f"{DATE_COLUMN}={day}" for day in dates):
+            if path_exists(self.spark, self._beside("_previous", table, folder)):
+                self._swap_in(table, folder)
+            elif path_exists(self.spark, f"{self.path(table)}/{folder}"):
+                move_dir(self.spark, f"{self.path(table)}/{folder}", self._beside("_previous", table, folder))
+
     def _staged(self, table: str, df: DataFrame) -> tuple[str, DataFrame]:
         stage = self.staging_path(table)
         df.write.mode("overwrite").parquet(stage)
