@@ -2,7 +2,8 @@
 
 Vectors are dealt to shards at random.  Each shard gets a graph: every vector is joined
 to its nearest neighbours in both directions and to a few random ones, and sparser upper
-layers lead a search quickly to the right region.  Every vector queries every shard with
+layers lead a search quickly to the right region.  Graphs are built once and stored, so what
+that costs grows with the number of vectors only.  Every vector queries every shard with
 a beam of candidates.  A beam that holds linked vectors only is widened until it also
 holds others, so no number of links is cut off.  The shard is searched exhaustively for random
 queries until ``AUDITED`` of them have links to other vectors, or for all; while beams
@@ -30,6 +31,8 @@ RECALL = 0.98
 # Shards there are at least, and vectors in a shard or a block of queries at most (about).
 SHARDS, SHARD_ROWS = 8, 50_000
 NEIGHBOURS, RANDOM_LINKS, BEAM = 12, 4, 48
+# Links a node has in each of its layers: to its neighbours, to random nodes, and back.
+LINKS = 3 * NEIGHBOURS + RANDOM_LINKS
 AUDITED = 256
 
 
@@ -48,9 +51,9 @@ def _layer(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Neighbour lists of one layer, links in both directions, short rows filled with the node itself."""
     n = len(vectors)
     near = min(NEIGHBOURS, n - 1)
-    if near < 1:
-        return np.zeros((n, 1), np.int32)
-    out = np.concatenate([_nearest(vectors, near), rng.integers(0, n, (n, RANDOM_LINKS))], axis=1)
+    itself = np.repeat(np.arange(n)[:, None], NEIGHBOURS - near, axis=1)
+    nearest = [_nearest(vectors, near)] if near else []
+    out = np.concatenate([*nearest, itself, rng.integers(0, n, (n, RANDOM_LINKS))], axis=1)
     a = np.repeat(np.arange(n), out.shape[1])
     order = rng.permutation(len(a))
     source, target = out.ravel()[order], a[order]
@@ -66,19 +69,37 @@ def _layer(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 class SmallWorld:
     """A layered graph over unit vectors."""
 
-    def __init__(self, vectors: np.ndarray, seed: int = 3):
-        rng = np.random.default_rng(seed)
+    def __init__(self, vectors: np.ndarray, links: list[bytes] | None = None, seed: int = 3):
+        """Build the graph, or restore it from the ``links`` of its nodes."""
         self.vectors = vectors.astype(np.float32)
-        order = rng.permutation(len(vectors))
-        self.layers = []
-        size = len(vectors)
+        self.layers = self._built(seed) if links is None else self._restored(links)
+
+    def _built(self, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        rng = np.random.default_rng(seed)
+        size = len(self.vectors)
+        order, layers = rng.permutation(size), []
         while True:
             nodes = np.sort(order[:size])
-            self.layers.append((nodes, _layer(self.vectors[nodes], rng)))
+            layers.append((nodes, _layer(self.vectors[nodes], rng)))
             if size <= 32:
-                break
+                return layers[::-1]
             size //= 16
-        self.layers.reverse()
+
+    @staticmethod
+    def _restored(links: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        # A node in an upper layer is in all layers below it, whose links come first.
+        depth = np.array([len(b) // (4 * LINKS) for b in links])
+        rows, first = np.frombuffer(b"".join(links), np.int32).reshape(-1, LINKS), np.cumsum(depth) - depth
+        nodes = [np.flatnonzero(depth > i) for i in range(depth.max())]
+        return [(n, rows[first[n] + i]) for i, n in enumerate(nodes)][::-1]
+
+    def links(self) -> list[bytes]:
+        """Each node's links in its layers, from the lowest up."""
+        out = [b""] * len(self.vectors)
+        for nodes, links in reversed(self.layers):
+            for node, row in zip(nodes.tolist(), links):
+                out[node] += row.tobytes()
+        return out
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ``beam`` nodes found per query and their similarities, best first."""
@@ -177,18 +198,29 @@ def linked_nodes(graph: SmallWorld, queries: np.ndarray, cosine: float, own: np.
     return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 
+def _unit(column: pd.Series) -> np.ndarray:
+    vectors = np.stack(column.to_numpy()).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _build_shard(frame: pd.DataFrame) -> pd.DataFrame:
+    frame = frame.sort_values("id", ignore_index=True)
+    return frame.assign(links=SmallWorld(_unit(frame["vector"])).links())
+
+
 def _search_shard(cosine: float):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(frame["vector"].to_numpy()).astype(np.float64)
-        vectors /= np.linalg.norm(vectors / np.abs(vectors).max(axis=1, keepdims=True), axis=1, keepdims=True) \
-            * np.abs(vectors).max(axis=1, keepdims=True)
+        frame = frame.sort_values("id", ignore_index=True)
+        vectors = _unit(frame["vector"])
         ids, copies = frame["id"].to_numpy(), frame["copies"].to_numpy()
         stored_here, asks = np.flatnonzero(~frame["query"]), np.flatnonzero(frame["query"])
         if not len(stored_here) or not len(asks):
             return pd.DataFrame({"id": ids[:0], "links": copies[:0], "root": ids[:0]})
         place = {vec: at for at, vec in enumerate(ids[stored_here].tolist())}
         own = np.array([place.get(vec, -1) for vec in ids[asks].tolist()])
-        q, k = linked_nodes(SmallWorld(vectors[stored_here]), vectors[asks], cosine, own)
+        graph = SmallWorld(vectors[stored_here], frame["links"].iloc[stored_here].tolist())
+        q, k = linked_nodes(graph, vectors[asks], cosine, own)
         q, k = asks[q], stored_here[k]
         true = np.einsum("id,id->i", vectors[q], vectors[k]) >= cosine
         true &= ids[q] != ids[k]
@@ -211,13 +243,16 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, shards: i
     usable_rows = vectors.where(usable)
     classes = stored(usable_rows.groupBy("vector").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies")))
     shards = max(shards, -(-classes.count() // shard_rows))
-    blocks = -(-shards // SHARDS)
+    blocks = max(1, round(classes.count() / shard_rows))
     shard = F.pmod(F.xxhash64("id"), F.lit(shards))
     block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     row = ["id", "copies", "vector", F.size("vector").alias("length")]
-    kept = classes.select(*row, F.lit(False).alias("query"), shard.cast("int").alias("shard"), every(blocks).alias("block"))
-    asked = classes.select(*row, F.lit(True).alias("query"), every(shards).alias("shard"), block.cast("int").alias("block"))
+    graphs = stored(classes.select(*row, shard.cast("int").alias("shard")).groupBy("length", "shard").applyInPandas(
+        _build_shard, "id long, copies long, vector array<double>, length int, shard int, links binary"))
+    kept = graphs.select("*", F.lit(False).alias("query"), every(blocks).alias("block"))
+    asked = classes.select(*row, F.lit(None).cast("binary").alias("links"), F.lit(True).alias("query"),
+                           every(shards).alias("shard"), block.cast("int").alias("block"))
     found = stored(kept.unionByName(asked).groupBy("length", "shard", "block")
                    .applyInPandas(_search_shard(cosine), "id long, links long, root long"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -270,6 +270,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["component_id"] == 1 for i in range(200, 220))
 
 
+def test_graphs_are_stored_whole_and_serve_several_blocks(spark):
+    m = np.random.default_rng(4).normal(size=(700, 16))
+    m[350:] = m[:350] * 2 + 0.001
+    for part in (m, m[:40], m[:1]):
+        built = vectors.SmallWorld(part)
+        restored = vectors.SmallWorld(part, built.links())
+        assert len(built.layers) == len(restored.layers)
+        assert all(np.array_equal(a, b) for x, y in zip(built.layers, restored.layers) for a, b in zip(x, y))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    got = vectors.near_duplicate_vectors(frame, shard_rows=80).collect()
+    assert np.mean([r.component_id == r.vec_id % 350 and r.n_links == 1 for r in got]) >= 0.98
+
+
 def test_rare_links_widen_narrow_beams():
     """Ten pairs among 3000 vectors, in a graph made to find only the query itself with narrow beams."""
     m = np.random.default_rng(3).normal(size=(3000, 32))
