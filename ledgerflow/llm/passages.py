@@ -143,13 +143,17 @@ def _windows(min_words: int):
 WINDOW = ["key", "doc", "at", "before", "after", "source", "source_at"]
 
 
+STRETCH = ["stretch", "doc", "source", "lo", "hi"]
+
+
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     total = a * np.uint64(0x9E3779B97F4A7C15) + (b ^ b >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
     return total ^ total >> np.uint64(29)
 
 
 def _whole_stretches(min_words: int, marks: np.ndarray):
-    """Rows ``stretch, doc, at``: a hash of each ``min_words`` words inside a marked window."""
+    """Rows ``stretch, doc, source, lo, hi``: a hash of each ``min_words`` words inside a marked
+    window.  Where ``source`` is set, an earlier document of the batch has the words from ``lo`` to ``hi``."""
     def run(batches):
         width = min_words - SHINGLE_WORDS + 1
         for batch in batches:
@@ -165,9 +169,24 @@ def _whole_stretches(min_words: int, marks: np.ndarray):
             np.add.at(ends, low + after - width + 2, -1)
             places = np.flatnonzero(np.cumsum(ends) > 0)
             owner = texts.owner(places)
-            whole = _over_spans(texts.flat, width, _mixed)[places]
-            yield pa.RecordBatch.from_arrays([pa.array(whole.view(np.int64)), pa.array(texts.docs[owner]),
-                                              pa.array(places - texts.starts[owner])], names=["stretch", "doc", "at"])
+            whole = _over_spans(texts.flat, width, _mixed)[places].view(np.int64)
+            doc, at = texts.docs[owner], places - texts.starts[owner]
+            order = np.lexsort((doc, whole))
+            ranked = whole[order]
+            first = np.flatnonzero(np.concatenate([np.ones(min(1, len(order)), bool), ranked[1:] != ranked[:-1]]))
+            source = np.empty_like(doc)
+            source[order] = np.repeat(doc[order[first]], np.diff([*first, len(order)]))
+            # Neighbouring stretches with one source are one row.
+            settled = np.flatnonzero(source != doc)
+            d, s, lo = doc[settled], source[settled], at[settled]
+            starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(d)), bool), (d[1:] != d[:-1]) | (s[1:] != s[:-1]) | (lo[1:] != lo[:-1] + 1)]))
+            ends = np.concatenate([starts[1:], [len(d)]])[:len(starts)] - 1
+            open_ = source == doc
+            columns = [np.concatenate(c) for c in (
+                (whole[open_], whole[settled][starts]), (doc[open_], d[starts]), (source[open_], s[starts]),
+                (at[open_], lo[starts]), (at[open_] + min_words, lo[ends] + min_words))]
+            unknown = np.arange(len(columns[0])) < open_.sum()
+            yield pa.RecordBatch.from_arrays([pa.array(c, mask=unknown if i == 2 else None) for i, c in enumerate(columns)], names=STRETCH)
     return run
 
 
@@ -273,11 +292,11 @@ def merged_ranges(ranges: DataFrame) -> DataFrame:
 
 def exact_repeats(texts: DataFrame, min_words: int, marks: np.ndarray) -> DataFrame:
     """``doc, source, lo, hi`` of stretches near marked keys that an earlier document has word for word."""
-    stretches = stored(texts.mapInArrow(_whole_stretches(min_words, marks), "stretch long, doc long, at long"))
-    firsts = (stretches.groupBy("stretch").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
-              .where("source < last").drop("last"))
-    return (stretches.join(firsts, "stretch").where("source < doc")
-            .select("doc", "source", F.col("at").alias("lo"), (F.col("at") + min_words).alias("hi")))
+    stretches = texts.mapInArrow(_whole_stretches(min_words, marks), ", ".join(f"{c} long" for c in STRETCH))
+    settled = F.col("source").isNotNull()
+    same = Window.partitionBy(F.when(settled, F.xxhash64("doc", "lo")).otherwise(F.col("stretch")), settled)
+    return (stretches.select("doc", F.coalesce("source", F.min("doc").over(same)).alias("source"), "lo", "hi")
+            .where("source < doc"))
 
 
 def passages_across_documents(spark: SparkSession, source_dir: str) -> DataFrame:
