@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic,
 # ANSI casts so a malformed value fails the job, and adaptive execution so
@@ -75,6 +75,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/ledgerflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder under the shared root and read back, for jobs that read
+    it several times.  Compressed columns take a fraction of a checkpoint's space."""
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging output), through Hadoop's FS."""
     jvm = spark.sparkContext._jvm
