@@ -5,7 +5,7 @@ to its nearest neighbours in both directions and to a few random ones, and spars
 layers lead a search quickly to the right region.  Graphs are built once and stored, so what
 that costs grows with the number of vectors only.  Every vector queries every shard with
 a beam of candidates.  A beam that holds linked vectors only is widened until it also
-holds others, so no number of links is cut off.  The shard is searched exhaustively for random
+holds others, or until the whole shard is as quickly compared, so no number of links is cut off.  The shard is searched exhaustively for random
 queries until ``AUDITED`` of them have links to other vectors, or for all; while beams
 find less than ``RECALL`` of those links, each query counting alike, all are widened.  Links are verified by cosine in double precision.
 
@@ -19,6 +19,8 @@ link with nothing, and neither do vectors of different lengths.  Rows without a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,8 @@ NEIGHBOURS, RANDOM_LINKS, BEAM = 12, 4, 48
 # Links a node has in each of its layers: to its neighbours, to random nodes, and back.
 LINKS = 3 * NEIGHBOURS + RANDOM_LINKS
 AUDITED = 256
+# Links that a task holds at once (about).
+HELD_LINKS = 2_000_000
 
 
 def _nearest(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -43,7 +47,8 @@ def _nearest(vectors: np.ndarray, count: int) -> np.ndarray:
     for i in range(0, len(vectors), step):
         sims = vectors[i:i + step] @ vectors.T
         sims[np.arange(len(sims)), np.arange(i, i + len(sims))] = -2
-        out.append(np.argpartition(-sims, count - 1, axis=1)[:, :count])
+        # A copy, since a slice would keep the order of all vectors in memory.
+        out.append(np.argpartition(-sims, count - 1, axis=1)[:, :count].copy())
     return np.concatenate(out)
 
 
@@ -170,9 +175,9 @@ def audited_queries(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, f
     return np.concatenate(picked)[:AUDITED], np.concatenate(truth)[:AUDITED]
 
 
-def linked_nodes(graph: SmallWorld, queries: np.ndarray, cosine: float, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (query, node) with similarity of at least ``cosine``.  ``own`` has
-    the node that is the query itself, or -1."""
+def linked_blocks(graph: SmallWorld, queries: np.ndarray, cosine: float, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs (query, node) with similarity of at least ``cosine``, a block of queries at a
+    time.  ``own`` has the node that is the query itself, or -1."""
     # Single precision finds candidates; the margin keeps those that rounding puts just below.
     floor, n = cosine - 1e-5, len(graph.vectors)
     audited, truth = audited_queries(graph.vectors, queries, own, floor)
@@ -183,8 +188,8 @@ def linked_nodes(graph: SmallWorld, queries: np.ndarray, cosine: float, own: np.
         if np.minimum(1, found / np.minimum(truth, beam - 1)).mean() >= RECALL:
             break
         beam *= 2
-    left, pairs = np.arange(len(queries)), []
-    while len(left):
+    left, widest = np.arange(len(queries)), max(beam, n // LINKS)
+    while len(left) and beam <= widest:
         block = max(1, 16_000_000 // max(n, 64 * beam))
         wider = []
         for i in range(0, len(left), block):
@@ -192,12 +197,30 @@ def linked_nodes(graph: SmallWorld, queries: np.ndarray, cosine: float, own: np.
             nodes, sims = graph.search(queries[part], beam)
             full = (sims[:, -1] >= floor) & (nodes.shape[1] < n)
             q, k = np.nonzero((sims >= floor) & ~full[:, None])
-            pairs.append((part[q], nodes[q, k]))
+            yield part[q], nodes[q, k]
             wider.append(part[full])
         left, beam = np.concatenate(wider), beam * 4
+    # A wider beam would look at more nodes than there are.
+    step = max(1, 4_000_000 // n)
+    for i in range(0, len(left), step):
+        part = left[i:i + step]
+        q, k = np.nonzero(queries[part].astype(np.float32) @ graph.vectors.T >= floor)
+        yield part[q], k
+
+
+def linked_nodes(graph: SmallWorld, queries: np.ndarray, cosine: float, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of :func:`linked_blocks` at once."""
+    pairs = list(linked_blocks(graph, queries, cosine, own))
     return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 
+def _verified(vectors: np.ndarray, a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
+    """Which of the pairs ``a``-``b`` have a cosine of at least ``cosine``, in pieces of bounded size."""
+    step = max(1, 4_000_000 // vectors.shape[1])
+    return np.concatenate([np.zeros(0, bool), *(
+        np.einsum("id,id->i", vectors[a[i:i + step]], vectors[b[i:i + step]]) >= cosine for i in range(0, len(a), step))])
+
+
 def _unit(column: pd.Series) -> np.ndarray:
     vectors = np.stack(column.to_numpy()).astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
@@ -220,15 +243,25 @@ def _search_shard(cosine: float):
         place = {vec: at for at, vec in enumerate(ids[stored_here].tolist())}
         own = np.array([place.get(vec, -1) for vec in ids[asks].tolist()])
         graph = SmallWorld(vectors[stored_here], frame["links"].iloc[stored_here].tolist())
-        q, k = linked_nodes(graph, vectors[asks], cosine, own)
-        q, k = asks[q], stored_here[k]
-        true = np.einsum("id,id->i", vectors[q], vectors[k]) >= cosine
-        true &= ids[q] != ids[k]
-        q, k = q[true], k[true]
-        links = np.bincount(q, weights=copies[k], minlength=len(ids)).astype(np.int64)
         # The same vector may stand here as a query and as a stored one: one node for both.
-        node = np.unique(ids, return_inverse=True)
-        root = node[0][local_roots(len(node[0]), node[1][q], node[1][k])][node[1]]
+        names, node = np.unique(ids, return_inverse=True)
+        links, roots, edges, held = np.zeros(len(ids), np.int64), np.arange(len(names)), [], 0
+
+        def joined():
+            a, b = (np.concatenate(side) for side in zip((np.arange(len(names)), roots), *edges))
+            return local_roots(len(names), a, b)
+
+        for q, k in linked_blocks(graph, vectors[asks], cosine, own):
+            q, k = asks[q], stored_here[k]
+            true = (ids[q] != ids[k]) & _verified(vectors, q, k, cosine)
+            q, k = q[true], k[true]
+            np.add.at(links, q, copies[k])
+            edges.append((node[q], node[k]))
+            held += len(q)
+            # A group of near copies has a link per pair: links become roots before they pile up.
+            if held > HELD_LINKS:
+                roots, edges, held = joined(), [], 0
+        root = names[joined()][node]
         kept = (links > 0) | (root != ids)
         return pd.DataFrame({"id": ids[kept], "links": links[kept], "root": root[kept]})
     return run

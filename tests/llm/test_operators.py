@@ -5,10 +5,12 @@ import base64
 import hashlib
 import random
 import time
+import tracemalloc
 import zlib
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -304,6 +306,23 @@ def test_rare_links_widen_narrow_beams():
     assert {(a, b) for a, b in zip(q.tolist(), k.tolist()) if a < b} == {(i, i + 10) for i in range(10)}
 
 
+def test_memory_of_a_graph_grows_with_its_vectors():
+    """Neither finding neighbours nor linking a group of near copies holds something for every pair."""
+    rng = np.random.default_rng(6)
+    m = rng.normal(size=(5000, 8))
+    m[:3000] = m[0] + rng.normal(size=(3000, 8)) * 0.01
+    tracemalloc.start()
+    vectors._nearest(m.astype(np.float32), 12)
+    assert tracemalloc.get_traced_memory()[1] < 120e6
+    frame = pd.DataFrame({"id": np.arange(5000), "copies": 1, "vector": list(m)})
+    graph = vectors._build_shard(frame)
+    tracemalloc.reset_peak()
+    found = vectors._search_shard(0.95)(pd.concat([graph.assign(query=False), frame.assign(links=None, query=True)], ignore_index=True))
+    assert tracemalloc.get_traced_memory()[1] < 600e6
+    tracemalloc.stop()
+    assert (found.groupby("id")["links"].sum()[:3000] >= 2999).all() and (found.groupby("id")["root"].min()[:3000] == 0).all()
+
+
 def test_quotes_link_to_what_they_answer(spark):
     """A conversation made up for this test."""
     rows = [(1, 0, "Hello there.\nHow are you?"), (1, 1, "> Hello there.\n> How are you?\nFine"),
