@@ -97,3 +97,14 @@ def test_stopped_merge_leaves_the_table_complete(spark, warehouse, monkeypatch):
         monkeypatch.setattr(storage, "move_dir", move)
         assert ids(warehouse.read("t")) == list(range(90))
     assert all(r.files == 1 for r in warehouse.files_by_date("t").collect())
+
+
+def test_stored_keys_take_about_half_their_length(spark, warehouse, tmp_path):
+    """However rows get into a table, 32 hex digits of key and a day take fewer than 24 bytes."""
+    rows = spark.range(30000).select(F.md5(F.col("id").cast("string")).alias("id"), F.lit(DAYS[0]).alias("transaction_date"))
+    warehouse.replace("whole", rows)
+    warehouse.replace_dates("dated", rows)
+    warehouse.upsert("keyed", rows, ["id"])
+    for table in ("whole", "dated", "keyed"):
+        assert sum(f.stat().st_size for f in (tmp_path / table).rglob("*.parquet")) < 24 * 30000
+        assert warehouse.read(table).count() == 30000
