@@ -40,6 +40,17 @@ def test_stored_edges_are_not_shuffled_again(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_round_of_ranks_shuffles_only_ranks_and_their_sums(spark):
+    ranks = graph._dealt(spark.createDataFrame([("a", 1, False, 0.5), ("b", None, True, 0.5)],
+                                               "node string, src_parts int, dangling boolean, rank double"), 8, "node")
+    links = graph._dealt(spark.createDataFrame([("a", 0, "b", 1.0)], "src string, part int, dst string, p double"), 8, "src", "part")
+    with graph._fixed_plans(spark):
+        for _ in range(2):
+            after = graph._next_ranks(ranks.hint("merge"), links.hint("merge"), 8, 0.85, 0.1)
+            assert plan(after).count("Exchange") == 2
+            ranks = after.checkpoint()
+
+
 def test_activity_does_not_multiply_transfers(spark):
     mart = marts.account_activity_summary(transfers(spark, [("a", "b", 0), ("a", "b", 1), ("a", None, 2), ("a", "a", 3)]))
     assert "Expand" not in plan(mart)
