@@ -6,7 +6,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import packed, unpacked
-from ledgerflow.operators import graph, marts, movement, reports
+from ledgerflow.operators import graph, marts, movement, reports, scoring
 
 MD5 = hashlib.md5(b"a").hexdigest()
 
@@ -72,3 +72,19 @@ def test_transfers_of_chosen_accounts_keep_their_keys(spark):
     got = reports.transfers_of(transfers(spark, [(key, "b", 0), ("c", key, 1), ("b", "c", 2)]), chosen)
     assert sorted((r["from_account_sk"], r["to_account_sk"]) for r in got.collect()) == sorted([(key, "b"), ("c", key)])
     assert "unhex" in plan(got)
+
+
+def test_transfers_meet_what_is_known_of_a_side_once(spark):
+    at = dt.date(2022, 9, 1)
+    rows = spark.createDataFrame([("a", at, "Euro", "Wire"), ("a", at, None, "Wire"), ("b", None, "Euro", None), (None, at, "Euro", "Wire")],
+                                 "acct string, transaction_date date, currency string, payment_format string")
+    profile = spark.createDataFrame([("a", 1), ("b", 2)], "acct string, sent int")
+    day = spark.createDataFrame([("a", at, 3)], "acct string, transaction_date date, day_sent int")
+    flows = spark.createDataFrame([("a", at, "Euro", 4), ("a", at, "Yen", 5)], "acct string, transaction_date date, currency string, flow int")
+    kinds = spark.createDataFrame([("a", "Euro", "Wire", 6), ("a", None, "Wire", 7)], "acct string, currency string, payment_format string, kind int")
+    got = scoring._with_side(rows.hint("merge"), "acct", profile, day, flows, kinds, "currency")
+    assert sorted(map(tuple, got.select("acct", "currency", "sent", "day_sent", "flow", "kind").collect()), key=str) == sorted(
+        [("a", "Euro", 1, 3, 4, 6), ("a", None, 1, 3, None, None), ("b", "Euro", 2, None, None, None), (None, "Euro", None, None, None, None)], key=str)
+    # No join of transfers has more than the account as its key.
+    joins = [line for line in plan(got).splitlines() if "Join [" in line]
+    assert joins and not any("Join [acct#" not in line or "transaction_date" in line for line in joins)
