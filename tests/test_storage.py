@@ -1,12 +1,16 @@
 """Stored tables survive failed and stopped writes, and merging files keeps every row."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import storage
+from ledgerflow import schemas
+from ledgerflow.plans import daily, storage
 from ledgerflow.plans.storage import Warehouse
+from ledgerflow.session import BRIEF_SHUFFLES
+from ledgerflow.sources.tables import RawInputs
 
 DAYS = [dt.date(2022, 9, d) for d in (1, 2, 3)]
 
@@ -108,3 +112,31 @@ def test_stored_keys_take_about_half_their_length(spark, warehouse, tmp_path):
     for table in ("whole", "dated", "keyed"):
         assert sum(f.stat().st_size for f in (tmp_path / table).rglob("*.parquet")) < 24 * 30000
         assert warehouse.read(table).count() == 30000
+
+
+def shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for f in manager.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+
+def test_loads_leave_no_shuffle_files(spark, warehouse):
+    setting, before = next(iter(BRIEF_SHUFFLES)), shuffle_files(spark)
+    own = spark.conf.get(setting, None)
+    accounts = spark.createDataFrame([("Bank", "10", "A", "E1", "Ann"), ("Bank", "10", "B", "E2", "Bob")], schemas.RAW_ACCOUNTS)
+    daily.load_static(warehouse, raw=RawInputs(None, accounts, spark.createDataFrame([("f", 1, "")], schemas.RAW_ATTEMPT_LINES)))
+    for _ in range(50):
+        if not shuffle_files(spark) - before:
+            break
+        time.sleep(0.2)
+    assert not shuffle_files(spark) - before and spark.conf.get(setting, None) == own
+
+
+def test_first_load_of_a_date_writes_its_rows_once(spark, warehouse, monkeypatch):
+    rows = dated_rows(spark)
+    warehouse.upsert("t", rows.where("transaction_date = '2022-09-01'"), ["id"])
+    monkeypatch.setattr(warehouse, "_overwrite_partitions", None)
+    assert warehouse.upsert("t", rows.where("transaction_date > '2022-09-01'"), ["id"]) == DAYS[1:]
+    monkeypatch.undo()
+    warehouse.upsert("t", rows.where("id < 6").withColumn("v", F.lit(9)), ["id"])
+    assert sorted((r.id, r.v) for r in warehouse.read("t").collect() if r.id < 7) == [(i, 9) for i in range(6)] + [(6, 1)]
+    assert ids(warehouse.read("t")) == list(range(90))
