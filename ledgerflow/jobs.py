@@ -299,7 +299,9 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
         ("from_entity_id", entities), ("to_entity_id", entities),
         ("transaction_timestamp", layers.dim_date_minutes.select("date_time_sk")),
     ]
-    return quality.orphan_keys(layers.fact(), links)
+    owners = star.account_owners(layers.silver_accounts)
+    return quality.orphan_keys(layers.fact(), links, {"from_entity_id": ("from_account_sk", owners),
+                                                      "to_entity_id": ("to_account_sk", owners)})
 
 
 def check_date_format(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,9 +10,12 @@ per task before the shuffle) and anti-joins them with the parent keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.keys import packed, unpacked
 from ledgerflow.functions.money import CENTS
 
 # ------------------------------------------------------------ primitives ---
@@ -82,24 +85,40 @@ def out_of_range(df: DataFrame, table_name: str, column: str, low: int, high: in
                     "value", "rows"))
 
 
-def orphan_keys(child: DataFrame, links: list[tuple[str, DataFrame]]) -> DataFrame:
+def orphan_keys(child: DataFrame, links: list[tuple[str, DataFrame]],
+                looked_up: dict[str, tuple[str, DataFrame]] | None = None) -> DataFrame:
     """Foreign keys of ``child`` with no parent.
 
     ``links`` pairs a child column with a one-column DataFrame of parent
     values.  Returns (column_name, value, rows), values as text.
+
+    ``looked_up`` names columns that ``child`` takes from another table: the linked column that
+    finds them, one for each, and that table's unique keys and values.  They are looked up once per
+    key and not per row, so a large child need not be joined.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(F.col(c)).alias("value"))
-                      for c, _ in links])
+    looked_up = looked_up or {}
+    key = lambda col: packed(as_text(col))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), key(F.col(c)).alias("value"))
+                      for c, _ in links if c not in looked_up])
     used = (child.select(F.inline(pairs))
             .filter(F.col("value").isNotNull())
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    if looked_up:
+        found = reduce(DataFrame.unionByName, [
+            table.select(F.lit(by).alias("column_name"), key(F.col(table.columns[0])).alias("value"),
+                         F.struct(F.lit(c).alias("column_name"), key(F.col(table.columns[1])).alias("value")).alias("found"))
+            for c, (by, table) in looked_up.items()])
+        used = (used.join(found, ["column_name", "value"], "left")
+                .select("rows", F.inline(F.array(F.struct("column_name", "value"), "found")))
+                .filter(F.col("value").isNotNull())
+                .groupBy("column_name", "value").agg(F.sum("rows").alias("rows")))
     parents = None
     for c, parent in links:
         p = parent.select(F.lit(c).alias("column_name"),
-                          as_text(F.col(parent.columns[0])).alias("value"))
+                          key(F.col(parent.columns[0])).alias("value"))
         parents = p if parents is None else parents.unionByName(p)
     parents = parents.filter(F.col("value").isNotNull()).distinct()
-    return used.join(parents, ["column_name", "value"], "left_anti")
+    return used.join(parents, ["column_name", "value"], "left_anti").withColumn("value", unpacked(F.col("value")))
 
 
 # ------------------------------------------------------ declared checks ---

@@ -6,7 +6,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import packed, unpacked
-from ledgerflow.operators import graph, marts, movement, reports, scoring
+from ledgerflow.operators import graph, marts, movement, quality, reports, scoring
 
 MD5 = hashlib.md5(b"a").hexdigest()
 
@@ -88,3 +88,13 @@ def test_transfers_meet_what_is_known_of_a_side_once(spark):
     # No join of transfers has more than the account as its key.
     joins = [line for line in plan(got).splitlines() if "Join [" in line]
     assert joins and not any("Join [acct#" not in line or "transaction_date" in line for line in joins)
+
+
+def test_keys_of_owners_are_looked_up_once_per_account(spark):
+    child = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 1), (None, 1)], "account string, bank int")
+    owners = spark.createDataFrame([("a", "Ann"), ("b", "Bob"), ("c", None)], "account string, owner string")
+    links = [("account", owners.select("account").where("account <> 'c'")), ("bank", spark.range(1, 2)),
+             ("owner", spark.createDataFrame([("Bob",)], "owner string"))]
+    got = quality.orphan_keys(child, links, {"owner": ("account", owners)})
+    assert sorted(map(tuple, got.collect())) == [("account", "c", 1), ("bank", "2", 1), ("owner", "Ann", 2)]
+    assert sorted(map(tuple, quality.orphan_keys(child.join(owners, "account", "left"), links).collect())) == sorted(map(tuple, got.collect()))
